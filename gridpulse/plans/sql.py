@@ -80,3 +80,9 @@ LATEST_CTE = """latest AS (
 FEED_NOW_US = """(SELECT max(epoch_us(created_at)) - (max(epoch_us(created_at)) % 3000000) + 3000000
    FROM geo_posts
    WHERE epoch_us(received_at) - epoch_us(created_at) BETWEEN 0 AND 600000000)"""
+
+# Accepted posts a live stream counts: received no earlier than created and at most 10 minutes later.
+COUNTED_CTE = f"""{CELLED_CTE},
+counted AS (
+  SELECT * FROM celled WHERE epoch_us(received_at) - us BETWEEN 0 AND 600000000
+)"""
