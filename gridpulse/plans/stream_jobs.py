@@ -54,11 +54,26 @@ def _file_sink(df: DataFrame, root: str, mode: str = "append") -> DataStreamWrit
     )
 
 
-def replay(spark: SparkSession, root: str, build: Callable[[DataFrame], DataStreamWriter], close: bool = True) -> None:
-    """Run the query ``build(ticks)`` over the feed, then close it with an end-of-input tick."""
+def replay(
+    spark: SparkSession,
+    root: str,
+    build: Callable[[DataFrame], DataStreamWriter],
+    close: bool = True,
+    one_batch: bool = False,
+) -> None:
+    """Run the query ``build(ticks)`` over the feed, then close it with an end-of-input tick.
+
+    With ``one_batch`` (the feed is read whole in the first micro-batch) the
+    tick is added up front: the watermark only moves after a batch, so the
+    tick cannot overtake any post, and one run both counts and closes.
+    """
     clock = f"{root}/clock"
     if not _exists(spark, clock):
         feeds.create_clock(spark, clock)
+    if close and one_batch:
+        feeds.add_tick(spark, clock)
+        run_available(build(feeds.tick_stream(spark, clock)))
+        return
     run_available(build(feeds.tick_stream(spark, clock)))
     if close:
         feeds.add_tick(spark, clock)
@@ -80,7 +95,7 @@ def _windowed_job(spark, tables_dir, out_dir, job, shape, source, max_files, lat
         events = feeds.deduplicated(feeds.with_clock(counted, ticks), late_limit_seconds)
         return _file_sink(shape(events), root)
 
-    replay(spark, root, build, close)
+    replay(spark, root, build, close, one_batch=max_files is None)
     return spark.read.parquet(f"{root}/out")
 
 
@@ -178,7 +193,7 @@ def box_sliding_activity(
         in_boxes = events.join(F.broadcast(boxes), cond, "left").select("post_id", "et", "box_id")
         return _file_sink(stream_activity.sliding_counts(in_boxes, "box_id"), root)
 
-    replay(spark, root, build, close)
+    replay(spark, root, build, close, one_batch=max_files_per_trigger is None)
     return spark.read.parquet(f"{root}/out")
 
 
@@ -209,7 +224,7 @@ def windowed_top_words(
             .outputMode("append")
         )
 
-    replay(spark, root, build, close)
+    replay(spark, root, build, close, one_batch=max_files_per_trigger is None)
     out = spark.read.parquet(f"{root}/out")
     return out.select("cell_id", "window_start", "word", "n", "rank")
 
