@@ -40,18 +40,19 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse every payload; adds ``msg`` (the parsed struct), ``ts`` and ``reason``.
 
     ``reason`` is NULL for a post message, else one of ``delete``, ``limit``,
-    ``empty``, ``malformed``, ``bad_id`` or ``bad_created_at``.
+    ``empty``, ``malformed`` (not a complete JSON object), ``bad_id`` or
+    ``bad_created_at``.
     """
     msg = F.from_json(F.col("payload"), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
     parsed = messages.withColumn("msg", msg)
     created = F.col("msg.created_at")
     ts = F.when(created.rlike(CREATED_AT_PATTERN), F.try_to_timestamp(created, F.lit(CREATED_AT_FORMAT)))
-    is_object = F.trim(F.col("payload")).startswith("{")
+    keys = F.json_object_keys(F.col("payload"))
     reason = (
         F.when(F.col("payload").isNull() | (F.trim(F.col("payload")) == ""), F.lit("empty"))
-        .when(F.col("msg").isNull() | ~is_object, F.lit("malformed"))
-        .when(F.col("msg.delete").isNotNull(), F.lit("delete"))
-        .when(F.col("msg.limit").isNotNull(), F.lit("limit"))
+        .when(keys.isNull() | F.col("msg").isNull(), F.lit("malformed"))
+        .when(F.array_contains(keys, "delete"), F.lit("delete"))
+        .when(F.array_contains(keys, "limit"), F.lit("limit"))
         .when(F.col("msg.id").isNull(), F.lit("bad_id"))
         .when(ts.isNull(), F.lit("bad_created_at"))
     )
