@@ -9,6 +9,7 @@ pane counts, whose number is bounded by cells x time, never to raw posts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -214,8 +215,15 @@ def trailing_activity(
     b_us = bucket_seconds * MICROS
     if w_us > b_us:
         raise ValueError("bucket_seconds must be at least the window")
-    k = keyed(posts, cell_deg)
-    per_time = k.groupBy("cell_id", "us").agg(F.count(F.lit(1)).alias("n"))
+    # Both the per-time totals and the join back read the de-duplicated posts:
+    # keep the narrow projection so the feed is shuffled by post once.
+    k_posts = posts.select(
+        "post_id",
+        cell_id(F.col("lat"), F.col("lon"), cell_deg).alias("cell_id"),
+        F.col("created_at").alias("ts"),
+        epoch_micros(F.col("created_at")).alias("us"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    per_time = k_posts.groupBy("cell_id", "us").agg(F.count(F.lit(1)).alias("n"))
     bucket = F.floor(F.col("us") / b_us)
     homes = F.array(
         F.struct(bucket.alias("b"), F.lit(True).alias("own")),
@@ -227,12 +235,6 @@ def trailing_activity(
     )
     frame = Window.partitionBy("cell_id", "h.b").orderBy("us").rangeBetween(-w_us, 0)
     totals = placed.select("cell_id", "us", "h.own", F.sum("n").over(frame).alias("activity")).where("own")
-    k_posts = posts.select(
-        "post_id",
-        cell_id(F.col("lat"), F.col("lon"), cell_deg).alias("cell_id"),
-        F.col("created_at").alias("ts"),
-        epoch_micros(F.col("created_at")).alias("us"),
-    )
     return k_posts.join(totals.drop("own"), ["cell_id", "us"]).select(
         "post_id", "cell_id", "ts", F.col("activity").cast("long").alias("activity")
     )
@@ -252,16 +254,25 @@ def activity_at_times(
     Times need not be aligned. With ``b`` the last pane boundary at or before
     ``T``, the count is the aligned window ending at ``b``, minus posts in
     ``[b - window, T - window)``, plus posts in ``[b, T)``. All three parts are
-    equi-joins on a time key against pre-aggregated counts, so no time range
-    join and no pairing of each time with every post is needed.
+    equi-joins on a time key against counts derived from one per-(cell, time)
+    aggregate, so the feed is read and de-duplicated once, and no time range
+    join or pairing of each time with every post is needed.
     """
+    m = _panes_per_window(window_seconds, slide_seconds)
     step = slide_seconds * MICROS
     w_us = window_seconds * MICROS
     t_us = epoch_micros(F.col(time_col))
     q = times.select(F.col(key), t_us.alias("t_us")).withColumn("b_us", F.col("t_us") - F.pmod("t_us", F.lit(step)))
-    windows = sliding_counts(posts, cell_deg, window_seconds, slide_seconds)
     exact = keyed(posts, cell_deg).groupBy("cell_id", "us").agg(F.count(F.lit(1)).alias("n"))
-    exact = exact.withColumn("pane_us", F.col("us") - F.pmod("us", F.lit(step)))
+    # Three branches read these counts; keep them so the feed is read once.
+    exact = exact.withColumn("pane_us", F.col("us") - F.pmod("us", F.lit(step))).persist(StorageLevel.MEMORY_AND_DISK)
+    panes = exact.groupBy("cell_id", "pane_us").agg(F.sum("n").alias("n"))
+    windows = (
+        panes.select("cell_id", "pane_us", "n", F.explode(F.sequence(F.lit(1), F.lit(m))).alias("k"))
+        .select("cell_id", (F.col("pane_us") + F.col("k") * step).alias("end_us"), "n")
+        .groupBy("cell_id", "end_us")
+        .agg(F.sum("n").alias("activity"))
+    )
     whole = q.join(windows, q.b_us == windows.end_us).select(key, "cell_id", F.col("activity").alias("d"))
     head = (
         q.join(exact, exact.pane_us == q.b_us - w_us)

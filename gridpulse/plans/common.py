@@ -20,12 +20,19 @@ def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_now(raw: DataFrame, late_limit_seconds: int = LATE_LIMIT_SECONDS) -> Column:
-    """The feed's current time as a scalar column: the first tick after the latest
-    creation time among posts received within the late limit (bad clocks excluded)."""
+    """The feed's current time: the first tick after the latest creation time among
+    posts received within the late limit (bad clocks excluded).
+
+    It is resolved once (a single aggregate over two columns) and returned as a
+    literal, so time filters built on it reach the Parquet scan as pushed filters.
+    """
     latest = raw.where(within_late_limit(late_limit_seconds)).select(
-        next_multiple_after(F.max("created_at"), SLIDE_SECONDS)
+        F.unix_micros(next_multiple_after(F.max("created_at"), SLIDE_SECONDS)).alias("us")
     )
-    return latest.scalar()
+    us = latest.first()["us"]
+    if us is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(us))
 
 
 def as_time(value) -> Column:

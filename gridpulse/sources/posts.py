@@ -55,13 +55,19 @@ def located_posts(raw: DataFrame) -> DataFrame:
     )
 
 
+# Columns that identify a copy of a post. Copies are identical rows, so keying
+# the de-duplication on all of them equals keying it on post_id alone, and
+# filters on time or position stay pushable below it, down to the Parquet scan.
+COPY_KEY = ["post_id", "created_at", "received_at", "user_id", "lat", "lon"]
+
+
 def accepted_posts(raw: DataFrame) -> DataFrame:
     """One row per accepted post: valid position, redelivered copies dropped.
 
-    Copies are identical rows, so any copy may stand for the post; the
-    de-duplication is a hash aggregate on ``post_id`` with map-side combining.
+    The de-duplication is a hash aggregate with map-side combining; it is the
+    one shuffle of the whole feed, keyed by post, so it carries no hot key.
     """
-    return located_posts(raw).dropDuplicates(["post_id"])
+    return located_posts(raw).dropDuplicates(COPY_KEY)
 
 
 def accepted_posts_stream(raw_stream: DataFrame) -> DataFrame:
