@@ -7,6 +7,7 @@ returns the posts table as read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,10 @@ FROM v GROUP BY post_id"""
 def ingest_post_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """JSON message feed -> posts table; notices and bad messages go to ``quarantine``."""
     out = out_dir or new_run_dir(spark, "post_messages")
-    parsed = msg_ops.parse_messages(read_table(spark, tables_dir, "feed_messages"))
+    # Both outputs come from one parse of every payload.
+    parsed = msg_ops.parse_messages(read_table(spark, tables_dir, "feed_messages")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     msg_ops.message_posts(parsed).write.mode("errorifexists").parquet(f"{out}/posts")
     msg_ops.message_rejects(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/posts")

@@ -111,16 +111,14 @@ SELECT batch_id, cell_id, center_lat, center_lon, activity, batch_time FROM late
 
 
 def snapshot_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the whole log to a keyed snapshot table, batch by batch, idempotently.
+    """Apply the whole log to a keyed snapshot table, idempotently.
 
     Applying batches in ``batch_id`` order with replace-by-key equals keeping
     each cell's row with the largest ``batch_id``, so all batches are merged in
-    one aggregate; the table is written once and re-applying changes nothing.
+    one aggregate with the table's current rows; re-applying changes nothing.
     """
     out = out_dir or new_run_dir(spark, "snapshot")
-    table = update_log.apply_updates(None, _log(spark, tables_dir))
-    table.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return update_log.upsert_snapshot_table(spark, out, _log(spark, tables_dir))
 
 
 SNAPSHOT_UPSERT_SQL = f"""WITH {LATEST_CTE}

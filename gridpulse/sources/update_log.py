@@ -90,3 +90,33 @@ def apply_updates(snapshot: DataFrame | None, updates: DataFrame) -> DataFrame:
     cols = ["cell_id", "center_lat", "center_lon", "activity", "batch_id"]
     merged = updates.select(*cols) if snapshot is None else snapshot.select(*cols).unionByName(updates.select(*cols))
     return latest_per_cell(merged).select(*cols)
+
+
+SNAPSHOT_TABLE_SCHEMA = "cell_id INT, center_lat DOUBLE, center_lon DOUBLE, activity BIGINT, batch_id BIGINT"
+
+
+def create_snapshot_table(spark, path: str, reset: bool = False) -> DataFrame:
+    """Create the typed, keyed snapshot table at ``path`` if it does not exist.
+
+    An existing table is kept (a restarted job resumes from it) unless
+    ``reset`` is set, which replaces it with an empty table.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    exists = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    if reset or not exists:
+        spark.createDataFrame([], SNAPSHOT_TABLE_SCHEMA).write.mode("overwrite").parquet(path)
+    return spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(path)
+
+
+def upsert_snapshot_table(spark, path: str, updates: DataFrame) -> DataFrame:
+    """Apply ``updates`` (update-log rows) to the snapshot table at ``path`` by ``cell_id``.
+
+    The merged table is materialised in the reliable checkpoint folder before
+    the table is rewritten, so the rewrite never reads the files it replaces.
+    Re-applying a batch leaves the table unchanged.
+    """
+    current = create_snapshot_table(spark, path)
+    merged = apply_updates(current, updates).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(path)

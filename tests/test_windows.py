@@ -124,3 +124,20 @@ def test_upsert_and_snapshot(spark):
     assert peak_activity(latest_per_cell(log.where("batch_id > 9"))).first().peak == 0
     assert compact(log).count() == 2
     assert compact(log.unionByName(log)).count() == 2
+
+
+def test_snapshot_table_upsert_is_idempotent(spark, scratch):
+    from gridpulse.sources.update_log import create_snapshot_table, upsert_snapshot_table
+
+    log = spark.createDataFrame(
+        [(0, 471, 57.5, 17.5, 3, at(0)), (1, 471, 57.5, 17.5, 4, at(3)), (2, 669, 42.5, -72.5, 0, at(6))],
+        "batch_id long, cell_id int, center_lat double, center_lon double, activity long, batch_time timestamp",
+    )
+    path = f"{scratch}/snapshot"
+    assert create_snapshot_table(spark, path).count() == 0
+    first = sorted(upsert_snapshot_table(spark, path, log.where("batch_id < 2")).collect())
+    assert [(r.cell_id, r.activity) for r in first] == [(471, 4)]
+    upsert_snapshot_table(spark, path, log)
+    again = sorted(upsert_snapshot_table(spark, path, log.where("batch_id = 1")).collect())
+    assert [(r.cell_id, r.activity, r.batch_id) for r in again] == [(471, 4, 1), (669, 0, 2)]
+    assert create_snapshot_table(spark, path, reset=True).count() == 0
