@@ -194,6 +194,7 @@ def top_cells(snapshot: DataFrame, k: int = 10) -> DataFrame:
     reach the final ranking.
     """
     top = snapshot.where(F.col("activity") > 0).orderBy(F.desc("activity"), F.asc("cell_id")).limit(int(k))
+    # The ranking window sees only the k rows the limit kept.
     rank = F.row_number().over(Window.orderBy(F.desc("activity"), F.asc("cell_id")))
     return top.select(rank.cast("int").alias("rank"), "cell_id", "center_lat", "center_lon", "activity")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.config import CELL_DEG
@@ -50,13 +50,11 @@ def heavy_hitter_cells(posts: DataFrame, phi: float = 0.01, cell_deg: int = CELL
 
     The grid bounds the key space, so exact per-cell counts cost one scan and
     one shuffle of at most one row per cell per task; the counts are exact,
-    which is within any error bound. The total is summed over the per-cell
-    counts (at most one row per cell).
+    which is within any error bound. The total is a scalar subquery summing
+    the per-cell counts; Spark reuses the counts' shuffle for it.
     """
     counts = posts.groupBy(cell_id(F.col("lat"), F.col("lon"), cell_deg).alias("cell_id")).agg(
         F.count(F.lit(1)).alias("approx_posts")
     )
-    total = F.sum("approx_posts").over(Window.partitionBy())
-    return counts.withColumn("_n", total).where(F.col("approx_posts") >= F.lit(phi) * F.col("_n")).select(
-        "cell_id", "approx_posts"
-    )
+    total = counts.select(F.sum("approx_posts")).scalar()
+    return counts.where(F.col("approx_posts") >= F.lit(phi) * total).select("cell_id", "approx_posts")
