@@ -29,42 +29,49 @@ def neighbour_ids(cell_deg: int = CELL_DEG):
     return F.filter(F.array_distinct(F.array(west, east, north, south)), lambda x: x.isNotNull() & (x != cid))
 
 
-def connected_cells(active: DataFrame, cell_deg: int = CELL_DEG, checkpoint_every: int = 4) -> DataFrame:
+def connected_cells(active: DataFrame, cell_deg: int = CELL_DEG) -> DataFrame:
     """``cell_id, cluster_id`` for the active cells, by minimum-label propagation.
 
-    Every round each cell takes the smallest label among itself and its active
-    neighbours (a join on cell id and a hash aggregate), until no label
-    changes. Labels only decrease, so the rounds are bounded by the cluster
-    diameter, and the active set is bounded by the grid. Lineage is cut with
-    reliable checkpoints every few rounds.
+    Each round every cell takes the smallest label among itself and its active
+    neighbours (a join on cell id and a hash aggregate), then jumps to its
+    label's label (labels are always cells of the same cluster, so this keeps
+    them inside it). Labels only decrease, the jumps shorten chains
+    geometrically, and the loop ends when no label changes. The active set is
+    bounded by the grid. Each round reads the previous labels twice, so its
+    result is checkpointed (reliably, in the shared folder) to keep every
+    round's plan the same size.
     """
-    cells = active.select(F.col("cell_id").cast("int").alias("cell_id")).distinct()
-    edges = cells.select("cell_id", F.explode(neighbour_ids(cell_deg)).alias("nbr")).join(
-        cells.select(F.col("cell_id").alias("nbr")), "nbr"
+    cells = cut_lineage(active.select(F.col("cell_id").cast("int").alias("cell_id")).distinct())
+    edges = (
+        cells.select("cell_id", F.explode(neighbour_ids(cell_deg)).alias("nbr"))
+        .join(cells.select(F.col("cell_id").alias("nbr")), "nbr")
+        .cache()
     )
-    edges = cut_lineage(edges)
-    labels = cut_lineage(cells.select("cell_id", F.col("cell_id").alias("label")))
-    rounds = 0
+    labels = cells.select("cell_id", F.col("cell_id").alias("label"))
+    total = labels.agg(F.sum("label")).first()[0]
     while True:
         offers = edges.join(labels.withColumnRenamed("cell_id", "nbr"), "nbr").select("cell_id", "label")
-        updated = (
-            labels.unionByName(offers).groupBy("cell_id").agg(F.min("label").alias("label"))
+        spread = labels.unionByName(offers).groupBy("cell_id").agg(F.min("label").alias("label"))
+        parents = spread.select(F.col("cell_id").alias("label"), F.col("label").alias("parent"))
+        updated = spread.join(parents, "label", "left").select(
+            "cell_id", F.least(F.col("label"), F.coalesce("parent", F.col("label"))).alias("label")
         )
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            updated = cut_lineage(updated)
-        else:
-            updated = updated.cache()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "cell_id").where(
-            F.col("label") != F.col("old")
-        )
-        if changed.limit(1).count() == 0:
-            return updated.select("cell_id", F.col("label").cast("int").alias("cluster_id"))
+        updated = cut_lineage(updated)
+        # Labels never increase, so an unchanged sum means no label changed.
+        new_total = updated.agg(F.sum("label")).first()[0]
         labels = updated
+        if new_total == total:
+            return labels.select("cell_id", F.col("label").cast("int").alias("cluster_id"))
+        total = new_total
 
 
 def hotspot_clusters(active: DataFrame, cell_deg: int = CELL_DEG) -> DataFrame:
-    """``cell_id, activity, cluster_id`` for every active cell."""
+    """``cell_id, activity, cluster_id`` for every active cell.
+
+    The active cells (at most one row per grid cell) are materialised once, so
+    the iterations never recompute them from the feed.
+    """
+    active = cut_lineage(active.select("cell_id", "activity"))
     labels = connected_cells(active, cell_deg)
     return active.select("cell_id", "activity").join(labels, "cell_id").select(
         "cell_id", F.col("activity").cast("long").alias("activity"), "cluster_id"
