@@ -35,6 +35,17 @@ def tick_stream(spark: SparkSession, path: str) -> DataFrame:
     return read_stream(spark, path, TICKS)
 
 
+def wall_clock_ticks(spark: SparkSession, ticks_per_second: int = 1) -> DataFrame:
+    """Heartbeats at the wall-clock time, from Spark's built-in rate source.
+
+    For a live feed whose creation times track the clock: the watermark keeps
+    moving when the feed is idle, so windows close and silent cells fall to 0
+    on time. Not for replays of history, whose event times lie in the past.
+    """
+    rate = spark.readStream.format("rate").option("rowsPerSecond", int(ticks_per_second)).load()
+    return rate.select(F.col("timestamp").alias("ts"))
+
+
 def create_clock(spark: SparkSession, path: str) -> None:
     """Create an empty clock source folder (works on any file system Spark writes to)."""
     spark.createDataFrame([], TICKS).write.mode("errorifexists").parquet(path)

@@ -177,3 +177,10 @@ def test_live_map_cells_fall_to_zero(spark, scratch):
     assert final == {471: (0, 201), 669: (0, 201), 1260: (1, 201)}
     history = sorted((r.batch_id, r.cell_id, r.activity) for r in log.collect())
     assert history[0][1:] == (471, 3) and (0, 669, 1) in history
+
+
+def test_wall_clock_ticks_schema(spark):
+    from gridpulse.streaming.feeds import wall_clock_ticks
+
+    ticks = wall_clock_ticks(spark)
+    assert ticks.isStreaming and [f.name for f in ticks.schema.fields] == ["ts"]
