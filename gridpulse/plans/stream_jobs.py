@@ -86,6 +86,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def post_source(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Ingest the post feed as a stream into an append-only raw posts table.
+
+    The feed is read with its declared schema and every delivery is appended
+    once (the file sink's log makes the output exactly once across restarts).
+    """
+    root = _root(spark, out_dir, "post_source")
+    run_available(_file_sink(_posts(spark, tables_dir, source, max_files_per_trigger), root))
+    return spark.read.parquet(f"{root}/out").select(
+        "post_id", "created_at", "received_at", "user_id", "geo", "text", "lang"
+    )
+
+
 def _windowed_job(spark, tables_dir, out_dir, job, shape, source, max_files, late_limit_seconds, close,
                   cell_deg=CELL_DEG):
     root = _root(spark, out_dir, job)

@@ -114,3 +114,6 @@ n AS (SELECT cell_id, count(*) AS activity FROM counted, e WHERE us >= e_us - 60
 SELECT CAST(g.i AS INTEGER) AS cell_id, {sql_center_lat('g.i')} AS center_lat, {sql_center_lon('g.i')} AS center_lon,
   CAST(coalesce(n.activity, 0) AS BIGINT) AS activity
 FROM range(2592) g(i) LEFT JOIN n ON n.cell_id = g.i"""
+
+# Every delivery of the feed, unchanged.
+STREAM_POST_SOURCE_SQL = "SELECT post_id, created_at, received_at, user_id, geo, text, lang FROM geo_posts"

@@ -58,6 +58,7 @@ BATCH = [
 ]
 
 STREAMS = [
+    (T.post_source, Q.STREAM_POST_SOURCE_SQL),
     (T.sliding_activity, Q.STREAM_SLIDING_ACTIVITY_SQL),
     (T.resume_activity_after_stop, Q.STREAM_SLIDING_ACTIVITY_SQL),
     (T.tumbling_counts, Q.STREAM_TUMBLING_COUNTS_SQL),
