@@ -253,11 +253,12 @@ def activity_at_times(
     """``key, cell_id, activity``: posts per cell in ``[T - window, T)`` for many times ``T``.
 
     Times need not be aligned. With ``b`` the last pane boundary at or before
-    ``T``, the count is the aligned window ending at ``b``, minus posts in
-    ``[b - window, T - window)``, plus posts in ``[b, T)``. All three parts are
-    equi-joins on a time key against counts derived from one per-(cell, time)
-    aggregate, so the feed is read and de-duplicated once, and no time range
-    join or pairing of each time with every post is needed.
+    ``T``, the count is the sum of the 20 whole panes in ``[b - window, b)``,
+    minus posts in ``[b - window, T - window)``, plus posts in ``[b, T)``. Each
+    time is spread over the pane starts it needs and every part is an
+    equi-join on a pane start against counts derived from one per-(cell, time)
+    aggregate: the work follows the requested times, the feed is read and
+    de-duplicated once, and there is no range join or pairing with posts.
     """
     m = _panes_per_window(window_seconds, slide_seconds)
     step = slide_seconds * MICROS
@@ -265,16 +266,13 @@ def activity_at_times(
     t_us = epoch_micros(F.col(time_col))
     q = times.select(F.col(key), t_us.alias("t_us")).withColumn("b_us", F.col("t_us") - F.pmod("t_us", F.lit(step)))
     exact = keyed(posts, cell_deg).groupBy("cell_id", "us").agg(F.count(F.lit(1)).alias("n"))
-    # Three branches read these counts; keep them so the feed is read once.
+    # All parts read these counts; keep them so the feed is read once.
     exact = exact.withColumn("pane_us", F.col("us") - F.pmod("us", F.lit(step))).persist(StorageLevel.MEMORY_AND_DISK)
     panes = exact.groupBy("cell_id", "pane_us").agg(F.sum("n").alias("n"))
-    windows = (
-        panes.select("cell_id", "pane_us", "n", F.explode(F.sequence(F.lit(1), F.lit(m))).alias("k"))
-        .select("cell_id", (F.col("pane_us") + F.col("k") * step).alias("end_us"), "n")
-        .groupBy("cell_id", "end_us")
-        .agg(F.sum("n").alias("activity"))
+    needed = q.select(key, "b_us", F.explode(F.sequence(F.lit(1), F.lit(m))).alias("k")).select(
+        key, (F.col("b_us") - F.col("k") * step).alias("pane_us")
     )
-    whole = q.join(windows, q.b_us == windows.end_us).select(key, "cell_id", F.col("activity").alias("d"))
+    whole = needed.join(panes, "pane_us").select(key, "cell_id", F.col("n").alias("d"))
     head = (
         q.join(exact, exact.pane_us == q.b_us - w_us)
         .where(F.col("us") < F.col("t_us") - w_us)
