@@ -15,7 +15,7 @@ from gridpulse.functions.grid import center_lat_of, center_lon_of
 from gridpulse.functions.projection import mercator_x, mercator_y
 from gridpulse.functions.time import MICROS, epoch_micros
 from gridpulse.operators import activity, clusters, heat, words
-from gridpulse.plans.common import accepted, as_time, feed_now, raw_posts
+from gridpulse.plans.common import POSITION, TIMED, accepted, as_time, feed_now, raw_posts
 from gridpulse.plans.sql import (
     CELLED_CTE,
     FEED_NOW_US,
@@ -33,7 +33,7 @@ def _as_of(spark, tables_dir, as_of):
 
 def live_snapshot(spark: SparkSession, tables_dir: str, as_of=None, cell_deg: int = CELL_DEG) -> DataFrame:
     """Per cell, accepted posts created in the minute before ``as_of``."""
-    return activity.live_snapshot(accepted(spark, tables_dir), _as_of(spark, tables_dir, as_of), cell_deg)
+    return activity.live_snapshot(accepted(spark, tables_dir, TIMED), _as_of(spark, tables_dir, as_of), cell_deg)
 
 
 LIVE_SNAPSHOT_SQL = f"""WITH {CELLED_CTE}
@@ -74,7 +74,7 @@ def recent_points(
     """Accepted posts created in ``[as_of - horizon, as_of)`` as map dots."""
     t = _as_of(spark, tables_dir, as_of)
     start = F.timestamp_micros(epoch_micros(t) - int(horizon_seconds) * MICROS)
-    p = accepted(spark, tables_dir).where((F.col("created_at") >= start) & (F.col("created_at") < t))
+    p = accepted(spark, tables_dir, TIMED).where((F.col("created_at") >= start) & (F.col("created_at") < t))
     return p.select(
         "post_id",
         F.col("created_at").alias("ts"),
@@ -92,7 +92,7 @@ FROM celled WHERE us >= {FEED_NOW_US} - 60000000 AND us < {FEED_NOW_US}"""
 
 def trailing_activity(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """For each accepted post, its cell's posts in the closed minute ending at it."""
-    return activity.trailing_activity(accepted(spark, tables_dir), cell_deg)
+    return activity.trailing_activity(accepted(spark, tables_dir, TIMED), cell_deg)
 
 
 TRAILING_ACTIVITY_SQL = f"""WITH {CELLED_CTE},
@@ -117,7 +117,7 @@ win AS (SELECT cell_id, end_us,
 
 def global_activity_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tick: total posts in the trailing minute, active cells and the busiest cell."""
-    return activity.global_series(accepted(spark, tables_dir))
+    return activity.global_series(accepted(spark, tables_dir, TIMED))
 
 
 GLOBAL_ACTIVITY_SERIES_SQL = _sliding_sql(
@@ -129,7 +129,7 @@ FROM win WHERE activity > 0 GROUP BY end_us"""
 
 def replay_activity_history(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """Update-log rows for every change of a cell's trailing-minute activity."""
-    return activity.replay_history(accepted(spark, tables_dir), cell_deg)
+    return activity.replay_history(accepted(spark, tables_dir, TIMED), cell_deg)
 
 
 REPLAY_ACTIVITY_HISTORY_SQL = _sliding_sql(
@@ -158,7 +158,7 @@ def dense_tick_activity(
 
     Without times, the range is the ``span_seconds`` up to the feed's current time.
     """
-    posts = accepted(spark, tables_dir)
+    posts = accepted(spark, tables_dir, TIMED)
     if to_time is None:
         now = spark.range(1).select(epoch_micros(feed_now(raw_posts(spark, tables_dir)))).first()[0]
         to_time = F.timestamp_micros(F.lit(now))
@@ -181,7 +181,7 @@ FROM range(2592) g(i) CROSS JOIN ticks t LEFT JOIN win w ON w.cell_id = g.i AND
 def snapshot_per_poll(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """The active cells each map poll saw: posts per cell in the minute before the poll."""
     polls = read_table(spark, tables_dir, "map_polls")
-    return activity.activity_at_times(accepted(spark, tables_dir), polls, "poll_id", "polled_at", cell_deg)
+    return activity.activity_at_times(accepted(spark, tables_dir, TIMED), polls, "poll_id", "polled_at", cell_deg)
 
 
 SNAPSHOT_PER_POLL_SQL = f"""WITH {CELLED_CTE}
@@ -193,7 +193,7 @@ GROUP BY ALL"""
 def heat_points_per_poll(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """For every map poll, the heat points its client would draw in its viewport."""
     polls = read_table(spark, tables_dir, "map_polls")
-    per_poll = activity.activity_at_times(accepted(spark, tables_dir), polls, "poll_id", "polled_at", cell_deg)
+    per_poll = activity.activity_at_times(accepted(spark, tables_dir, TIMED), polls, "poll_id", "polled_at", cell_deg)
     cid = F.col("cell_id")
     cells = per_poll.join(polls.select("poll_id", "width", "height"), "poll_id").withColumns(
         {"center_lat": center_lat_of(cid, cell_deg), "center_lon": center_lon_of(cid, cell_deg)}
@@ -220,7 +220,7 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 3, cell_deg: int =
     """Most frequent words of each cell's accepted posts, stop words left out."""
     from gridpulse.functions.grid import cell_id as cell_of
 
-    posts = accepted(spark, tables_dir).select(
+    posts = accepted(spark, tables_dir, POSITION + ["text"]).select(
         cell_of(F.col("lat"), F.col("lon"), cell_deg).alias("cell_id"), "text"
     )
     counts = words.word_counts(posts, read_table(spark, tables_dir, "stop_words"), ["cell_id"])

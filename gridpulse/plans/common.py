@@ -15,8 +15,14 @@ def raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "geo_posts")
 
 
-def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accepted_posts(raw_posts(spark, tables_dir))
+# Columns most jobs need from accepted posts.
+POSITION = ["lat", "lon"]
+TIMED = ["created_at", "lat", "lon"]
+
+
+def accepted(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Accepted posts of the feed, narrowed to ``post_id`` and ``columns`` when given."""
+    return accepted_posts(raw_posts(spark, tables_dir), columns)
 
 
 def feed_now(raw: DataFrame, late_limit_seconds: int = LATE_LIMIT_SECONDS) -> Column:

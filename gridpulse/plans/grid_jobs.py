@@ -15,7 +15,7 @@ from gridpulse.functions.projection import mercator_x, mercator_y
 from gridpulse.operators import cells, sketches
 from gridpulse.operators.boxes import bbox_filter as box_filter
 from gridpulse.operators.boxes import watch_box_counts as box_counts
-from gridpulse.plans.common import accepted, raw_posts
+from gridpulse.plans.common import POSITION, TIMED, accepted, raw_posts
 from gridpulse.plans.sql import (
     ACCEPTED_CTE,
     CELLED_CTE,
@@ -64,7 +64,7 @@ FROM (SELECT DISTINCT cell_id FROM cell_writes)"""
 
 def assign_cells(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """Accepted posts keyed by cell with the cell's centre."""
-    return cells.assign_cells(accepted(spark, tables_dir), cell_deg)
+    return cells.assign_cells(accepted(spark, tables_dir, TIMED), cell_deg)
 
 
 ASSIGN_CELLS_SQL = f"""WITH {CELLED_CTE}
@@ -77,7 +77,7 @@ def mercator_xy(
     spark: SparkSession, tables_dir: str, width: int = VIEWPORT_WIDTH, height: int = VIEWPORT_HEIGHT
 ) -> DataFrame:
     """Accepted posts projected to viewport pixels."""
-    p = accepted(spark, tables_dir)
+    p = accepted(spark, tables_dir, POSITION)
     return p.select(
         "post_id", "lat", "lon", mercator_x(F.col("lon"), width).alias("x"), mercator_y(F.col("lat"), height).alias("y")
     )
@@ -91,7 +91,7 @@ def bbox_filter(
     spark: SparkSession, tables_dir: str, west=-180.0, south=-90.0, east=180.0, north=90.0
 ) -> DataFrame:
     """Accepted posts inside one bounding box (edges inclusive, may cross the antimeridian)."""
-    return box_filter(accepted(spark, tables_dir), west, south, east, north)
+    return box_filter(accepted(spark, tables_dir, POSITION), west, south, east, north)
 
 
 BBOX_FILTER_SQL = f"""WITH {ACCEPTED_CTE}
@@ -116,7 +116,7 @@ DROP_UNLOCATED_SQL = """SELECT * FROM geo_posts WHERE geo IS NOT NULL AND geo.la
 
 def cell_counts(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """Accepted posts per cell."""
-    return cells.cell_counts(accepted(spark, tables_dir), cell_deg)
+    return cells.cell_counts(accepted(spark, tables_dir, POSITION), cell_deg)
 
 
 CELL_COUNTS_SQL = f"""WITH {CELLED_CTE}
@@ -127,7 +127,7 @@ FROM celled GROUP BY cell_id"""
 
 def zero_fill(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """Post counts of every cell of the grid, silent cells as 0."""
-    counts = cells.cell_counts(accepted(spark, tables_dir), cell_deg)
+    counts = cells.cell_counts(accepted(spark, tables_dir, POSITION), cell_deg)
     return cells.zero_fill(counts, spark, cell_deg)
 
 
@@ -140,7 +140,7 @@ FROM range(2592) g(i) LEFT JOIN counts c ON c.cell_id = g.i"""
 
 def densify_cells(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """One weight-1 row per accepted post and one weight-0 row per silent cell."""
-    return cells.densify(accepted(spark, tables_dir), spark, cell_deg)
+    return cells.densify(accepted(spark, tables_dir, POSITION), spark, cell_deg)
 
 
 DENSIFY_CELLS_SQL = f"""WITH {CELLED_CTE}
@@ -153,7 +153,7 @@ FROM range(2592) g(i) WHERE g.i NOT IN (SELECT cell_id FROM celled)"""
 
 def cell_counts_by_lang(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """Accepted posts per cell and feed language."""
-    return cells.counts_by_lang(accepted(spark, tables_dir), cell_deg)
+    return cells.counts_by_lang(accepted(spark, tables_dir, POSITION + ["lang"]), cell_deg)
 
 
 CELL_COUNTS_BY_LANG_SQL = f"""WITH {CELLED_CTE}
@@ -163,7 +163,7 @@ FROM celled GROUP BY ALL"""
 
 def multi_resolution_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-cell counts at every allowed cell size."""
-    return cells.multi_resolution_counts(accepted(spark, tables_dir))
+    return cells.multi_resolution_counts(accepted(spark, tables_dir, POSITION))
 
 
 MULTI_RESOLUTION_COUNTS_SQL = (
@@ -179,7 +179,7 @@ FROM (SELECT {sql_cell_id('lat', 'lon', s)} AS c FROM accepted) GROUP BY c"""
 
 def hourly_cell_counts(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """Accepted posts per cell and UTC hour of creation."""
-    return cells.hourly_counts(accepted(spark, tables_dir), cell_deg)
+    return cells.hourly_counts(accepted(spark, tables_dir, TIMED), cell_deg)
 
 
 HOURLY_CELL_COUNTS_SQL = f"""WITH {CELLED_CTE}
@@ -190,7 +190,7 @@ FROM celled GROUP BY ALL"""
 
 def watch_box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted posts inside each watched bounding box."""
-    return box_counts(accepted(spark, tables_dir), read_table(spark, tables_dir, "watch_boxes"))
+    return box_counts(accepted(spark, tables_dir, POSITION), read_table(spark, tables_dir, "watch_boxes"))
 
 
 WATCH_BOX_COUNTS_SQL = f"""WITH {ACCEPTED_CTE}
@@ -203,7 +203,7 @@ GROUP BY b.box_id, b.label"""
 
 def late_arrivals(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """Per cell, posts received more than a minute after creation and the worst delay."""
-    return cells.late_arrivals(accepted(spark, tables_dir), cell_deg)
+    return cells.late_arrivals(accepted(spark, tables_dir, TIMED + ["received_at"]), cell_deg)
 
 
 LATE_ARRIVALS_SQL = f"""WITH {CELLED_CTE}
@@ -214,17 +214,17 @@ FROM celled WHERE epoch_us(received_at) - us > 60000000 GROUP BY cell_id"""
 
 def approx_distinct_users_per_cell(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """Estimated distinct authors per cell."""
-    return sketches.distinct_users_per_cell(accepted(spark, tables_dir), cell_deg)
+    return sketches.distinct_users_per_cell(accepted(spark, tables_dir, POSITION + ["user_id"]), cell_deg)
 
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of the arrival delay of accepted posts."""
-    return sketches.delay_quantiles(accepted(spark, tables_dir))
+    return sketches.delay_quantiles(accepted(spark, tables_dir, ["created_at", "received_at"]))
 
 
 def heavy_hitter_cells(spark: SparkSession, tables_dir: str, phi: float = 0.01) -> DataFrame:
     """Cells holding at least ``phi`` of all accepted posts."""
-    return sketches.heavy_hitter_cells(accepted(spark, tables_dir), phi)
+    return sketches.heavy_hitter_cells(accepted(spark, tables_dir, POSITION), phi)
 
 
 HEAVY_HITTER_CELLS_SQL = f"""WITH {CELLED_CTE},

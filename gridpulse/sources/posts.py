@@ -61,13 +61,21 @@ def located_posts(raw: DataFrame) -> DataFrame:
 COPY_KEY = ["post_id", "created_at", "received_at", "user_id", "lat", "lon"]
 
 
-def accepted_posts(raw: DataFrame) -> DataFrame:
+def accepted_posts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per accepted post: valid position, redelivered copies dropped.
 
-    The de-duplication is a hash aggregate with map-side combining; it is the
-    one shuffle of the whole feed, keyed by post, so it carries no hot key.
+    ``columns`` narrows the result to ``post_id`` plus the columns a job needs,
+    so the de-duplication shuffle carries nothing else. The de-duplication is
+    a hash aggregate with map-side combining (copies of a hot post collapse in
+    each task before the shuffle); its key is ``post_id`` plus the requested
+    identity columns, so filters on them still reach the scan.
     """
-    return located_posts(raw).dropDuplicates(COPY_KEY)
+    located = located_posts(raw)
+    if columns is None:
+        return located.dropDuplicates(COPY_KEY)
+    wanted = [c for c in columns if c != "post_id"]
+    keys = ["post_id"] + [c for c in wanted if c in COPY_KEY]
+    return located.select("post_id", *wanted).dropDuplicates(keys)
 
 
 def accepted_posts_stream(raw_stream: DataFrame) -> DataFrame:
