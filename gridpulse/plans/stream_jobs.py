@@ -111,7 +111,7 @@ def _windowed_job(spark, tables_dir, out_dir, job, shape, source, max_files, lat
 
     def build(ticks):
         counted = feeds.counted_posts(_posts(spark, tables_dir, source, max_files), cell_deg, late_limit_seconds)
-        events = feeds.deduplicated(feeds.with_clock(counted, ticks), late_limit_seconds)
+        events = feeds.distinct_per_pane(feeds.with_clock(counted, ticks), ["cell_id"], late_limit_seconds)
         return _file_sink(shape(events), root)
 
     replay(spark, root, build, close, one_batch=max_files is None)
@@ -207,9 +207,16 @@ def box_sliding_activity(
     def build(ticks):
         raw = _posts(spark, tables_dir, source, max_files_per_trigger)
         counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds, keep=("lat", "lon"))
-        events = feeds.deduplicated(feeds.with_clock(counted, ticks), late_limit_seconds)
+        events = feeds.distinct_per_pane(
+            feeds.with_clock(counted, ticks), [], late_limit_seconds, carry=("lat", "lon")
+        )
         cond = inside(F.col("lat"), F.col("lon"), F.col("west"), F.col("south"), F.col("east"), F.col("north"))
-        in_boxes = events.join(F.broadcast(boxes), cond, "left").select("post_id", "et", "box_id")
+        # Ticks (and posts outside every box) keep a NULL box and count 0 in no
+        # box's window; the join comes after the watermark, so nothing here can
+        # keep a tick from moving the clock.
+        in_boxes = events.join(F.broadcast(boxes), cond, "left").select(
+            F.when(F.col("box_id").isNotNull(), F.col("post_id")).alias("post_id"), "et", "box_id"
+        )
         return _file_sink(stream_activity.sliding_counts(in_boxes, "box_id"), root)
 
     replay(spark, root, build, close, one_batch=max_files_per_trigger is None)
@@ -235,7 +242,9 @@ def windowed_top_words(
     def build(ticks):
         raw = _posts(spark, tables_dir, source, max_files_per_trigger)
         counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds, keep=("text",))
-        events = feeds.deduplicated(feeds.with_clock(counted, ticks), late_limit_seconds)
+        events = feeds.distinct_per_pane(
+            feeds.with_clock(counted, ticks), ["cell_id"], late_limit_seconds, pane_seconds=60, carry=("text",)
+        )
         counts = window_word_counts(events, stops)
         return (
             counts.writeStream.foreachBatch(RankingSink(f"{root}/out", k))

@@ -6,6 +6,11 @@ instant), so the 20-fold fan-out of sliding windows applies to pane counts,
 not to posts, and state holds one counter per key and pane or window inside
 the watermark horizon. Windows are appended once, when the watermark passes
 their end.
+
+Clock ticks travel through the aggregations as rows with a NULL key and no
+post, so they count 0. Results are filtered on counts only, never on the key:
+a predicate on a grouping key would be pushed below the aggregations and the
+watermark into the tick source, and the ticks would no longer move the clock.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ def panes(events: DataFrame, key: str, slide_seconds: int = SLIDE_SECONDS) -> Da
 def pane_counts(events: DataFrame, key: str = "cell_id", slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Closed panes with at least one post: ``key, window_start, window_end, activity``."""
     p = panes(events, key, slide_seconds)
-    return p.where(F.col(key).isNotNull() & (F.col("n") > 0)).select(
+    return p.where(F.col("n") > 0).select(
         key,
         F.col("pane.start").alias("window_start"),
         F.col("pane.end").alias("window_end"),
@@ -48,7 +53,7 @@ def sliding_counts(
     p = panes(events, key, slide_seconds)
     w = F.window(F.window_time("pane"), _secs(window_seconds), _secs(slide_seconds))
     s = p.groupBy(w.alias("w"), key).agg(F.sum("n").alias("activity"))
-    return s.where(F.col(key).isNotNull() & (F.col("activity") > 0)).select(
+    return s.where(F.col("activity") > 0).select(
         key, F.col("w.end").alias("window_end"), F.col("activity").cast("long").alias("activity")
     )
 
@@ -76,6 +81,6 @@ def decaying_counts(
     current = F.when(F.col("pane.start") >= _shift(w.start, slide_seconds), F.col("n")).otherwise(0)
     previous = F.when(F.col("pane.end") <= _shift(w.end, -slide_seconds), F.col("n")).otherwise(0)
     s = p.groupBy(w.alias("w"), key).agg(F.sum(current).alias("a"), F.sum(previous).alias("prev"))
-    return s.where(F.col(key).isNotNull() & ((F.col("a") > 0) | (F.col("prev") > 0))).select(
+    return s.where((F.col("a") > 0) | (F.col("prev") > 0)).select(
         key, F.col("w.end").alias("window_end"), F.col("a").cast("long").alias("activity")
     )

@@ -97,3 +97,25 @@ def deduplicated(events: DataFrame, delay_seconds: int) -> DataFrame:
     post counts once with bounded state.
     """
     return events.withWatermark("et", f"{int(delay_seconds)} seconds").dropDuplicates(["post_id", "et"])
+
+
+def distinct_per_pane(
+    events: DataFrame,
+    keys: list[str],
+    delay_seconds: int,
+    pane_seconds: int = 3,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """One row per post, key and pane, under a watermark on ``et``.
+
+    The redelivered copies of a post fall in the same pane, so grouping by
+    ``(pane, keys, post_id)`` counts each post once. Unlike a streaming
+    ``dropDuplicates``, the aggregation combines copies inside each task
+    before the shuffle, so a post redelivered many times never loads one task.
+    Output rows carry ``et`` = the pane's last instant (an event-time column
+    later windows can use), ``keys``, ``post_id`` and the ``carry`` columns.
+    """
+    wm = events.withWatermark("et", f"{int(delay_seconds)} seconds")
+    grouped = wm.groupBy(F.window("et", f"{int(pane_seconds)} seconds").alias("_pane"), *keys, "post_id")
+    aggs = [F.first(c).alias(c) for c in carry] or [F.count(F.lit(1)).alias("_copies")]
+    return grouped.agg(*aggs).select(F.window_time("_pane").alias("et"), *keys, "post_id", *carry)
