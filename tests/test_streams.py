@@ -186,7 +186,7 @@ def test_wall_clock_ticks_schema(spark):
     assert ticks.isStreaming and [f.name for f in ticks.schema.fields] == ["ts"]
 
 
-def test_heavily_redelivered_post_counts_once(spark, scratch):
+def test_heavily_redelivered_post_counts_once(spark, scratch, small_dir):
     hot = post(9, 471, 10, 11)
     files = [[hot] * 200 + [post(1, 669, 12, 13)], [hot] * 150 + [post(2, 669, 20, 21)]]
     src = f"{scratch}/feed"
@@ -195,6 +195,6 @@ def test_heavily_redelivered_post_counts_once(spark, scratch):
     assert {a for (c, _), a in got.items() if c == 471} == {1}
     assert len([k for k in got if k[0] == 471]) == 20
     words = stream_jobs.windowed_top_words(
-        spark, "unused", f"{scratch}/w", source=src, max_files_per_trigger=1
+        spark, small_dir, f"{scratch}/w", source=src, max_files_per_trigger=1
     )
     assert words.count() == 0
