@@ -101,3 +101,43 @@ def ingest_post_messages(spark: SparkSession, tables_dir: str, out_dir: str | No
     msg_ops.message_posts(parsed).write.mode("errorifexists").parquet(f"{out}/posts")
     msg_ops.message_rejects(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/posts")
+
+
+# Post messages: valid JSON objects with an integer id and a strict UTC creation
+# time, notices excluded; the copy with the smallest offset per id.
+INGEST_POST_MESSAGES_SQL = r"""WITH m AS (
+  SELECT msg_offset, payload FROM feed_messages
+  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+posts AS (
+  SELECT msg_offset, payload,
+    json_extract(payload, '$.id') AS id_json,
+    json_extract_string(payload, '$.created_at') AS created
+  FROM m
+  WHERE json_type(payload, '$.id') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(json_extract(payload, '$.id') AS BIGINT) IS NOT NULL
+    AND json_type(payload, '$.delete') IS NULL AND json_type(payload, '$.limit') IS NULL
+    AND json_type(payload, '$.created_at') = 'VARCHAR'
+    AND regexp_matches(json_extract_string(payload, '$.created_at'), '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$')
+    AND TRY_CAST(strptime(json_extract_string(payload, '$.created_at'), '%Y-%m-%dT%H:%M:%S.%gZ') AS TIMESTAMP) IS NOT NULL
+),
+firsts AS (
+  SELECT CAST(id_json AS BIGINT) AS post_id, arg_min(payload, msg_offset) AS payload FROM posts GROUP BY 1
+),
+vals AS (
+  SELECT post_id,
+    strptime(json_extract_string(payload, '$.created_at'), '%Y-%m-%dT%H:%M:%S.%gZ') AS ts,
+    CASE WHEN json_type(payload, '$.user.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(payload, '$.user.id') AS BIGINT) END AS user_id,
+    CASE WHEN json_type(payload, '$.geo.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(payload, '$.geo.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+      THEN CAST(json_extract(payload, '$.geo.lat') AS DOUBLE) END AS lat0,
+    CASE WHEN json_type(payload, '$.geo.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(payload, '$.geo.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+      THEN CAST(json_extract(payload, '$.geo.lon') AS DOUBLE) END AS lon0,
+    json_extract_string(payload, '$.text') AS text,
+    json_extract_string(payload, '$.lang') AS lang
+  FROM firsts
+)
+SELECT post_id, CAST(ts AS TIMESTAMPTZ) AS ts, user_id,
+  CASE WHEN lat0 BETWEEN -90 AND 90 AND lon0 BETWEEN -180 AND 180 THEN lat0 END AS lat,
+  CASE WHEN lat0 BETWEEN -90 AND 90 AND lon0 BETWEEN -180 AND 180 THEN lon0 END AS lon,
+  text, lang
+FROM vals"""

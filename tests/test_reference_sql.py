@@ -32,6 +32,7 @@ BATCH = [
     (I.parse_coordinates, I.PARSE_COORDINATES_SQL),
     (I.ingest_posts, I.INGEST_POSTS_SQL),
     (I.ingest_location_text, I.INGEST_LOCATION_TEXT_SQL),
+    (I.ingest_post_messages, I.INGEST_POST_MESSAGES_SQL),
     (A.live_snapshot, A.LIVE_SNAPSHOT_SQL),
     (A.top_active_cells, A.TOP_ACTIVE_CELLS_SQL),
     (A.recent_points, A.RECENT_POINTS_SQL),
