@@ -63,6 +63,24 @@ def hotspot_clusters(
     return clusters.hotspot_clusters(snap, cell_deg)
 
 
+HOTSPOT_CLUSTERS_SQL = f"""WITH RECURSIVE {CELLED_CTE},
+active AS (SELECT cell_id, count(*) AS activity FROM celled
+           WHERE us >= {FEED_NOW_US} - 60000000 AND us < {FEED_NOW_US} GROUP BY cell_id),
+edges AS (
+  SELECT a.cell_id AS src, b.cell_id AS dst FROM active a JOIN active b
+    ON (a.cell_id // 72 = b.cell_id // 72
+        AND (abs(a.cell_id % 72 - b.cell_id % 72) = 1 OR abs(a.cell_id % 72 - b.cell_id % 72) = 71))
+    OR (a.cell_id % 72 = b.cell_id % 72 AND abs(a.cell_id // 72 - b.cell_id // 72) = 1)
+),
+reach(src, dst) AS (
+  SELECT cell_id, cell_id FROM active
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src
+)
+SELECT a.cell_id, a.activity, CAST(min(r.dst) AS INTEGER) AS cluster_id
+FROM active a JOIN reach r ON r.src = a.cell_id GROUP BY a.cell_id, a.activity"""
+
+
 def recent_points(
     spark: SparkSession,
     tables_dir: str,

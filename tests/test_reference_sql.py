@@ -36,6 +36,7 @@ BATCH = [
     (A.live_snapshot, A.LIVE_SNAPSHOT_SQL),
     (A.top_active_cells, A.TOP_ACTIVE_CELLS_SQL),
     (A.recent_points, A.RECENT_POINTS_SQL),
+    (A.hotspot_clusters, A.HOTSPOT_CLUSTERS_SQL),
     (A.trailing_activity, A.TRAILING_ACTIVITY_SQL),
     (A.global_activity_series, A.GLOBAL_ACTIVITY_SERIES_SQL),
     (A.replay_activity_history, A.REPLAY_ACTIVITY_HISTORY_SQL),
