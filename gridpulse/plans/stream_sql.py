@@ -6,7 +6,6 @@ directly from the tables.
 """
 
 from gridpulse.plans.sql import (
-    ACCEPTED_CTE,
     COUNTED_CTE,
     CELLED_CTE,
     sql_cell_id,

@@ -7,14 +7,15 @@ by the watermark). Each micro-batch then, in ``foreachBatch``:
    (panes of the last minute only: at most cells x 20 rows) and advances the
    map time ``E``, the first 3 s tick after the latest counted post;
 2. derives the dense snapshot (every cell's posts in ``[E - 60 s, E)``, 0 for
-   silent cells);
+   silent cells) from that state, and the previous one from the previous state;
 3. appends the cells whose activity changed to the update log
    (``batch_id, cell_id, center_lat, center_lon, activity, batch_time``);
 4. rewrites the current snapshot table.
 
 Every output of batch ``N`` is a function of batch ``N``'s input and batch
-``N - 1``'s outputs and is written to a batch-specific path with overwrite, so
-a batch re-run after a failure rewrites the same files.
+``N - 1``'s state and is written to a batch-specific path with overwrite (the
+snapshot table is rewritten from the state, never from itself), so a batch
+re-run after a failure rewrites the same files.
 """
 
 from __future__ import annotations
@@ -43,32 +44,41 @@ class LiveMapSink:
     def path(self, kind: str, batch_id: int | None = None) -> str:
         return f"{self.root}/{kind}" if batch_id is None else f"{self.root}/{kind}/batch={batch_id}"
 
-    def _previous(self, spark: SparkSession, kind: str, schema: str, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path(kind, batch_id - 1))
+    def _state(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        if batch_id < 0:
+            return spark.createDataFrame([], STATE_SCHEMA)
+        return spark.read.schema(STATE_SCHEMA).parquet(self.path("state", batch_id))
+
+    def _snapshot(self, spark: SparkSession, state: DataFrame) -> DataFrame:
+        """Every cell's activity from a pane state (panes of the last minute only)."""
+        sums = state.where(F.col("pane_us").isNotNull()).groupBy("cell_id").agg(F.sum("n").alias("activity"))
+        return cell_spine(spark, self.cell_deg).join(F.broadcast(sums), "cell_id", "left").select(
+            "cell_id", "center_lat", "center_lon", F.coalesce("activity", F.lit(0)).cast("long").alias("activity")
+        )
 
     def __call__(self, changed_panes: DataFrame, batch_id: int) -> None:
         spark = changed_panes.sparkSession
-        prev_state = self._previous(spark, "state", STATE_SCHEMA, batch_id)
+        prev_state = self._state(spark, batch_id - 1)
         fresh = changed_panes.where(F.col("cell_id").isNotNull()).select(
             "cell_id", F.unix_micros(F.col("pane.start")).alias("pane_us"), F.col("n").cast("long").alias("n")
         )
-        e_prev = prev_state.agg(F.max("e_us")).first()[0]
-        e_new = fresh.agg(F.max("pane_us")).first()[0]
-        candidates = [e for e in (e_prev, None if e_new is None else e_new + self.step_us) if e is not None]
-        e_us = max(candidates) if candidates else None
-
-        merged = (
-            prev_state.where(F.col("pane_us").isNotNull())
-            .select("cell_id", "pane_us", "n", F.lit(0).alias("_v"))
-            .unionByName(fresh.withColumn("_v", F.lit(1)))
-            .groupBy("cell_id", "pane_us")
-            .agg(F.max_by("n", "_v").alias("n"))
+        # The map time only moves forward: the first tick after the latest counted post.
+        e_us = (
+            prev_state.select(F.col("e_us").alias("e"))
+            .unionByName(fresh.select((F.col("pane_us") + self.step_us).alias("e")))
+            .agg(F.max("e"))
+            .first()[0]
         )
         if e_us is None:
             state = spark.createDataFrame([], STATE_SCHEMA)
         else:
+            merged = (
+                prev_state.where(F.col("pane_us").isNotNull())
+                .select("cell_id", "pane_us", "n", F.lit(0).alias("_v"))
+                .unionByName(fresh.withColumn("_v", F.lit(1)))
+                .groupBy("cell_id", "pane_us")
+                .agg(F.max_by("n", "_v").alias("n"))
+            )
             live = merged.where(F.col("pane_us") >= e_us - self.window_us).withColumn("e_us", F.lit(e_us))
             marker = spark.range(1).select(
                 F.lit(None).cast("int").alias("cell_id"),
@@ -79,22 +89,12 @@ class LiveMapSink:
             state = live.select("cell_id", "pane_us", "n", "e_us").unionByName(marker)
         state.write.mode("overwrite").parquet(self.path("state", batch_id))
 
-        state = spark.read.schema(STATE_SCHEMA).parquet(self.path("state", batch_id))
-        sums = state.where(F.col("pane_us").isNotNull()).groupBy("cell_id").agg(F.sum("n").alias("activity"))
-        snapshot = cell_spine(spark, self.cell_deg).join(F.broadcast(sums), "cell_id", "left").select(
-            "cell_id", "center_lat", "center_lon", F.coalesce("activity", F.lit(0)).cast("long").alias("activity")
-        )
-        snapshot.write.mode("overwrite").parquet(self.path("snapshots", batch_id))
-
-        snapshot = spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.path("snapshots", batch_id))
-        before = self._previous(spark, "snapshots", SNAPSHOT_SCHEMA, batch_id).select(
+        snapshot = self._snapshot(spark, self._state(spark, batch_id))
+        before = self._snapshot(spark, self._state(spark, batch_id - 1)).select(
             "cell_id", F.col("activity").alias("_before")
         )
-        changes = snapshot.join(before, "cell_id", "left").where(
-            F.col("activity") != F.coalesce("_before", F.lit(0))
-        )
         batch_time = F.timestamp_micros(F.lit(e_us)) if e_us is not None else F.lit(None).cast("timestamp")
-        changes.select(
+        snapshot.join(before, "cell_id").where(F.col("activity") != F.col("_before")).select(
             F.lit(batch_id).cast("long").alias("batch_id"),
             "cell_id",
             "center_lat",

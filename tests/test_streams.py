@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridpulse.operators import activity
 from gridpulse.plans import stream_jobs
