@@ -98,13 +98,21 @@ def reject_reason() -> Column:
     )
 
 
-def quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+# Most duplicate rows one task expands for a single post; a post redelivered
+# more often is split into chunks of this size spread over tasks.
+DUPLICATE_CHUNK = 100_000
+
+
+def quarantine(raw: DataFrame, chunk: int = DUPLICATE_CHUNK) -> tuple[DataFrame, DataFrame]:
     """Split the raw feed into (clean posts, rejected rows with one reason each).
 
     Clean posts are the first copy of each valid post, all columns unchanged.
     Rejects are ``post_id, received_at, reason``: every copy of an invalid post,
     plus the second and later copies of a valid one (``duplicate``). Copies are
-    identical, so the copies are counted per post rather than ordered.
+    identical, so copies are counted per post (map-side combined) rather than
+    ordered, and a post's extra copies are regenerated in chunks of at most
+    ``chunk`` rows, spread over tasks, so a heavily redelivered post never
+    expands in one task.
     """
     tagged = raw.withColumn("reason", reject_reason())
     invalid = tagged.where(F.col("reason").isNotNull()).select("post_id", "received_at", "reason")
@@ -112,10 +120,16 @@ def quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = valid.groupBy("post_id").agg(
         F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("received_at")
     )
-    duplicates = copies.where(F.col("copies") > 1).select(
-        "post_id",
-        "received_at",
-        F.explode(F.array_repeat(F.lit("duplicate"), (F.col("copies") - 1).cast("int"))).alias("reason"),
+    extra = copies.where(F.col("copies") > 1).select("post_id", "received_at", (F.col("copies") - 1).alias("extra"))
+    n_chunks = F.ceil(F.col("extra") / F.lit(chunk)).cast("int")
+    pieces = extra.select(
+        "post_id", "received_at", "extra", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("piece")
+    ).select(
+        "post_id", "received_at", F.least(F.lit(chunk), F.col("extra") - F.col("piece") * chunk).cast("int").alias("size")
+    )
+    spread = pieces.repartition(raw.sparkSession.sparkContext.defaultParallelism)
+    duplicates = spread.select(
+        "post_id", "received_at", F.explode(F.array_repeat(F.lit("duplicate"), F.col("size"))).alias("reason")
     )
     clean = valid.dropDuplicates(["post_id"])
     return clean, invalid.unionByName(duplicates)

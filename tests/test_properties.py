@@ -88,3 +88,10 @@ def test_quarantine_reasons_first_match(spark):
     assert got == [(1, "no_location"), (2, "not_a_number"), (3, "out_of_range"), (4, "clock_skew"),
                    (4, "clock_skew"), (5, "duplicate"), (5, "duplicate"), (6, "no_location")]
     assert [r.post_id for r in clean.collect()] == [5]
+
+
+def test_quarantine_splits_many_copies(spark):
+    rows = [(5, at(0), at(1), 1, (1.0, 1.0), "a", "en")] * 23 + [(6, at(0), at(1), 1, (2.0, 1.0), "a", "en")] * 2
+    _, rejects = quarantine(posts_df(spark, rows), chunk=5)
+    got = {r.post_id: r["count"] for r in rejects.groupBy("post_id").count().collect()}
+    assert got == {5: 22, 6: 1}
