@@ -34,7 +34,8 @@ from gridpulse.streaming import activity as stream_activity
 from gridpulse.streaming import feeds, live_map, totals
 from gridpulse.streaming.runner import run_available
 from gridpulse.streaming.words import RankingSink, window_word_counts
-from gridpulse.workspace import fits_broadcast, new_run_dir
+from gridpulse.sources.schemas import TICKS
+from gridpulse.workspace import fits_broadcast, new_run_dir, table_exists
 
 
 def _root(spark, out_dir, job):
@@ -68,7 +69,7 @@ def replay(
     tick cannot overtake any post, and one run both counts and closes.
     """
     clock = f"{root}/clock"
-    if not _exists(spark, clock):
+    if not table_exists(spark, clock, TICKS):
         feeds.create_clock(spark, clock)
     if close and one_batch:
         feeds.add_tick(spark, clock)
@@ -80,12 +81,6 @@ def replay(
         run_available(build(feeds.tick_stream(spark, clock)))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def post_source(
     spark: SparkSession,
     tables_dir: str,

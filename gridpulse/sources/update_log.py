@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridpulse.workspace import table_exists
+
 LOG_COLUMNS = ["batch_id", "cell_id", "center_lat", "center_lon", "activity", "batch_time"]
 
 
@@ -101,10 +103,7 @@ def create_snapshot_table(spark, path: str, reset: bool = False) -> DataFrame:
     An existing table is kept (a restarted job resumes from it) unless
     ``reset`` is set, which replaces it with an empty table.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    exists = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-    if reset or not exists:
+    if reset or not table_exists(spark, path, SNAPSHOT_TABLE_SCHEMA):
         spark.createDataFrame([], SNAPSHOT_TABLE_SCHEMA).write.mode("overwrite").parquet(path)
     return spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(path)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/gridpulse/{job}/{uuid.uuid4().hex}"
 
 
+def table_exists(spark: SparkSession, path: str, schema) -> bool:
+    """True when a Parquet table is present at ``path`` (read with its declared schema)."""
+    try:
+        spark.read.schema(schema).parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
     return df.limit(max_rows + 1).count() <= max_rows
