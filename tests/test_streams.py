@@ -170,12 +170,17 @@ def test_live_map_cells_fall_to_zero(spark, scratch):
     write_files(spark, src, FILES)
     snap = stream_jobs.stream_activity_snapshot(spark, "unused", out, source=src, max_files_per_trigger=1,
                                                 late_limit_seconds=0)
+    before = sorted(snap.collect())
     assert {r.cell_id: r.activity for r in snap.where("activity > 0").collect()} == {1260: 1}
     log = read_update_log(spark, f"{out}/map")
     final = {r.cell_id: (r.activity, seconds(r.batch_time)) for r in latest_per_cell(log).collect()}
     assert final == {471: (0, 201), 669: (0, 201), 1260: (1, 201)}
     history = sorted((r.batch_id, r.cell_id, r.activity) for r in log.collect())
     assert history[0][1:] == (471, 3) and (0, 669, 1) in history
+    again = stream_jobs.stream_activity_snapshot(spark, "unused", out, source=src, max_files_per_trigger=1,
+                                                 late_limit_seconds=0)
+    assert sorted(again.collect()) == before
+    assert sorted((r.batch_id, r.cell_id, r.activity) for r in read_update_log(spark, f"{out}/map").collect()) == history
 
 
 def test_wall_clock_ticks_schema(spark):
