@@ -391,3 +391,37 @@ def stream_text_activity_snapshot(
         "post_id", "received_at", "location"
     )
     return _live_map(spark, root, events, rejects)
+
+
+def start_live_map(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    trigger_seconds: int = 3,
+    late_limit_seconds: int = LATE_LIMIT_SECONDS,
+    max_files_per_trigger: int | None = None,
+    wall_clock: bool = True,
+):
+    """Start the live map job on a feed folder and return the running ``StreamingQuery``.
+
+    Every ``trigger_seconds`` the job counts new posts into panes, appends the
+    changed cells to ``out_dir/map/updates`` and rewrites ``out_dir/map/snapshot``.
+    With ``wall_clock`` a heartbeat from Spark's rate source joins the stream:
+    the watermark and the map time follow the clock while the feed is idle, so
+    silent cells fall to 0 on time (for live feeds, not for replays of history).
+    Stop it with ``query.stop()``; a restart resumes from ``out_dir/checkpoint``.
+    """
+    root = out_dir.rstrip("/")
+    raw = feeds.post_stream(spark, source, max_files_per_trigger)
+    counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds)
+    ticks = feeds.wall_clock_ticks(spark) if wall_clock else None
+    events = feeds.deduplicated(feeds.with_clock(counted, ticks), late_limit_seconds)
+    sink = live_map.LiveMapSink(f"{root}/map", CELL_DEG, clock_moves_map=wall_clock)
+    return (
+        stream_activity.panes(events, "cell_id")
+        .writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .outputMode("update")
+        .trigger(processingTime=f"{int(trigger_seconds)} seconds")
+        .start()
+    )

@@ -35,8 +35,11 @@ class LiveMapSink:
     """``foreachBatch`` function maintaining the pane state, update log and snapshot under ``root``."""
 
     def __init__(self, root: str, cell_deg: int = CELL_DEG, window_seconds: int = WINDOW_SECONDS,
-                 slide_seconds: int = SLIDE_SECONDS):
+                 slide_seconds: int = SLIDE_SECONDS, clock_moves_map: bool = False):
         self.root = root.rstrip("/")
+        # With a wall-clock heartbeat in the stream, its panes (no cell) also move
+        # the map time forward, so an idle feed lets every cell fall to 0.
+        self.clock_moves_map = clock_moves_map
         self.cell_deg = cell_deg
         self.window_us = window_seconds * MICROS
         self.step_us = slide_seconds * MICROS
@@ -59,13 +62,15 @@ class LiveMapSink:
     def __call__(self, changed_panes: DataFrame, batch_id: int) -> None:
         spark = changed_panes.sparkSession
         prev_state = self._state(spark, batch_id - 1)
-        fresh = changed_panes.where(F.col("cell_id").isNotNull()).select(
+        panes = changed_panes.select(
             "cell_id", F.unix_micros(F.col("pane.start")).alias("pane_us"), F.col("n").cast("long").alias("n")
         )
+        fresh = panes.where(F.col("cell_id").isNotNull())
+        movers = panes if self.clock_moves_map else fresh
         # The map time only moves forward: the first tick after the latest counted post.
         e_us = (
             prev_state.select(F.col("e_us").alias("e"))
-            .unionByName(fresh.select((F.col("pane_us") + self.step_us).alias("e")))
+            .unionByName(movers.select((F.col("pane_us") + self.step_us).alias("e")))
             .agg(F.max("e"))
             .first()[0]
         )

@@ -202,3 +202,29 @@ def test_heavily_redelivered_post_counts_once(spark, scratch, small_dir):
         spark, small_dir, f"{scratch}/w", source=src, max_files_per_trigger=1
     )
     assert words.count() == 0
+
+
+def test_live_map_follows_the_clock(spark, scratch):
+    import datetime as dt
+    import time
+
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    # Made-up posts created just now, and one posted a minute and a half ago.
+    rows = [
+        (1, now - dt.timedelta(seconds=5), now, 1, (59.33, 18.07), None, "en"),
+        (2, now - dt.timedelta(seconds=4), now, 1, (59.33, 18.07), None, "en"),
+        (3, now - dt.timedelta(seconds=90), now, 1, (40.71, -74.01), None, "en"),
+    ]
+    src, out = f"{scratch}/feed", f"{scratch}/live"
+    write_files(spark, src, [rows])
+    query = stream_jobs.start_live_map(spark, src, out, trigger_seconds=1)
+    try:
+        # The heartbeat never runs dry: wait (at most two minutes) for a few batches.
+        deadline = time.time() + 120
+        while time.time() < deadline and (query.lastProgress or {}).get("batchId", -1) < 3:
+            query.awaitTermination(2)
+        assert query.exception() is None
+    finally:
+        query.stop()
+    snap = {r.cell_id: r.activity for r in spark.read.parquet(f"{out}/map/snapshot").where("activity > 0").collect()}
+    assert snap == {471: 2}
