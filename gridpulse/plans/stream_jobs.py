@@ -331,8 +331,7 @@ def stream_recent_points(
 
 def _live_map(spark, root, events, rejects, cell_deg=CELL_DEG):
     query = (
-        stream_activity.panes(events, "cell_id")
-        .writeStream.foreachBatch(live_map.LiveMapSink(f"{root}/map", cell_deg))
+        events.writeStream.foreachBatch(live_map.LiveMapSink(f"{root}/map", cell_deg))
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("update")
     )
@@ -357,7 +356,7 @@ def stream_activity_snapshot(
     root = _root(spark, out_dir, "live_map")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
     counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds)
-    events = feeds.deduplicated(counted, late_limit_seconds)
+    events = feeds.first_seen_per_post(counted, late_limit_seconds)
     reason = F.coalesce(reject_reason(), F.when(~within_late_limit(late_limit_seconds), F.lit("too_late")))
     rejects = _posts(spark, tables_dir, source, max_files_per_trigger).select(
         "post_id", "received_at", reason.alias("reason")
@@ -385,7 +384,7 @@ def stream_text_activity_snapshot(
     counted = lines.where(ok).select(
         "post_id", F.col("received_at").alias("et"), cell_id(F.col("lat"), F.col("lon")).alias("cell_id")
     )
-    events = feeds.deduplicated(counted, delay_seconds)
+    events = feeds.first_seen_per_post(counted, delay_seconds)
     bad = F.col("lat").isNull() & ~F.coalesce(is_no_location(F.col("location")), F.lit(False))
     rejects = parse_coordinates(feeds.line_stream(spark, path, max_files_per_trigger)).where(bad).select(
         "post_id", "received_at", "location"
@@ -415,11 +414,10 @@ def start_live_map(
     raw = feeds.post_stream(spark, source, max_files_per_trigger)
     counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds)
     ticks = feeds.wall_clock_ticks(spark) if wall_clock else None
-    events = feeds.deduplicated(feeds.with_clock(counted, ticks), late_limit_seconds)
+    events = feeds.first_seen_per_post(feeds.with_clock(counted, ticks), late_limit_seconds)
     sink = live_map.LiveMapSink(f"{root}/map", CELL_DEG, clock_moves_map=wall_clock)
     return (
-        stream_activity.panes(events, "cell_id")
-        .writeStream.foreachBatch(sink)
+        events.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("update")
         .trigger(processingTime=f"{int(trigger_seconds)} seconds")

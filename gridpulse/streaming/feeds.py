@@ -119,3 +119,19 @@ def distinct_per_pane(
     grouped = wm.groupBy(F.window("et", f"{int(pane_seconds)} seconds").alias("_pane"), *keys, "post_id")
     aggs = [F.first(c).alias(c) for c in carry] or [F.count(F.lit(1)).alias("_copies")]
     return grouped.agg(*aggs).select(F.window_time("_pane").alias("et"), *keys, "post_id", *carry)
+
+
+def first_seen_per_post(events: DataFrame, delay_seconds: int, pane_seconds: int = 3) -> DataFrame:
+    """Per pane, cell and post: the trigger time of the micro-batch that first saw it.
+
+    Meant for ``update`` output: a post's group is emitted when it appears and
+    again when a later copy arrives, always with its first-seen time, so a sink
+    counts a post once by taking only groups first seen after what it counted
+    before. Copies combine inside each task before the shuffle, so a post
+    redelivered many times never loads one task. Clock ticks appear with a
+    NULL cell and post.
+    """
+    wm = events.withWatermark("et", f"{int(delay_seconds)} seconds").withColumn("_seen", F.current_timestamp())
+    return wm.groupBy(F.window("et", f"{int(pane_seconds)} seconds").alias("pane"), "cell_id", "post_id").agg(
+        F.min("_seen").alias("first_seen")
+    )

@@ -1,11 +1,12 @@
 """The live map job: trailing-minute activity of every cell, upserted per micro-batch.
 
-The stream counts posts per cell and 3 s pane (``update`` mode, state bounded
-by the watermark). Each micro-batch then, in ``foreachBatch``:
+The stream keeps, per cell, 3 s pane and post, the time the post was first
+seen (``update`` mode, state bounded by the watermark; copies of a post
+combine map-side). Each micro-batch then, in ``foreachBatch``:
 
-1. merges the changed pane counts into the pane state of the previous batch
-   (panes of the last minute only: at most cells x 20 rows) and advances the
-   map time ``E``, the first 3 s tick after the latest counted post;
+1. counts the posts first seen in this batch into the pane state of the
+   previous batch (panes of the last minute only: at most cells x 20 rows) and
+   advances the map time ``E``, the first 3 s tick after the latest counted post;
 2. derives the dense snapshot (every cell's posts in ``[E - 60 s, E)``, 0 for
    silent cells) from that state, and the previous one from the previous state;
 3. appends the cells whose activity changed to the update log
@@ -27,7 +28,7 @@ from gridpulse.config import CELL_DEG, SLIDE_SECONDS, WINDOW_SECONDS
 from gridpulse.functions.grid import cell_spine
 from gridpulse.functions.time import MICROS
 
-STATE_SCHEMA = "cell_id INT, pane_us BIGINT, n BIGINT, e_us BIGINT"
+STATE_SCHEMA = "cell_id INT, pane_us BIGINT, n BIGINT, e_us BIGINT, seen_us BIGINT"
 SNAPSHOT_SCHEMA = "cell_id INT, center_lat DOUBLE, center_lon DOUBLE, activity BIGINT"
 
 
@@ -59,39 +60,49 @@ class LiveMapSink:
             "cell_id", "center_lat", "center_lon", F.coalesce("activity", F.lit(0)).cast("long").alias("activity")
         )
 
-    def __call__(self, changed_panes: DataFrame, batch_id: int) -> None:
-        spark = changed_panes.sparkSession
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
         prev_state = self._state(spark, batch_id - 1)
-        panes = changed_panes.select(
-            "cell_id", F.unix_micros(F.col("pane.start")).alias("pane_us"), F.col("n").cast("long").alias("n")
+        rows = changed.select(
+            "cell_id", "post_id", F.unix_micros(F.col("pane.start")).alias("pane_us"),
+            F.unix_micros(F.col("first_seen")).alias("seen_us"),
         )
-        fresh = panes.where(F.col("cell_id").isNotNull())
-        movers = panes if self.clock_moves_map else fresh
-        # The map time only moves forward: the first tick after the latest counted post.
-        e_us = (
-            prev_state.select(F.col("e_us").alias("e"))
-            .unionByName(movers.select((F.col("pane_us") + self.step_us).alias("e")))
-            .agg(F.max("e"))
-            .first()[0]
+        prev = prev_state.agg(F.max("e_us").alias("e"), F.max("seen_us").alias("seen")).first()
+        seen_before = prev["seen"] if prev["seen"] is not None else -(2**62)
+        # A post counts in the batch that first saw it; later copies re-emit it
+        # with the same first-seen time, which is not after what was counted.
+        first_time = rows.where(F.col("seen_us") > seen_before)
+        fresh = (
+            first_time.where(F.col("cell_id").isNotNull())
+            .groupBy("cell_id", "pane_us")
+            .agg(F.count(F.lit(1)).alias("n"))
         )
+        movers = first_time if self.clock_moves_map else first_time.where(F.col("cell_id").isNotNull())
+        now = movers.agg(F.max("pane_us").alias("p"), F.max("seen_us").alias("s")).first()
+        ends = [e for e in (prev["e"], None if now["p"] is None else now["p"] + self.step_us) if e is not None]
+        e_us = max(ends) if ends else None
+        seen_us = max(v for v in (prev["seen"], now["s"], -(2**62)) if v is not None)
         if e_us is None:
             state = spark.createDataFrame([], STATE_SCHEMA)
         else:
             merged = (
                 prev_state.where(F.col("pane_us").isNotNull())
-                .select("cell_id", "pane_us", "n", F.lit(0).alias("_v"))
-                .unionByName(fresh.withColumn("_v", F.lit(1)))
+                .select("cell_id", "pane_us", "n")
+                .unionByName(fresh)
                 .groupBy("cell_id", "pane_us")
-                .agg(F.max_by("n", "_v").alias("n"))
+                .agg(F.sum("n").cast("long").alias("n"))
+            )
+            live = merged.where(F.col("pane_us") >= e_us - self.window_us).withColumns(
+                {"e_us": F.lit(e_us).cast("long"), "seen_us": F.lit(seen_us).cast("long")}
             )
-            live = merged.where(F.col("pane_us") >= e_us - self.window_us).withColumn("e_us", F.lit(e_us))
             marker = spark.range(1).select(
                 F.lit(None).cast("int").alias("cell_id"),
                 F.lit(None).cast("long").alias("pane_us"),
                 F.lit(0).cast("long").alias("n"),
                 F.lit(e_us).cast("long").alias("e_us"),
+                F.lit(seen_us).cast("long").alias("seen_us"),
             )
-            state = live.select("cell_id", "pane_us", "n", "e_us").unionByName(marker)
+            state = live.select("cell_id", "pane_us", "n", "e_us", "seen_us").unionByName(marker)
         state.write.mode("overwrite").parquet(self.path("state", batch_id))
 
         snapshot = self._snapshot(spark, self._state(spark, batch_id))

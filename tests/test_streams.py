@@ -202,6 +202,8 @@ def test_heavily_redelivered_post_counts_once(spark, scratch, small_dir):
         spark, small_dir, f"{scratch}/w", source=src, max_files_per_trigger=1
     )
     assert words.count() == 0
+    snap = stream_jobs.stream_activity_snapshot(spark, "unused", f"{scratch}/m", source=src, max_files_per_trigger=1)
+    assert {r.cell_id: r.activity for r in snap.where("activity > 0").collect()} == {471: 1, 669: 2}
 
 
 def test_live_map_follows_the_clock(spark, scratch):
