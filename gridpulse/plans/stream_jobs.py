@@ -34,7 +34,7 @@ from gridpulse.streaming import activity as stream_activity
 from gridpulse.streaming import feeds, live_map, totals
 from gridpulse.streaming.runner import run_available
 from gridpulse.streaming.words import RankingSink, window_word_counts
-from gridpulse.sources.schemas import TICKS
+from gridpulse.sources.schemas import GEO_POSTS, TICKS
 from gridpulse.workspace import fits_broadcast, new_run_dir, table_exists
 
 
@@ -262,19 +262,25 @@ def deduplicate_posts(
 ) -> DataFrame:
     """Append each post once to a clean posts table, dropping redelivered copies.
 
-    Copies carry their first arrival time, so the state is keyed by post id and
+    Copies carry their first arrival time, so state is kept per post and
     arrival time under a watermark on arrival: a copy is either still in state
-    or older than the watermark, and is dropped either way, across restarts too.
+    (and keeps its post's first-seen time, so it is not written again) or
+    older than the watermark and dropped, across restarts too. Copies combine
+    inside each task before the shuffle.
     """
     root = _root(spark, out_dir, "deduplicate_posts")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
-    clean = raw.withWatermark("received_at", f"{int(delay_seconds)} seconds").dropDuplicates(
-        ["post_id", "received_at"]
+    columns = ["post_id", "created_at", "received_at", "user_id", "geo", "text", "lang"]
+    seen = feeds.first_seen_by_key(
+        raw, ["post_id", "received_at"], "received_at", delay_seconds, carry=("created_at", "user_id", "geo", "text", "lang")
     )
-    run_available(_file_sink(clean, root))
-    return spark.read.parquet(f"{root}/out").select(
-        "post_id", "created_at", "received_at", "user_id", "geo", "text", "lang"
+    query = (
+        seen.writeStream.foreachBatch(totals.CleanPostsSink(root, columns))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .outputMode("update")
     )
+    run_available(query)
+    return spark.read.schema(GEO_POSTS).parquet(f"{root}/out").select(*columns)
 
 
 def stream_cell_totals(
@@ -285,17 +291,20 @@ def stream_cell_totals(
     max_files_per_trigger: int | None = None,
     delay_seconds: int = LATE_LIMIT_SECONDS,
 ) -> DataFrame:
-    """All-time accepted posts per cell, however late, kept in a table updated per micro-batch."""
+    """All-time accepted posts per cell, however late, kept in a table updated per micro-batch.
+
+    The per-cell totals (``totals/batch=N``) and the changed cells
+    (``updates/batch=N``) are written per batch; a post counts in the batch
+    that first saw it, so copies count once, across restarts too.
+    """
     root = _root(spark, out_dir, "stream_cell_totals")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
-    located = raw.where(is_valid_point(F.col("geo.lat"), F.col("geo.lon")))
-    deduped = located.withWatermark("received_at", f"{int(delay_seconds)} seconds").dropDuplicates(
-        ["post_id", "received_at"]
+    located = raw.where(is_valid_point(F.col("geo.lat"), F.col("geo.lon"))).select(
+        "post_id", "received_at", cell_id(F.col("geo.lat"), F.col("geo.lon")).alias("cell_id")
     )
-    keyed = deduped.select(cell_id(F.col("geo.lat"), F.col("geo.lon")).alias("cell_id"))
+    seen = feeds.first_seen_by_key(located, ["post_id", "received_at"], "received_at", delay_seconds, carry=("cell_id",))
     query = (
-        totals.running_totals(keyed)
-        .writeStream.foreachBatch(totals.TotalsSink(root))
+        seen.writeStream.foreachBatch(totals.TotalsSink(root))
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("update")
     )

@@ -89,16 +89,6 @@ def with_clock(events: DataFrame, ticks: DataFrame | None) -> DataFrame:
     return events.unionByName(ticks.select(*fill))
 
 
-def deduplicated(events: DataFrame, delay_seconds: int) -> DataFrame:
-    """Watermark on ``et`` and drop redelivered copies (same ``post_id`` and ``et``).
-
-    State per post is dropped once the watermark passes its event time; a copy
-    arriving after that is behind the watermark and dropped as late, so every
-    post counts once with bounded state.
-    """
-    return events.withWatermark("et", f"{int(delay_seconds)} seconds").dropDuplicates(["post_id", "et"])
-
-
 def distinct_per_pane(
     events: DataFrame,
     keys: list[str],
@@ -135,3 +125,15 @@ def first_seen_per_post(events: DataFrame, delay_seconds: int, pane_seconds: int
     return wm.groupBy(F.window("et", f"{int(pane_seconds)} seconds").alias("pane"), "cell_id", "post_id").agg(
         F.min("_seen").alias("first_seen")
     )
+
+
+def first_seen_by_key(
+    events: DataFrame, keys: list[str], time_col: str, delay_seconds: int, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per key (which includes ``time_col``): the first-seen batch time and ``carry`` columns.
+
+    Like ``first_seen_per_post`` but keyed by arbitrary columns, for feeds whose
+    copies share their arrival time. For ``update`` output.
+    """
+    wm = events.withWatermark(time_col, f"{int(delay_seconds)} seconds").withColumn("_seen", F.current_timestamp())
+    return wm.groupBy(*keys).agg(F.min("_seen").alias("first_seen"), *[F.first(c).alias(c) for c in carry])
