@@ -25,6 +25,7 @@ from gridpulse.plans.sql import (
     sql_mercator_y,
 )
 from gridpulse.sources.tables import read_table
+from gridpulse.workspace import new_run_dir
 
 
 def _as_of(spark, tables_dir, as_of):
@@ -145,9 +146,20 @@ FROM win WHERE activity > 0 GROUP BY end_us"""
 )
 
 
-def replay_activity_history(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
-    """Update-log rows for every change of a cell's trailing-minute activity."""
-    return activity.replay_history(accepted(spark, tables_dir, TIMED), cell_deg)
+def replay_activity_history(
+    spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG, out_dir: str | None = None
+) -> DataFrame:
+    """Update-log rows for every change of a cell's trailing-minute activity.
+
+    The rows are written as an update log under ``out_dir`` (default: a fresh
+    run folder), partitioned by UTC day of ``batch_time`` (days since the
+    epoch) so readers of a time range prune partitions, and returned as read back.
+    """
+    out = out_dir or new_run_dir(spark, "replayed_log")
+    history = activity.replay_history(accepted(spark, tables_dir, TIMED), cell_deg)
+    day = F.floor(epoch_micros(F.col("batch_time")) / 86_400_000_000).cast("int")
+    history.withColumn("epoch_day", day).write.mode("errorifexists").partitionBy("epoch_day").parquet(out)
+    return spark.read.parquet(out).select("batch_time", "cell_id", "center_lat", "center_lon", "activity")
 
 
 REPLAY_ACTIVITY_HISTORY_SQL = _sliding_sql(

@@ -27,6 +27,7 @@ from gridpulse.plans.sql import (
 )
 from gridpulse.sources import posts as post_ops
 from gridpulse.sources.tables import read_table
+from gridpulse.workspace import new_run_dir
 
 
 def _points(spark, tables_dir):
@@ -232,10 +233,18 @@ counts AS (SELECT cell_id, count(*) AS approx_posts FROM celled GROUP BY cell_id
 SELECT cell_id, approx_posts FROM counts WHERE approx_posts >= 0.01 * (SELECT sum(approx_posts) FROM counts)"""
 
 
-def quarantine_invalid_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows a live map would not count, each with its first reason."""
-    _, rejects = post_ops.quarantine(raw_posts(spark, tables_dir))
-    return rejects
+def quarantine_invalid_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw rows a live map would not count, each with its first reason.
+
+    The rejected rows are written to ``out_dir/quarantine`` and the other rows
+    (one per valid post, unchanged) to ``out_dir/posts``; ``out_dir`` defaults
+    to a fresh run folder. Returns the quarantine table as read back.
+    """
+    out = out_dir or new_run_dir(spark, "quarantine")
+    clean, rejects = post_ops.quarantine(raw_posts(spark, tables_dir))
+    rejects.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    clean.write.mode("errorifexists").parquet(f"{out}/posts")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 QUARANTINE_INVALID_POSTS_SQL = """WITH tagged AS (

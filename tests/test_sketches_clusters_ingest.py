@@ -129,3 +129,14 @@ def test_message_ingest_job_writes_tables(spark, small_dir, scratch):
     total = read_table(spark, small_dir, "feed_messages").count()
     good = messages.parse_messages(read_table(spark, small_dir, "feed_messages")).where("reason IS NULL").count()
     assert quarantine.count() + good == total
+
+
+def test_quarantine_job_writes_both_tables(spark, odd_dir, scratch):
+    from gridpulse.sources.posts import reject_reason
+
+    rejects = grid_jobs.quarantine_invalid_posts(spark, odd_dir, out_dir=f"{scratch}/q")
+    posts = spark.read.parquet(f"{scratch}/q/posts")
+    raw = read_table(spark, odd_dir, "geo_posts")
+    valid = raw.where(reject_reason().isNull())
+    assert posts.count() == posts.select("post_id").distinct().count() == valid.select("post_id").distinct().count()
+    assert rejects.count() + posts.count() == raw.count()
