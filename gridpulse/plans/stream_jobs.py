@@ -38,6 +38,24 @@ from gridpulse.sources.schemas import GEO_POSTS, TICKS
 from gridpulse.workspace import fits_broadcast, new_run_dir, table_exists
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """The session a streaming job runs in: at most two state partitions per task slot.
+
+    Every stateful operator keeps one state store per shuffle partition, and a
+    store costs a fixed commit per micro-batch whether or not it holds data, so
+    partitions beyond the cluster's task slots only add latency. When the
+    session asks for more, the job runs in a sibling session (same cluster and
+    cached data) with the partition count capped. A restarted stream keeps the
+    partitioning recorded in its checkpoint.
+    """
+    cap = max(1, 2 * spark.sparkContext.defaultParallelism)
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= cap:
+        return spark
+    sibling = spark.newSession()
+    sibling.conf.set("spark.sql.shuffle.partitions", str(cap))
+    return sibling
+
+
 def _root(spark, out_dir, job):
     return (out_dir or new_run_dir(spark, job)).rstrip("/")
 
@@ -93,6 +111,7 @@ def post_source(
     The feed is read with its declared schema and every delivery is appended
     once (the file sink's log makes the output exactly once across restarts).
     """
+    spark = stream_session(spark)
     root = _root(spark, out_dir, "post_source")
     run_available(_file_sink(_posts(spark, tables_dir, source, max_files_per_trigger), root))
     return spark.read.parquet(f"{root}/out").select(
@@ -123,6 +142,7 @@ def sliding_activity(
     close: bool = True,
 ) -> DataFrame:
     """Each cell's posts in the trailing 60 s, every 3 s of event time, appended once per closed window."""
+    spark = stream_session(spark)
     return _windowed_job(
         spark, tables_dir, out_dir, "sliding_activity", stream_activity.sliding_counts,
         source, max_files_per_trigger, late_limit_seconds, close,
@@ -139,6 +159,7 @@ def tumbling_counts(
     close: bool = True,
 ) -> DataFrame:
     """Each cell's posts per 3 s pane of event time, appended once per closed pane."""
+    spark = stream_session(spark)
     return _windowed_job(
         spark, tables_dir, out_dir, "tumbling_counts", stream_activity.pane_counts,
         source, max_files_per_trigger, late_limit_seconds, close,
@@ -155,6 +176,7 @@ def activity_decay(
     close: bool = True,
 ) -> DataFrame:
     """Sliding activity plus a single 0 row when a cell falls silent."""
+    spark = stream_session(spark)
     return _windowed_job(
         spark, tables_dir, out_dir, "activity_decay", stream_activity.decaying_counts,
         source, max_files_per_trigger, late_limit_seconds, close,
@@ -175,6 +197,7 @@ def resume_activity_after_stop(
     resumes from the checkpoint and closes them; the third finds nothing new.
     The rows written across the runs are the output of one uninterrupted run.
     """
+    spark = stream_session(spark)
     root = _root(spark, out_dir, "resume_activity")
     for close in (False, True, False):
         sliding_activity(spark, tables_dir, root, source, max_files_per_trigger, late_limit_seconds, close)
@@ -195,6 +218,7 @@ def box_sliding_activity(
     The watched boxes are a static table joined to the stream by broadcast
     (their count is checked); a post inside several boxes counts in each.
     """
+    spark = stream_session(spark)
     root = _root(spark, out_dir, "box_sliding_activity")
     boxes = read_table(spark, tables_dir, "watch_boxes").select("box_id", "west", "south", "east", "north")
     if not fits_broadcast(boxes, BROADCAST_ROW_LIMIT):
@@ -229,6 +253,7 @@ def windowed_top_words(
     close: bool = True,
 ) -> DataFrame:
     """Top ``k`` words per cell and one-minute window, appended once per closed window."""
+    spark = stream_session(spark)
     root = _root(spark, out_dir, "windowed_top_words")
     stops = stop_word_set(read_table(spark, tables_dir, "stop_words"))
     if not fits_broadcast(stops, BROADCAST_ROW_LIMIT):
@@ -268,6 +293,7 @@ def deduplicate_posts(
     older than the watermark and dropped, across restarts too. Copies combine
     inside each task before the shuffle.
     """
+    spark = stream_session(spark)
     root = _root(spark, out_dir, "deduplicate_posts")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
     columns = ["post_id", "created_at", "received_at", "user_id", "geo", "text", "lang"]
@@ -297,6 +323,7 @@ def stream_cell_totals(
     (``updates/batch=N``) are written per batch; a post counts in the batch
     that first saw it, so copies count once, across restarts too.
     """
+    spark = stream_session(spark)
     root = _root(spark, out_dir, "stream_cell_totals")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
     located = raw.where(is_valid_point(F.col("geo.lat"), F.col("geo.lon"))).select(
@@ -323,6 +350,7 @@ def stream_recent_points(
     height: int = VIEWPORT_HEIGHT,
 ) -> DataFrame:
     """Every located post projected to pixels as it arrives (stateless, copies pass)."""
+    spark = stream_session(spark)
     root = _root(spark, out_dir, "stream_recent_points")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
     lat, lon = F.col("geo.lat"), F.col("geo.lon")
@@ -362,6 +390,7 @@ def stream_activity_snapshot(
     Also writes the update log (``map/updates``) and the rows set aside
     (``rejects``: no location, not a number, out of range, clock skew, too late).
     """
+    spark = stream_session(spark)
     root = _root(spark, out_dir, "live_map")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
     counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds)
@@ -386,6 +415,7 @@ def stream_text_activity_snapshot(
     Lines whose location is neither the no-location sentinel nor ``"lat,lon"``
     numbers are written with their post id to ``rejects``.
     """
+    spark = stream_session(spark)
     root = _root(spark, out_dir, "text_live_map")
     path = source or table_path(tables_dir, "geo_lines")
     lines = parse_coordinates(feeds.line_stream(spark, path, max_files_per_trigger))
@@ -419,6 +449,7 @@ def start_live_map(
     silent cells fall to 0 on time (for live feeds, not for replays of history).
     Stop it with ``query.stop()``; a restart resumes from ``out_dir/checkpoint``.
     """
+    spark = stream_session(spark)
     root = out_dir.rstrip("/")
     raw = feeds.post_stream(spark, source, max_files_per_trigger)
     counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds)
