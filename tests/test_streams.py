@@ -230,3 +230,12 @@ def test_live_map_follows_the_clock(spark, scratch):
         query.stop()
     snap = {r.cell_id: r.activity for r in spark.read.parquet(f"{out}/map/snapshot").where("activity > 0").collect()}
     assert snap == {471: 2}
+
+
+def test_stream_session_caps_state_partitions(spark):
+    assert stream_jobs.stream_session(spark) is spark
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "100000")
+    capped = stream_jobs.stream_session(wide)
+    assert capped is not wide
+    assert int(capped.conf.get("spark.sql.shuffle.partitions")) == 2 * spark.sparkContext.defaultParallelism
