@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-#: Words whose ids a task remembers, at most, and characters in such a word.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers (twice as many at most), and characters in such a word.
+REMEMBERED_WORDS = 300_000
 REMEMBERED_LENGTH = 40
 #: Stands for a character that is no piece, and for the start of a text.
 _NO_PIECE = 0xFFFFFFFF
@@ -53,9 +53,11 @@ class Pieces:
         self.id_of = {t: i for i, t in enumerate(self.text_of) if t is not None}
         self.score = {t: model.get_score(i) for t, i in self.id_of.items()}
         self.longest = max(map(len, self.id_of))
-        self.splits_at_blanks = not any(re.search(f"[^{BLANK}]{BLANK}", t) for t in self.id_of)
+        self._inside = {t[i : i + 2] for t in self.id_of for i in range(len(t) - 1)}
+        self.splits_at_blanks = not any(pair[0] != BLANK == pair[1] for pair in self._inside)
         self._apart: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}  # what was known when that last got full
 
     def _merged(self, text: str) -> list[str]:
         """Join the best-scored pair again and again; for texts of two pieces at most."""
@@ -117,10 +119,24 @@ class Pieces:
         yield path(len(text) - begin)
 
     def _word(self, word: str) -> bytes:
-        ids = b"".join(np.array(part, np.int32).tobytes() for part in self.stream(word))
+        """Ids of a word. It is first cut where no piece could reach across, as often before punctuation."""
+        if word in self._before:
+            return self._remember(word, self._before[word])
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self._inside]
+        if cuts:
+            parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+            ids = b"".join([self._known.get(p) or self._remember(p, self._part(p)) for p in parts])
+        else:
+            ids = self._part(word)
+        return self._remember(word, ids)
+
+    def _part(self, part: str) -> bytes:
+        return b"".join([np.array(ids, np.int32).tobytes() for ids in self.stream(part)])
+
+    def _remember(self, word: str, ids: bytes) -> bytes:
         if len(word) <= REMEMBERED_LENGTH:
             if len(self._known) >= REMEMBERED_WORDS:
-                self._known.clear()
+                self._before, self._known = self._known, {}
             self._known[word] = ids
         return ids
 
@@ -128,10 +144,9 @@ class Pieces:
         """Ids as 32-bit numbers, one after the other."""
         if not text:
             return b""
-        known = self._known.get
         text = BLANK + text.replace(" ", BLANK)
         words = re.findall(f"{BLANK}+[^{BLANK}]*", text) if self.splits_at_blanks else [text]
-        return b"".join([known(w) or self._word(w) for w in words])
+        return b"".join([self._known.get(w) or self._word(w) for w in words])
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
