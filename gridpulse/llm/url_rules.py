@@ -88,8 +88,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", parts
     pages = pages.select("*", host_of(F.col("_url")).alias("host"), path_of(F.col("_url")).alias("path"))
     pages = pages.withColumn("_head", F.substring("path", 1, longest))
     fits = fitting_rules(pages.select("host", F.col("_head").alias("head")).distinct(), rules, parts)
-    fits = fits.withColumnsRenamed({"host": "_host", "head": "_fit_head"})
+    fits = fits.toDF("_host", "_fit_head", "_rule", "_action")
     joined = pages.join(fits, (F.col("host") == F.col("_host")) & (F.col("_head") == F.col("_fit_head")), "left")
-    return joined.withColumn("verdict", F.coalesce("action", F.lit(default))).select(
-        *(c for c in pages.columns if c not in ("_url", "_head")), "rule", "verdict"
+    return joined.select(
+        *(c for c in pages.columns if c not in ("_url", "_head")),
+        F.col("_rule").alias("rule"), F.coalesce("_action", F.lit(default)).alias("verdict"),
     )
