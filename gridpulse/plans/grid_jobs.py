@@ -198,7 +198,7 @@ WATCH_BOX_COUNTS_SQL = f"""WITH {ACCEPTED_CTE}
 SELECT b.box_id, b.label, count(a.post_id) AS posts
 FROM watch_boxes b LEFT JOIN accepted a
   ON a.lat >= b.south AND a.lat <= b.north
- AND CASE WHEN b.west <= b.east THEN a.lon >= b.west AND a.lon <= b.east ELSE a.lon >= b.west OR a.lon <= b.east END
+ AND CASE WHEN b.west <= b.east THEN a.lon >= b.west AND a.lon <= b.east WHEN b.west > b.east THEN a.lon >= b.west OR a.lon <= b.east END
 GROUP BY b.box_id, b.label"""
 
 

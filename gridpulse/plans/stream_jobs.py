@@ -6,10 +6,13 @@ outputs under ``out_dir`` (default: a fresh run folder under the session's
 checkpoint folder) and returns the output table as read back.
 
 A job run consumes what the feed holds now. When ``close=True`` (default) it
-then adds an end-of-input tick to its clock source and resumes from its
+then adds a tick just past the last post to its clock source and resumes from its
 checkpoint, so every open window is closed and written: the result is the
-final answer for the feed as it stands. With ``close=False`` the job stops
-with windows still open and resumes on the next run.
+final answer for the feed as it stands, and later posts count in the next run.
+With ``close=False`` the job stops with windows still open and resumes on the next run.
+
+Windowed jobs wait ``wait_seconds`` of event time for posts that arrive out of order. A
+post that comes later still makes the run fail; none is dropped without a word.
 """
 
 from __future__ import annotations
@@ -20,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridpulse.config import BROADCAST_ROW_LIMIT, CELL_DEG, LATE_LIMIT_SECONDS, VIEWPORT_HEIGHT, VIEWPORT_WIDTH
+from gridpulse.config import CELL_DEG, LATE_LIMIT_SECONDS, VIEWPORT_HEIGHT, VIEWPORT_WIDTH
 from gridpulse.functions.grid import cell_id, is_valid_point
 from gridpulse.functions.projection import mercator_x, mercator_y
 from gridpulse.functions.text import is_no_location
-from gridpulse.operators.boxes import inside
+from gridpulse.operators.boxes import box_buckets, inside, point_bucket
 from gridpulse.operators.words import stop_word_set
 from gridpulse.sources.lines import parse_coordinates
 from gridpulse.sources.posts import reject_reason, within_late_limit
@@ -35,25 +38,11 @@ from gridpulse.streaming import feeds, live_map, totals
 from gridpulse.streaming.runner import run_available
 from gridpulse.streaming.words import RankingSink, window_word_counts
 from gridpulse.sources.schemas import GEO_POSTS, TICKS
-from gridpulse.workspace import fits_broadcast, new_run_dir, table_exists
-
+from gridpulse.workspace import new_run_dir, table_exists
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """The session a streaming job runs in: at most two state partitions per task slot.
 
-    Every stateful operator keeps one state store per shuffle partition, and a
-    store costs a fixed commit per micro-batch whether or not it holds data, so
-    partitions beyond the cluster's task slots only add latency. When the
-    session asks for more, the job runs in a sibling session (same cluster and
-    cached data) with the partition count capped. A restarted stream keeps the
-    partitioning recorded in its checkpoint.
-    """
-    cap = max(1, 2 * spark.sparkContext.defaultParallelism)
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= cap:
-        return spark
-    sibling = spark.newSession()
-    sibling.conf.set("spark.sql.shuffle.partitions", str(cap))
-    return sibling
+# Event time that windowed jobs wait for posts that arrive out of order.
+WAIT_SECONDS = 86_400
 
 
 def _root(spark, out_dir, job):
@@ -77,26 +66,31 @@ def replay(
     spark: SparkSession,
     root: str,
     build: Callable[[DataFrame], DataStreamWriter],
+    feed: DataFrame,
+    wait_seconds: int,
     close: bool = True,
     one_batch: bool = False,
 ) -> None:
-    """Run the query ``build(ticks)`` over the feed, then close it with an end-of-input tick.
+    """Run the query ``build(ticks)`` over the feed, then close it with a tick past the last post of ``feed``.
 
-    With ``one_batch`` (the feed is read whole in the first micro-batch) the
-    tick is added up front: the watermark only moves after a batch, so the
-    tick cannot overtake any post, and one run both counts and closes.
+    ``feed`` is a batch read of the counted posts. With ``one_batch`` (the feed is read
+    whole in the first micro-batch) the tick is added up front: the watermark only moves
+    after a batch, so the tick cannot overtake any post, and one run both counts and closes.
     """
     clock = f"{root}/clock"
     if not table_exists(spark, clock, TICKS):
         feeds.create_clock(spark, clock)
-    if close and one_batch:
-        feeds.add_tick(spark, clock)
-        run_available(build(feeds.tick_stream(spark, clock)))
-        return
-    run_available(build(feeds.tick_stream(spark, clock)))
+    if not (close and one_batch):
+        run_available(build(feeds.tick_stream(spark, clock)), may_drop=False)
     if close:
-        feeds.add_tick(spark, clock)
-        run_available(build(feeds.tick_stream(spark, clock)))
+        feeds.add_closing_tick(spark, clock, feed, wait_seconds)
+        run_available(build(feeds.tick_stream(spark, clock)), may_drop=False)
+
+
+def _counted_feed(spark, tables_dir, source, late_limit_seconds):
+    """The posts that a windowed job counts, as a batch."""
+    stored = spark.read.schema(GEO_POSTS).parquet(source or table_path(tables_dir, "geo_posts"))
+    return feeds.counted_posts(stored, CELL_DEG, late_limit_seconds)
 
 
 def post_source(
@@ -111,7 +105,6 @@ def post_source(
     The feed is read with its declared schema and every delivery is appended
     once (the file sink's log makes the output exactly once across restarts).
     """
-    spark = stream_session(spark)
     root = _root(spark, out_dir, "post_source")
     run_available(_file_sink(_posts(spark, tables_dir, source, max_files_per_trigger), root))
     return spark.read.parquet(f"{root}/out").select(
@@ -119,16 +112,17 @@ def post_source(
     )
 
 
-def _windowed_job(spark, tables_dir, out_dir, job, shape, source, max_files, late_limit_seconds, close,
+def _windowed_job(spark, tables_dir, out_dir, job, shape, source, max_files, late_limit_seconds, close, wait_seconds,
                   cell_deg=CELL_DEG):
     root = _root(spark, out_dir, job)
 
     def build(ticks):
         counted = feeds.counted_posts(_posts(spark, tables_dir, source, max_files), cell_deg, late_limit_seconds)
-        events = feeds.distinct_per_pane(feeds.with_clock(counted, ticks), ["cell_id"], late_limit_seconds)
+        events = feeds.distinct_per_pane(feeds.with_clock(counted, ticks), ["cell_id"], wait_seconds)
         return _file_sink(shape(events), root)
 
-    replay(spark, root, build, close, one_batch=max_files is None)
+    feed = _counted_feed(spark, tables_dir, source, late_limit_seconds)
+    replay(spark, root, build, feed, wait_seconds, close, one_batch=max_files is None)
     return spark.read.parquet(f"{root}/out")
 
 
@@ -140,12 +134,12 @@ def sliding_activity(
     max_files_per_trigger: int | None = None,
     late_limit_seconds: int = LATE_LIMIT_SECONDS,
     close: bool = True,
+    wait_seconds: int = WAIT_SECONDS,
 ) -> DataFrame:
     """Each cell's posts in the trailing 60 s, every 3 s of event time, appended once per closed window."""
-    spark = stream_session(spark)
     return _windowed_job(
         spark, tables_dir, out_dir, "sliding_activity", stream_activity.sliding_counts,
-        source, max_files_per_trigger, late_limit_seconds, close,
+        source, max_files_per_trigger, late_limit_seconds, close, wait_seconds,
     )
 
 
@@ -157,12 +151,12 @@ def tumbling_counts(
     max_files_per_trigger: int | None = None,
     late_limit_seconds: int = LATE_LIMIT_SECONDS,
     close: bool = True,
+    wait_seconds: int = WAIT_SECONDS,
 ) -> DataFrame:
     """Each cell's posts per 3 s pane of event time, appended once per closed pane."""
-    spark = stream_session(spark)
     return _windowed_job(
         spark, tables_dir, out_dir, "tumbling_counts", stream_activity.pane_counts,
-        source, max_files_per_trigger, late_limit_seconds, close,
+        source, max_files_per_trigger, late_limit_seconds, close, wait_seconds,
     )
 
 
@@ -174,12 +168,12 @@ def activity_decay(
     max_files_per_trigger: int | None = None,
     late_limit_seconds: int = LATE_LIMIT_SECONDS,
     close: bool = True,
+    wait_seconds: int = WAIT_SECONDS,
 ) -> DataFrame:
     """Sliding activity plus a single 0 row when a cell falls silent."""
-    spark = stream_session(spark)
     return _windowed_job(
         spark, tables_dir, out_dir, "activity_decay", stream_activity.decaying_counts,
-        source, max_files_per_trigger, late_limit_seconds, close,
+        source, max_files_per_trigger, late_limit_seconds, close, wait_seconds,
     )
 
 
@@ -197,7 +191,6 @@ def resume_activity_after_stop(
     resumes from the checkpoint and closes them; the third finds nothing new.
     The rows written across the runs are the output of one uninterrupted run.
     """
-    spark = stream_session(spark)
     root = _root(spark, out_dir, "resume_activity")
     for close in (False, True, False):
         sliding_activity(spark, tables_dir, root, source, max_files_per_trigger, late_limit_seconds, close)
@@ -212,33 +205,35 @@ def box_sliding_activity(
     max_files_per_trigger: int | None = None,
     late_limit_seconds: int = LATE_LIMIT_SECONDS,
     close: bool = True,
+    wait_seconds: int = WAIT_SECONDS,
 ) -> DataFrame:
     """Each watched box's posts in the trailing 60 s, every 3 s of event time.
 
-    The watched boxes are a static table joined to the stream by broadcast
-    (their count is checked); a post inside several boxes counts in each.
+    The watched boxes are a static table joined to the stream on coarse cells; a
+    post inside several boxes counts in each.
     """
-    spark = stream_session(spark)
     root = _root(spark, out_dir, "box_sliding_activity")
     boxes = read_table(spark, tables_dir, "watch_boxes").select("box_id", "west", "south", "east", "north")
-    if not fits_broadcast(boxes, BROADCAST_ROW_LIMIT):
-        raise ValueError("too many watched boxes to broadcast to a stream")
+
     def build(ticks):
         raw = _posts(spark, tables_dir, source, max_files_per_trigger)
         counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds, keep=("lat", "lon"))
         events = feeds.distinct_per_pane(
-            feeds.with_clock(counted, ticks), [], late_limit_seconds, carry=("lat", "lon")
+            feeds.with_clock(counted, ticks), [], wait_seconds, carry=("lat", "lon")
         )
-        cond = inside(F.col("lat"), F.col("lon"), F.col("west"), F.col("south"), F.col("east"), F.col("north"))
+        at = point_bucket(F.col("lat"), F.col("lon"))
+        near = (at[0] == F.col("bc")) & (at[1] == F.col("br"))
+        cond = near & inside(F.col("lat"), F.col("lon"), F.col("west"), F.col("south"), F.col("east"), F.col("north"))
         # Ticks (and posts outside every box) keep a NULL box and count 0 in no
         # box's window; the join comes after the watermark, so nothing here can
         # keep a tick from moving the clock.
-        in_boxes = events.join(F.broadcast(boxes), cond, "left").select(
+        in_boxes = events.join(box_buckets(boxes), cond, "left").select(
             F.when(F.col("box_id").isNotNull(), F.col("post_id")).alias("post_id"), "et", "box_id"
         )
         return _file_sink(stream_activity.sliding_counts(in_boxes, "box_id"), root)
 
-    replay(spark, root, build, close, one_batch=max_files_per_trigger is None)
+    feed = _counted_feed(spark, tables_dir, source, late_limit_seconds)
+    replay(spark, root, build, feed, wait_seconds, close, one_batch=max_files_per_trigger is None)
     return spark.read.parquet(f"{root}/out")
 
 
@@ -251,19 +246,17 @@ def windowed_top_words(
     late_limit_seconds: int = LATE_LIMIT_SECONDS,
     k: int = 3,
     close: bool = True,
+    wait_seconds: int = WAIT_SECONDS,
 ) -> DataFrame:
     """Top ``k`` words per cell and one-minute window, appended once per closed window."""
-    spark = stream_session(spark)
     root = _root(spark, out_dir, "windowed_top_words")
     stops = stop_word_set(read_table(spark, tables_dir, "stop_words"))
-    if not fits_broadcast(stops, BROADCAST_ROW_LIMIT):
-        raise ValueError("too many stop words to broadcast to a stream")
 
     def build(ticks):
         raw = _posts(spark, tables_dir, source, max_files_per_trigger)
         counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds, keep=("text",))
         events = feeds.distinct_per_pane(
-            feeds.with_clock(counted, ticks), ["cell_id"], late_limit_seconds, pane_seconds=60, carry=("text",)
+            feeds.with_clock(counted, ticks), ["cell_id"], wait_seconds, pane_seconds=60, carry=("text",)
         )
         counts = window_word_counts(events, stops)
         return (
@@ -272,7 +265,8 @@ def windowed_top_words(
             .outputMode("append")
         )
 
-    replay(spark, root, build, close, one_batch=max_files_per_trigger is None)
+    feed = _counted_feed(spark, tables_dir, source, late_limit_seconds)
+    replay(spark, root, build, feed, wait_seconds, close, one_batch=max_files_per_trigger is None)
     out = spark.read.parquet(f"{root}/out")
     return out.select("cell_id", "window_start", "word", "n", "rank")
 
@@ -283,30 +277,18 @@ def deduplicate_posts(
     out_dir: str | None = None,
     source: str | None = None,
     max_files_per_trigger: int | None = None,
-    delay_seconds: int = LATE_LIMIT_SECONDS,
 ) -> DataFrame:
     """Append each post once to a clean posts table, dropping redelivered copies.
 
-    Copies carry their first arrival time, so state is kept per post and
-    arrival time under a watermark on arrival: a copy is either still in state
-    (and keeps its post's first-seen time, so it is not written again) or
-    older than the watermark and dropped, across restarts too. Copies combine
-    inside each task before the shuffle.
+    A post is new if the table does not hold it yet, so copies are dropped however
+    far apart they arrive, across restarts too.
     """
-    spark = stream_session(spark)
     root = _root(spark, out_dir, "deduplicate_posts")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
-    columns = ["post_id", "created_at", "received_at", "user_id", "geo", "text", "lang"]
-    seen = feeds.first_seen_by_key(
-        raw, ["post_id", "received_at"], "received_at", delay_seconds, carry=("created_at", "user_id", "geo", "text", "lang")
+    run_available(
+        raw.writeStream.foreachBatch(totals.CleanPostsSink(root)).option("checkpointLocation", f"{root}/checkpoint")
     )
-    query = (
-        seen.writeStream.foreachBatch(totals.CleanPostsSink(root, columns))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("update")
-    )
-    run_available(query)
-    return spark.read.schema(GEO_POSTS).parquet(f"{root}/out").select(*columns)
+    return spark.read.schema(GEO_POSTS).parquet(f"{root}/out")
 
 
 def stream_cell_totals(
@@ -315,7 +297,6 @@ def stream_cell_totals(
     out_dir: str | None = None,
     source: str | None = None,
     max_files_per_trigger: int | None = None,
-    delay_seconds: int = LATE_LIMIT_SECONDS,
 ) -> DataFrame:
     """All-time accepted posts per cell, however late, kept in a table updated per micro-batch.
 
@@ -323,19 +304,14 @@ def stream_cell_totals(
     (``updates/batch=N``) are written per batch; a post counts in the batch
     that first saw it, so copies count once, across restarts too.
     """
-    spark = stream_session(spark)
     root = _root(spark, out_dir, "stream_cell_totals")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
     located = raw.where(is_valid_point(F.col("geo.lat"), F.col("geo.lon"))).select(
-        "post_id", "received_at", cell_id(F.col("geo.lat"), F.col("geo.lon")).alias("cell_id")
+        "post_id", "created_at", cell_id(F.col("geo.lat"), F.col("geo.lon")).alias("cell_id")
     )
-    seen = feeds.first_seen_by_key(located, ["post_id", "received_at"], "received_at", delay_seconds, carry=("cell_id",))
-    query = (
-        seen.writeStream.foreachBatch(totals.TotalsSink(root))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("update")
+    run_available(
+        located.writeStream.foreachBatch(totals.TotalsSink(root)).option("checkpointLocation", f"{root}/checkpoint")
     )
-    run_available(query)
     log = spark.read.parquet(f"{root}/updates").drop("batch")
     return latest_per_cell(log).select("cell_id", "center_lat", "center_lon", "activity")
 
@@ -350,7 +326,6 @@ def stream_recent_points(
     height: int = VIEWPORT_HEIGHT,
 ) -> DataFrame:
     """Every located post projected to pixels as it arrives (stateless, copies pass)."""
-    spark = stream_session(spark)
     root = _root(spark, out_dir, "stream_recent_points")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
     lat, lon = F.col("geo.lat"), F.col("geo.lon")
@@ -390,7 +365,6 @@ def stream_activity_snapshot(
     Also writes the update log (``map/updates``) and the rows set aside
     (``rejects``: no location, not a number, out of range, clock skew, too late).
     """
-    spark = stream_session(spark)
     root = _root(spark, out_dir, "live_map")
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
     counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds)
@@ -415,7 +389,6 @@ def stream_text_activity_snapshot(
     Lines whose location is neither the no-location sentinel nor ``"lat,lon"``
     numbers are written with their post id to ``rejects``.
     """
-    spark = stream_session(spark)
     root = _root(spark, out_dir, "text_live_map")
     path = source or table_path(tables_dir, "geo_lines")
     lines = parse_coordinates(feeds.line_stream(spark, path, max_files_per_trigger))
@@ -443,13 +416,12 @@ def start_live_map(
     """Start the live map job on a feed folder and return the running ``StreamingQuery``.
 
     Every ``trigger_seconds`` the job counts new posts into panes, appends the
-    changed cells to ``out_dir/map/updates`` and rewrites ``out_dir/map/snapshot``.
+    changed cells to ``out_dir/map/updates`` and adds a version to ``out_dir/map/snapshot``.
     With ``wall_clock`` a heartbeat from Spark's rate source joins the stream:
     the watermark and the map time follow the clock while the feed is idle, so
     silent cells fall to 0 on time (for live feeds, not for replays of history).
     Stop it with ``query.stop()``; a restart resumes from ``out_dir/checkpoint``.
     """
-    spark = stream_session(spark)
     root = out_dir.rstrip("/")
     raw = feeds.post_stream(spark, source, max_files_per_trigger)
     counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds)

@@ -47,7 +47,7 @@ STREAM_ACTIVITY_DECAY_SQL = _windows(
 STREAM_BOX_SLIDING_ACTIVITY_SQL = _windows(
     """SELECT b.box_id, c.us FROM counted c JOIN watch_boxes b
    ON c.lat >= b.south AND c.lat <= b.north
-  AND CASE WHEN b.west <= b.east THEN c.lon >= b.west AND c.lon <= b.east ELSE c.lon >= b.west OR c.lon <= b.east END""",
+  AND CASE WHEN b.west <= b.east THEN c.lon >= b.west AND c.lon <= b.east WHEN b.west > b.east THEN c.lon >= b.west OR c.lon <= b.east END""",
     "box_id",
     "SELECT box_id, to_timestamp(end_us // 1000000) AS window_end, CAST(activity AS BIGINT) AS activity FROM win WHERE activity > 0",
 )

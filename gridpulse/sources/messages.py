@@ -48,9 +48,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     created = F.col("msg.created_at")
     ts = F.when(created.rlike(CREATED_AT_PATTERN), F.try_to_timestamp(created, F.lit(CREATED_AT_FORMAT)))
     keys = F.json_object_keys(F.col("payload"))
+    # Parsers stop at the closing brace; within brackets, text after it is an error or a second element.
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    is_object = F.coalesce(whole & keys.isNotNull() & F.col("msg").isNotNull(), F.lit(False))
     reason = (
-        F.when(F.col("payload").isNull() | (F.trim(F.col("payload")) == ""), F.lit("empty"))
-        .when(keys.isNull() | F.col("msg").isNull(), F.lit("malformed"))
+        F.when(is_object & F.col("msg.id").isNotNull() & ts.isNotNull(), F.lit(None))
+        .when(F.col("payload").isNull() | (F.trim(F.col("payload")) == ""), F.lit("empty"))
+        .when(~is_object, F.lit("malformed"))
         .when(F.array_contains(keys, "delete"), F.lit("delete"))
         .when(F.array_contains(keys, "limit"), F.lit("limit"))
         .when(F.col("msg.id").isNull(), F.lit("bad_id"))

@@ -97,25 +97,44 @@ def apply_updates(snapshot: DataFrame | None, updates: DataFrame) -> DataFrame:
 SNAPSHOT_TABLE_SCHEMA = "cell_id INT, center_lat DOUBLE, center_lon DOUBLE, activity BIGINT, batch_id BIGINT"
 
 
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` (at most a row per grid cell) as one file of a new version of the table at ``path``.
+
+    A single file appears at once and whole, so a reader sees either the version
+    before or this one, and a crash while writing leaves the version before in place.
+    """
+    df.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={int(version)}")
+
+
+def newest_version(spark, path: str, schema: str) -> tuple[DataFrame, int]:
+    """The newest version of a versioned table, and its number."""
+    versions = spark.read.schema(f"{schema}, version BIGINT").parquet(path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version"), -1 if newest is None else newest
+
+
 def create_snapshot_table(spark, path: str, reset: bool = False) -> DataFrame:
     """Create the typed, keyed snapshot table at ``path`` if it does not exist.
 
     An existing table is kept (a restarted job resumes from it) unless
-    ``reset`` is set, which replaces it with an empty table.
+    ``reset`` is set, which adds an empty version.
     """
-    if reset or not table_exists(spark, path, SNAPSHOT_TABLE_SCHEMA):
-        spark.createDataFrame([], SNAPSHOT_TABLE_SCHEMA).write.mode("overwrite").parquet(path)
-    return spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(path)
+    exists = table_exists(spark, path, SNAPSHOT_TABLE_SCHEMA)
+    if not exists or reset:
+        version = newest_version(spark, path, SNAPSHOT_TABLE_SCHEMA)[1] + 1 if exists else 0
+        # A file without rows has no version to find, so an empty table holds one row without a cell.
+        empty = spark.range(1).select(*(F.lit(None).cast(t).alias(n) for n, t in map(str.split, SNAPSHOT_TABLE_SCHEMA.split(", "))))
+        write_version(empty, path, version)
+    return newest_version(spark, path, SNAPSHOT_TABLE_SCHEMA)[0].where("cell_id is not null")
 
 
 def upsert_snapshot_table(spark, path: str, updates: DataFrame) -> DataFrame:
     """Apply ``updates`` (update-log rows) to the snapshot table at ``path`` by ``cell_id``.
 
-    The merged table is materialised in the reliable checkpoint folder before
-    the table is rewritten, so the rewrite never reads the files it replaces.
-    Re-applying a batch leaves the table unchanged.
+    The merged table becomes a new version beside the old one, so it never
+    overwrites what it reads. Re-applying a batch leaves the content unchanged.
     """
-    current = create_snapshot_table(spark, path)
-    merged = apply_updates(current, updates).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(path)
+    create_snapshot_table(spark, path)
+    current, version = newest_version(spark, path, SNAPSHOT_TABLE_SCHEMA)
+    write_version(apply_updates(current.where("cell_id is not null"), updates), path, version + 1)
+    return create_snapshot_table(spark, path)

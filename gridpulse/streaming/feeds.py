@@ -2,8 +2,8 @@
 
 A *tick* is a heartbeat row (``ts`` only) on a separate clock source. Ticks
 advance a stream's watermark without carrying posts, so windows close and
-silent cells report 0 even when the feed goes quiet; a far-future tick marks
-the end of a bounded replay and closes every open window.
+silent cells report 0 even when the feed goes quiet; a tick some time after the
+last post ends a bounded replay and closes every window that holds posts.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from gridpulse.sources.posts import within_late_limit
 from gridpulse.sources.schemas import GEO_LINES, GEO_POSTS, TICKS
 from gridpulse.sources.tables import read_stream
 
-# The end-of-input tick: later than any real event time.
-END_OF_INPUT = "9000-01-01 00:00:00"
+# A tick this long after the last post, beyond the stream's wait, closes all of its windows.
+CLOSING_SECONDS = 300
 
 
 def post_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,9 +51,14 @@ def create_clock(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], TICKS).write.mode("errorifexists").parquet(path)
 
 
-def add_tick(spark: SparkSession, path: str, ts: str = END_OF_INPUT) -> None:
-    """Append one tick to a clock source."""
-    spark.range(1).select(F.lit(ts).cast("timestamp").alias("ts")).write.mode("append").parquet(path)
+def add_closing_tick(spark: SparkSession, clock: str, events: DataFrame, wait_seconds: int) -> None:
+    """Append the tick that closes every window of ``events`` (a batch read, event time ``et``) to a clock source.
+
+    It lies just past the last event, so posts created later still count in the next run.
+    """
+    last = events.agg(F.max("et").alias("ts")).where("ts is not null")
+    after = F.make_dt_interval(secs=F.lit(int(wait_seconds) + CLOSING_SECONDS))
+    last.select((F.col("ts") + after).alias("ts")).write.mode("append").parquet(clock)
 
 
 def counted_posts(
@@ -112,28 +117,16 @@ def distinct_per_pane(
 
 
 def first_seen_per_post(events: DataFrame, delay_seconds: int, pane_seconds: int = 3) -> DataFrame:
-    """Per pane, cell and post: the trigger time of the micro-batch that first saw it.
+    """Per pane, cell and post: ``is_new``, true in the micro-batch that first sees the post.
 
     Meant for ``update`` output: a post's group is emitted when it appears and
-    again when a later copy arrives, always with its first-seen time, so a sink
-    counts a post once by taking only groups first seen after what it counted
-    before. Copies combine inside each task before the shuffle, so a post
-    redelivered many times never loads one task. Clock ticks appear with a
-    NULL cell and post.
+    again when a later copy arrives. The earliest and the latest trigger time that
+    saw it are the same only the first time, also if the clock is set back in
+    between. Copies combine inside each task before the shuffle, so a post
+    redelivered many times never loads one task. Clock ticks appear with a NULL
+    cell and post.
     """
     wm = events.withWatermark("et", f"{int(delay_seconds)} seconds").withColumn("_seen", F.current_timestamp())
     return wm.groupBy(F.window("et", f"{int(pane_seconds)} seconds").alias("pane"), "cell_id", "post_id").agg(
-        F.min("_seen").alias("first_seen")
+        (F.min("_seen") == F.max("_seen")).alias("is_new")
     )
-
-
-def first_seen_by_key(
-    events: DataFrame, keys: list[str], time_col: str, delay_seconds: int, carry: tuple[str, ...] = ()
-) -> DataFrame:
-    """Per key (which includes ``time_col``): the first-seen batch time and ``carry`` columns.
-
-    Like ``first_seen_per_post`` but keyed by arbitrary columns, for feeds whose
-    copies share their arrival time. For ``update`` output.
-    """
-    wm = events.withWatermark(time_col, f"{int(delay_seconds)} seconds").withColumn("_seen", F.current_timestamp())
-    return wm.groupBy(*keys).agg(F.min("_seen").alias("first_seen"), *[F.first(c).alias(c) for c in carry])

@@ -1,7 +1,7 @@
 """The live map job: trailing-minute activity of every cell, upserted per micro-batch.
 
-The stream keeps, per cell, 3 s pane and post, the time the post was first
-seen (``update`` mode, state bounded by the watermark; copies of a post
+The stream keeps, per cell, 3 s pane and post, when the post was seen
+(``update`` mode, state bounded by the watermark; copies of a post
 combine map-side). Each micro-batch then, in ``foreachBatch``:
 
 1. counts the posts first seen in this batch into the pane state of the
@@ -11,11 +11,11 @@ combine map-side). Each micro-batch then, in ``foreachBatch``:
    silent cells) from that state, and the previous one from the previous state;
 3. appends the cells whose activity changed to the update log
    (``batch_id, cell_id, center_lat, center_lon, activity, batch_time``);
-4. rewrites the current snapshot table.
+4. writes the snapshot as a new version; readers take the newest.
 
 Every output of batch ``N`` is a function of batch ``N``'s input and batch
 ``N - 1``'s state and is written to a batch-specific path with overwrite (the
-snapshot table is rewritten from the state, never from itself), so a batch
+snapshot comes from the state, never from itself), so a batch
 re-run after a failure rewrites the same files.
 """
 
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from gridpulse.config import CELL_DEG, SLIDE_SECONDS, WINDOW_SECONDS
 from gridpulse.functions.grid import cell_spine
 from gridpulse.functions.time import MICROS
+from gridpulse.sources.update_log import newest_version, write_version
 
-STATE_SCHEMA = "cell_id INT, pane_us BIGINT, n BIGINT, e_us BIGINT, seen_us BIGINT"
+STATE_SCHEMA = "cell_id INT, pane_us BIGINT, n BIGINT, e_us BIGINT"
 SNAPSHOT_SCHEMA = "cell_id INT, center_lat DOUBLE, center_lon DOUBLE, activity BIGINT"
 
 
@@ -61,27 +62,29 @@ class LiveMapSink:
         )
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()  # the stateful stage runs once, not once for every output
+        try:
+            self._apply(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    def _apply(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         prev_state = self._state(spark, batch_id - 1)
-        rows = changed.select(
-            "cell_id", "post_id", F.unix_micros(F.col("pane.start")).alias("pane_us"),
-            F.unix_micros(F.col("first_seen")).alias("seen_us"),
+        prev = prev_state.agg(F.max("e_us").alias("e")).first()
+        # A post counts in the batch that first saw it; later copies re-emit it as not new.
+        first_time = changed.where("is_new").select(
+            "cell_id", "post_id", F.unix_micros(F.col("pane.start")).alias("pane_us")
         )
-        prev = prev_state.agg(F.max("e_us").alias("e"), F.max("seen_us").alias("seen")).first()
-        seen_before = prev["seen"] if prev["seen"] is not None else -(2**62)
-        # A post counts in the batch that first saw it; later copies re-emit it
-        # with the same first-seen time, which is not after what was counted.
-        first_time = rows.where(F.col("seen_us") > seen_before)
         fresh = (
             first_time.where(F.col("cell_id").isNotNull())
             .groupBy("cell_id", "pane_us")
             .agg(F.count(F.lit(1)).alias("n"))
         )
         movers = first_time if self.clock_moves_map else first_time.where(F.col("cell_id").isNotNull())
-        now = movers.agg(F.max("pane_us").alias("p"), F.max("seen_us").alias("s")).first()
+        now = movers.agg(F.max("pane_us").alias("p")).first()
         ends = [e for e in (prev["e"], None if now["p"] is None else now["p"] + self.step_us) if e is not None]
         e_us = max(ends) if ends else None
-        seen_us = max(v for v in (prev["seen"], now["s"], -(2**62)) if v is not None)
         if e_us is None:
             state = spark.createDataFrame([], STATE_SCHEMA)
         else:
@@ -92,17 +95,16 @@ class LiveMapSink:
                 .groupBy("cell_id", "pane_us")
                 .agg(F.sum("n").cast("long").alias("n"))
             )
-            live = merged.where(F.col("pane_us") >= e_us - self.window_us).withColumns(
-                {"e_us": F.lit(e_us).cast("long"), "seen_us": F.lit(seen_us).cast("long")}
+            live = merged.where(F.col("pane_us") >= e_us - self.window_us).withColumn(
+                "e_us", F.lit(e_us).cast("long")
             )
             marker = spark.range(1).select(
                 F.lit(None).cast("int").alias("cell_id"),
                 F.lit(None).cast("long").alias("pane_us"),
                 F.lit(0).cast("long").alias("n"),
                 F.lit(e_us).cast("long").alias("e_us"),
-                F.lit(seen_us).cast("long").alias("seen_us"),
             )
-            state = live.select("cell_id", "pane_us", "n", "e_us", "seen_us").unionByName(marker)
+            state = live.select("cell_id", "pane_us", "n", "e_us").unionByName(marker)
         state.write.mode("overwrite").parquet(self.path("state", batch_id))
 
         snapshot = self._snapshot(spark, self._state(spark, batch_id))
@@ -118,7 +120,7 @@ class LiveMapSink:
             "activity",
             batch_time.alias("batch_time"),
         ).write.mode("overwrite").parquet(self.path("updates", batch_id))
-        snapshot.write.mode("overwrite").parquet(self.path("snapshot"))
+        write_version(snapshot, self.path("snapshot"), batch_id)
 
 
 def read_update_log(spark: SparkSession, root: str) -> DataFrame:
@@ -128,5 +130,5 @@ def read_update_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The job's current snapshot table: every cell with its activity."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root.rstrip('/')}/snapshot")
+    """The job's current snapshot: every cell with its activity, from the newest whole version."""
+    return newest_version(spark, f"{root.rstrip('/')}/snapshot", SNAPSHOT_SCHEMA)[0]

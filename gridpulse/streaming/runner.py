@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, may_drop: bool = True) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait until it has
-    processed everything present at start (then it stops by itself)."""
+    processed everything present at start (then it stops by itself).
+
+    With ``may_drop=False`` it fails if rows came later than the stream waits, which
+    would be missing from its output.
+    """
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     err = query.exception()
     if err is not None:
         raise err
+    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if late and not may_drop:
+        raise RuntimeError(f"{late} rows came after their windows had closed; wait longer for late rows")
     return query

@@ -1,12 +1,10 @@
-"""Streams kept per micro-batch from posts counted the first time they are seen.
+"""Streams that keep every post once, however late its copies arrive.
 
-The stream keeps, per post and arrival time, the trigger time of the batch
-that first saw it (copies share both and combine inside each task before the
-shuffle). A post re-emitted by a later copy keeps its first-seen time, so a
-sink takes exactly the posts first seen after everything it already wrote.
-Each sink remembers that time in a tiny per-batch file and writes every output
-of batch ``N`` to batch-specific paths with overwrite, from batch ``N``'s input
-and batch ``N - 1``'s files only, so a re-run batch rewrites the same files.
+The clean posts table itself is the memory: a micro-batch appends the posts that
+earlier batches have not written. Copies of a post share its creation time, so the
+table is partitioned by creation day and a batch reads the ids of its own days
+only. Batch ``N`` is written to batch-specific folders with overwrite, from its
+input and the folders of earlier batches, so a re-run batch rewrites the same files.
 """
 
 from __future__ import annotations
@@ -17,47 +15,32 @@ from pyspark.sql import functions as F
 from gridpulse.config import CELL_DEG
 from gridpulse.functions.grid import center_lat_of, center_lon_of
 
-SEEN_SCHEMA = "seen_us BIGINT"
 TOTALS_SCHEMA = "cell_id INT, activity BIGINT"
-_NEVER = -(2**62)
 
 
-class _FirstSeenSink:
+class CleanPostsSink:
+    """``foreachBatch`` function appending each post once to ``root/out/batch=N/day=D``."""
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def path(self, kind: str, batch_id: int) -> str:
         return f"{self.root}/{kind}/batch={batch_id}"
 
-    def split(self, rows: DataFrame, batch_id: int):
-        """(rows first seen in this batch, new seen mark) and write the mark."""
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        before = _NEVER
+        rows = rows.withColumn("day", F.date_format("created_at", "yyyy-MM-dd"))
+        new = rows.dropDuplicates(["post_id"])
         if batch_id > 0:
-            before = spark.read.schema(SEEN_SCHEMA).parquet(self.path("seen", batch_id - 1)).first()["seen_us"]
-        stamped = rows.withColumn("_seen_us", F.unix_micros("first_seen"))
-        new = stamped.where(F.col("_seen_us") > before).drop("_seen_us", "first_seen")
-        latest = stamped.agg(F.max("_seen_us")).first()[0]
-        mark = max(before, latest) if latest is not None else before
-        spark.range(1).select(F.lit(mark).cast("long").alias("seen_us")).write.mode("overwrite").parquet(
-            self.path("seen", batch_id)
-        )
-        return new
-
-
-class CleanPostsSink(_FirstSeenSink):
-    """Appends each post once to ``root/out/batch=N``."""
-
-    def __init__(self, root: str, columns: list[str]):
-        super().__init__(root)
-        self.columns = columns
-
-    def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        self.split(rows, batch_id).select(*self.columns).write.mode("overwrite").parquet(self.path("out", batch_id))
+            days = [r.day for r in rows.select("day").distinct().collect()]
+            known = spark.read.schema("post_id BIGINT, batch BIGINT, day STRING").parquet(f"{self.root}/out")
+            known = known.where((F.col("batch") < batch_id) & F.col("day").isin(days))
+            new = new.join(known.select("post_id"), "post_id", "left_anti")
+        new.write.mode("overwrite").partitionBy("day").parquet(self.path("out", batch_id))
 
 
-class TotalsSink(_FirstSeenSink):
-    """Adds posts first seen in the batch to per-cell totals (at most one row per cell).
+class TotalsSink(CleanPostsSink):
+    """Adds the batch's new posts to per-cell totals (at most one row per cell).
 
     Writes the totals to ``root/totals/batch=N`` and the cells whose total
     changed to the update log ``root/updates/batch=N``.
@@ -68,23 +51,20 @@ class TotalsSink(_FirstSeenSink):
         self.cell_deg = cell_deg
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        super().__call__(rows, batch_id)
         spark = rows.sparkSession
-        new = self.split(rows, batch_id).where(F.col("cell_id").isNotNull())
-        before = (
-            spark.read.schema(TOTALS_SCHEMA).parquet(self.path("totals", batch_id - 1))
-            if batch_id > 0
-            else spark.createDataFrame([], TOTALS_SCHEMA)
-        )
+        totals = lambda batch: spark.read.schema(TOTALS_SCHEMA).parquet(self.path("totals", batch))
+        new = spark.read.schema("cell_id INT").parquet(self.path("out", batch_id))
         added = new.groupBy("cell_id").agg(F.count(F.lit(1)).alias("activity"))
-        totals = before.unionByName(added).groupBy("cell_id").agg(F.sum("activity").cast("long").alias("activity"))
-        totals.write.mode("overwrite").parquet(self.path("totals", batch_id))
+        both = totals(batch_id - 1).unionByName(added) if batch_id > 0 else added
+        both.groupBy("cell_id").agg(F.sum("activity").cast("long").alias("activity")).write.mode(
+            "overwrite"
+        ).parquet(self.path("totals", batch_id))
         cid = F.col("cell_id")
-        added.select("cell_id").join(
-            spark.read.schema(TOTALS_SCHEMA).parquet(self.path("totals", batch_id)), "cell_id"
-        ).select(
+        added.select("cell_id").join(totals(batch_id), "cell_id").select(
             F.lit(batch_id).cast("long").alias("batch_id"),
             "cell_id",
             center_lat_of(cid, self.cell_deg).alias("center_lat"),
             center_lon_of(cid, self.cell_deg).alias("center_lon"),
-            F.col("activity").cast("long").alias("activity"),
+            "activity",
         ).write.mode("overwrite").parquet(self.path("updates", batch_id))

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridpulse.config import BROADCAST_ROW_LIMIT
 from gridpulse.functions.text import words
 from gridpulse.operators.words import top_k
+from gridpulse.workspace import broadcast_checked
 
 
 def window_word_counts(events: DataFrame, stops: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Closed ``(cell, window, word)`` counts, stop words removed (append mode).
 
-    ``stops`` is a small static table joined by broadcast. Clock ticks carry
+    ``stops`` is a small static table joined by broadcast up to a checked size. Clock ticks carry
     no text and yield no words; no filter on the cell is applied, since it
     would be pushed below the watermark and keep ticks from moving the clock.
     """
     exploded = events.select("et", "cell_id", F.explode(words(F.col("text"))).alias("word"))
-    kept = exploded.join(F.broadcast(stops), "word", "left_anti")
+    kept = exploded.join(broadcast_checked(stops, BROADCAST_ROW_LIMIT), "word", "left_anti")
     return kept.groupBy(F.window("et", f"{int(window_seconds)} seconds").alias("w"), "cell_id", "word").agg(
         F.count(F.lit(1)).alias("n")
     )

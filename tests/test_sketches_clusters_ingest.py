@@ -140,3 +140,36 @@ def test_quarantine_job_writes_both_tables(spark, odd_dir, scratch):
     valid = raw.where(reject_reason().isNull())
     assert posts.count() == posts.select("post_id").distinct().count() == valid.select("post_id").distinct().count()
     assert rejects.count() + posts.count() == raw.count()
+
+
+def test_boxes_with_a_missing_edge_hold_nothing(spark):
+    from gridpulse.operators.boxes import watch_box_counts
+
+    posts = spark.createDataFrame([(1, 10.0, 175.0), (2, 10.0, -175.0), (3, 10.0, 0.0), (4, 90.0, 180.0)], "post_id long, lat double, lon double")
+    boxes = spark.createDataFrame(
+        [
+            (1, "no east", 170.0, 0.0, None, 20.0), (2, "no north", 170.0, 0.0, 180.0, None), (3, "wraps", 170.0, 0.0, -170.0, 20.0),
+            (4, "all", -180.0, -90.0, 180.0, 90.0), (5, "upside down", 0.0, 20.0, 10.0, 0.0), (6, "a point", 0.0, 10.0, 0.0, 10.0),
+            (7, "corner", 180.0, 90.0, 180.0, 90.0),
+        ],
+        "box_id int, label string, west double, south double, east double, north double",
+    )
+    counts = watch_box_counts(posts, boxes)
+    assert {r.box_id: r.posts for r in counts.collect()} == {1: 0, 2: 0, 3: 2, 4: 4, 5: 0, 6: 1, 7: 1}
+    assert "NestedLoop" not in counts._jdf.queryExecution().toString()
+
+
+def test_extra_fields_and_trailing_text_of_messages(spark):
+    from gridpulse.sources.messages import parse_messages
+
+    post = '"id": 5, "created_at": "2026-03-02T14:00:05.123Z"'
+    payloads = {
+        "{%s, \"limit\": 3}" % post: None,
+        "{%s, \"delete\": {}}" % post: None,
+        "{%s} and more" % post: "malformed",
+        "{%s}, {}" % post: "malformed",
+        '{"limit": {"track": 1}}': "limit",
+        '{"delete": {"status": {"id": 1}}}': "delete",
+    }
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "msg_offset long, payload string")
+    assert {r.payload: r.reason for r in parse_messages(rows).collect()} == payloads

@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridpulse.operators import activity
 from gridpulse.plans import stream_jobs
 from gridpulse.sources.posts import accepted_posts, within_late_limit
 from gridpulse.sources.update_log import latest_per_cell
-from gridpulse.streaming.live_map import read_update_log
+from gridpulse.sources.schemas import GEO_POSTS
+from gridpulse.streaming.live_map import LiveMapSink, read_snapshot, read_update_log
 from tests.builders import CELL_POINTS, at, post, posts_df, utc, write_files
 from tests.test_windows import expected_sliding
 
@@ -31,7 +33,7 @@ def keyed(df, key="cell_id"):
 def test_sliding_resumes_after_stop(spark, scratch):
     src, out = f"{scratch}/feed", f"{scratch}/job"
     write_files(spark, src, FILES[:2])
-    kw = dict(source=src, max_files_per_trigger=1, late_limit_seconds=0, close=False)
+    kw = dict(source=src, max_files_per_trigger=1, late_limit_seconds=0, wait_seconds=0, close=False)
     first = stream_jobs.sliding_activity(spark, "unused", out, **kw)
     written_before = {k: v for k, v in keyed(first).items()}
     write_files(spark, src, FILES[2:])
@@ -46,7 +48,7 @@ def test_decay_closes_with_end_tick(spark, scratch):
     src = f"{scratch}/feed"
     write_files(spark, src, FILES)
     got = keyed(stream_jobs.activity_decay(spark, "unused", f"{scratch}/job", source=src, max_files_per_trigger=1,
-                                           late_limit_seconds=0))
+                                           late_limit_seconds=0, wait_seconds=0))
     assert got[(669, 66)] == 0 and got[(471, 123)] == 0 and got[(1260, 261)] == 0
     batch = accepted_posts(posts_df(spark, [r for f in FILES for r in f]))
     assert got == keyed(activity.decay_rows(batch))
@@ -228,14 +230,55 @@ def test_live_map_follows_the_clock(spark, scratch):
         assert query.exception() is None
     finally:
         query.stop()
-    snap = {r.cell_id: r.activity for r in spark.read.parquet(f"{out}/map/snapshot").where("activity > 0").collect()}
+    snap = {r.cell_id: r.activity for r in read_snapshot(spark, f"{out}/map").where("activity > 0").collect()}
     assert snap == {471: 2}
 
 
-def test_stream_session_caps_state_partitions(spark):
-    assert stream_jobs.stream_session(spark) is spark
-    wide = spark.newSession()
-    wide.conf.set("spark.sql.shuffle.partitions", "100000")
-    capped = stream_jobs.stream_session(wide)
-    assert capped is not wide
-    assert int(capped.conf.get("spark.sql.shuffle.partitions")) == 2 * spark.sparkContext.defaultParallelism
+def shuffled_feed(spark, odd_dir, folder):
+    """The raw feed in four files, each with posts from all over the hour."""
+    raw = spark.read.schema(GEO_POSTS).parquet(f"{odd_dir}/geo_posts.parquet")
+    for k in range(4):
+        raw.where(F.pmod(F.xxhash64("post_id", "text"), F.lit(4)) == k).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "job", ["sliding_activity", "tumbling_counts", "windowed_top_words", "box_sliding_activity", "deduplicate_posts", "stream_cell_totals"]
+)
+def test_order_of_arrival_changes_nothing(spark, odd_dir, scratch, job):
+    run = getattr(stream_jobs, job)
+    once = run(spark, odd_dir, f"{scratch}/once")
+    feed = shuffled_feed(spark, odd_dir, f"{scratch}/feed")
+    parts = run(spark, odd_dir, f"{scratch}/parts", source=feed, max_files_per_trigger=1)
+    if job == "deduplicate_posts":  # whichever copy of a post stays
+        parts, once = parts.select("post_id"), once.select("post_id")
+    assert sorted(map(str, parts.collect())) == sorted(map(str, once.collect()))
+
+
+def test_posts_after_a_finished_run_still_count(spark, scratch):
+    src, out = f"{scratch}/feed", f"{scratch}/job"
+    write_files(spark, src, FILES)
+    stream_jobs.sliding_activity(spark, "unused", out, source=src)
+    write_files(spark, src, [[post(50, 471, 3600)]])
+    got = keyed(stream_jobs.sliding_activity(spark, "unused", out, source=src))
+    late = {(1260, e): 1 for e in range(201, 261, 3)} | {(471, e): 1 for e in range(3603, 3663, 3)}
+    assert got == expected_sliding() | late
+
+
+def test_posts_too_late_to_count_stop_the_run(spark, scratch):
+    src, out = f"{scratch}/feed", f"{scratch}/job"
+    write_files(spark, src, [[post(1, 471, 7200)]])
+    stream_jobs.sliding_activity(spark, "unused", out, source=src)
+    write_files(spark, src, [[post(2, 471, 0)]])
+    with pytest.raises(RuntimeError, match="came after their windows had closed"):
+        stream_jobs.sliding_activity(spark, "unused", out, source=src)
+
+
+def test_a_clock_set_back_loses_no_post(spark, scratch):
+    """Batches are told apart by whether a post was seen before, not by the order of their times."""
+    sink = LiveMapSink(f"{scratch}/map")
+    pane = "struct(timestamp_micros(0) as start, timestamp_micros(3000000) as end) as pane"
+    for batch, (post_id, new) in enumerate([(1, True), (2, True), (1, False)]):
+        rows = spark.range(1).selectExpr(pane, "471 as cell_id", f"{post_id}L as post_id", f"{str(new).lower()} as is_new")
+        sink(rows, batch)
+    assert [r.activity for r in read_snapshot(spark, f"{scratch}/map").where("activity > 0").collect()] == [2]
