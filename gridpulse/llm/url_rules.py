@@ -59,7 +59,7 @@ def fitting_rules(hosts: DataFrame, rules: DataFrame, parts: int = PARTS) -> Dat
     prefixes = [F.when(F.length("head") >= n, F.substring("head", 1, n)) for n in sorted(sizes[0])]
     points = hosts.select(
         "host", "head", _sorted_key(F.col("host")).alias("key"), F.explode(F.array_compact(F.array(*prefixes))).alias("path"),
-        F.pmod(F.xxhash64("host"), F.lit(parts)).alias("part"), F.lit(None).cast("string").alias("rule"),
+        F.pmod(F.xxhash64("host", "head"), F.lit(parts)).alias("part"), F.lit(None).cast("string").alias("rule"),
         F.lit(None).cast("string").alias("action"), F.lit(None).cast("int").alias("depth"),
     )
     dealt = rules.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).select(
@@ -83,7 +83,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", parts
     an empty host and path. The new columns take the place of any of those names.
     """
     names = ["host", "path", "rule", "verdict"]
-    longest = rules.agg(F.max(F.length("rule"))).first()[0] or 0
+    longest = rules.agg(F.max(F.length("rule") - F.instr("rule", "/") + 1)).first()[0] or 0
     pages = pages.select(*(c for c in pages.columns if c not in names), F.coalesce("url", F.lit("")).alias("_url"))
     pages = pages.select("*", host_of(F.col("_url")).alias("host"), path_of(F.col("_url")).alias("path"))
     pages = pages.withColumn("_head", F.substring("path", 1, longest))
