@@ -5,8 +5,6 @@ A table lives at ``<tables_dir>/<name>.parquet`` (a file or a folder of files).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.sources.schemas import TABLE_SCHEMAS
@@ -37,8 +35,9 @@ def read_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = path.rstrip("/")
-    if os.path.isfile(path.removeprefix("file:")):
-        folder, name = path.rsplit("/", 1)
+    folder, name = path.rsplit("/", 1)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
