@@ -24,10 +24,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLANK = "▁"
 #: Words whose ids a worker remembers (twice as many at most), and characters in such a word.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 40
 #: Stands for a character that is no piece, and for the start of a text.
 _NO_PIECE = 0xFFFFFFFF
@@ -164,24 +165,30 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
-def encode_pieces(docs: DataFrame, model: bytes, column: str = "piece_ids") -> DataFrame:
-    """``docs`` with the ids of each whole text; an empty or null text has none.
+def encode_pieces(docs: DataFrame, model: bytes, column: str = "pieces") -> DataFrame:
+    """``docs`` with a struct ``ids, exact``: the ids of each whole text, and whether they decode to exactly that text.
 
-    ``column`` takes the place of a column of that name.
+    An empty or null text has no ids. ``column`` takes the place of a column of that name.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("exact", "boolean"))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _loaded(model)
         for texts in batches:
-            found = [pieces.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            ends, exact, ids = np.zeros(len(texts) + 1, np.int32), np.zeros(len(texts), bool), bytearray()
+            for i, text in enumerate(texts):
+                text = text.as_py() or ""
+                own = pieces.encode(text)
+                ids += own
+                ends[i + 1] = len(ids) // 4
+                exact[i] = pieces.decode(np.frombuffer(own, np.int32).tolist()) == text
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(ids, np.int32)))
+            yield pa.StructArray.from_arrays([lists, pa.array(exact)], ["ids", "exact"])
 
     return docs.withColumn(column, encode("text"))
 
 
-def decode_pieces(docs: DataFrame, model: bytes, ids: str = "piece_ids", column: str = "text") -> DataFrame:
+def decode_pieces(docs: DataFrame, model: bytes, ids: str = "pieces.ids", column: str = "text") -> DataFrame:
     """``docs`` with the text that each list of ids stands for; null for a null list."""
 
     @F.arrow_udf("string")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.llm import leaks, licenses, near_copies, repeats
 from gridpulse.llm.language import fit_language, label_language
-from gridpulse.llm.pieces import decode_pieces, encode_pieces, read_model
+from gridpulse.llm.pieces import encode_pieces, read_model
 from gridpulse.llm.quality import fit_quality, score_quality
 from gridpulse.llm.rules import fit_rules, judge
 from gridpulse.llm.samples import remainder
@@ -112,9 +112,8 @@ def piece_ids(spark: SparkSession, tables_dir: str, model_file: str | None = Non
     """Piece ids of each document, and whether they decode to its exact text."""
     model = read_model(tokenizer_file(model_file, "piece_bpe_32k.model"))
     docs = encode_pieces(_read(spark, tables_dir, "documents", "doc_id", "text"), model)
-    docs = decode_pieces(docs, model, column="decoded")
-    exact = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return docs.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), exact.alias("exact"), "piece_ids")
+    ids = F.col("pieces.ids")
+    return docs.select("doc_id", F.size(ids).cast("long").alias("n_pieces"), "pieces.exact", ids.alias("piece_ids"))
 
 
 def token_counts(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:

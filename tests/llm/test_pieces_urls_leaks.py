@@ -30,6 +30,7 @@ def test_pieces_are_those_of_the_model(spark):
     docs = documents(spark, [(1, texts[50])])
     found = decode_pieces(encode_pieces(docs, content), content, column="decoded").collect()
     assert [r.decoded for r in found] == [r.text or "" for r in docs.collect()]
+    assert all(r.pieces.exact for r in found) and found[0].pieces.ids == model.encode(texts[50])
 
 
 def test_token_counts_match_greedy_matching(spark):
