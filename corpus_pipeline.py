@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.llm.leaks import drop_leaks
 from gridpulse.llm.near_copies import keep_first_copies
-from gridpulse.llm.pieces import decode_pieces, encode_pieces, read_model
+from gridpulse.llm.pieces import encode_pieces, read_model
 from gridpulse.llm.quality import fit_quality, score_quality
 from gridpulse.llm.queries import tokenizer_file
 from gridpulse.llm.repeats import remove_repeats
@@ -48,9 +48,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its exact text."""
     model = read_model(tokenizer_file(None, "piece_bpe_32k.model"))
-    found = decode_pieces(encode_pieces(docs, model), model, column="_decoded")
-    exact = F.coalesce("text", F.lit("")) == F.col("_decoded")
-    return found.select("doc_id", "lang", "source", F.size("piece_ids").cast("long").alias("n_pieces"), exact.alias("exact"), "piece_ids")
+    ids = F.col("pieces.ids")
+    return encode_pieces(docs, model).select(
+        "doc_id", "lang", "source", F.size(ids).cast("long").alias("n_pieces"), "pieces.exact", ids.alias("piece_ids")
+    )
 
 
 STAGES = [
