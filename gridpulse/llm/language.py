@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.llm.samples import labelled_texts
-from gridpulse.llm.texts import SLICE_BYTES, cuts, find_words, hash_words, text_bytes
+from gridpulse.llm.texts import SLICE_BYTES, cuts, find_words, hash_words, small_batches, text_bytes
 
 #: Labelled texts that a model is fitted on, at most.
 TRAINING_ROWS = 2_000
@@ -208,6 +208,7 @@ def label_language(docs: DataFrame, model: LanguageModel | None, column: str = "
     without a model. ``column`` takes the place of a column of that name.
     """
 
+    small_batches(docs.sparkSession)
     @F.arrow_udf(T.StructType().add("lang", "string").add("score", "double"))
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridpulse.llm.texts import cuts, find_words, text_bytes
+from gridpulse.llm.texts import cuts, find_words, small_batches, text_bytes
 
 #: Phrases that name a license outright, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -116,6 +116,7 @@ def scan_licenses(
     that name.
     """
 
+    small_batches(docs.sparkSession)
     @F.arrow_udf(RESULT)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

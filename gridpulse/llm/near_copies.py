@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.llm.bktree import Forest, merge
 from gridpulse.llm.groups import connected
+from gridpulse.llm.texts import small_batches
 from gridpulse.workspace import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -101,6 +102,7 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: i
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own included.
     """
+    small_batches(docs.sparkSession)
     marked = docs.select("doc_id", fingerprints(docs["text"], shingle_words).alias("code")).where("doc_id is not null")
     marked = cut_lineage(marked)
     distinct = cut_lineage(marked.groupBy("code").agg(F.min("doc_id").alias("first_id")))

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridpulse.llm.texts import small_batches
+
 BLANK = "▁"
 #: Words whose ids a worker remembers (twice as many at most), and characters in such a word.
 REMEMBERED_WORDS = 200_000
@@ -171,6 +173,7 @@ def encode_pieces(docs: DataFrame, model: bytes, column: str = "pieces") -> Data
     An empty or null text has no ids. ``column`` takes the place of a column of that name.
     """
 
+    small_batches(docs.sparkSession)
     @F.arrow_udf(T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("exact", "boolean"))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _loaded(model)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.llm.samples import labelled_texts
+from gridpulse.llm.texts import small_batches
 
 #: Labelled rows that a model is fitted on, at most.
 TRAINING_ROWS = 4_000
@@ -98,6 +99,7 @@ def score_quality(docs: DataFrame, model: CompressionModel | None, column: str =
     Without a model every score is 0.5. A null text scores as an empty one. ``column``
     takes the place of a column of that name.
     """
+    small_batches(docs.sparkSession)
     if model is None:
         return docs.withColumn(column, F.lit(0.5))
 

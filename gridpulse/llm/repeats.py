@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridpulse.llm.texts import RunHashes, Words, cuts, find_words, hash_words, mix, text_bytes
+from gridpulse.llm.texts import RunHashes, Words, cuts, find_words, hash_words, mix, small_batches, text_bytes
 from gridpulse.workspace import new_run_dir
 
 WINDOW = 20
@@ -223,6 +223,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the whole input, so a passage stays where it comes first. A row without an id keeps
     all its words; a null text has none. The new columns take the place of any of those names.
     """
+    small_batches(docs.sparkSession)
     docs = docs.repartition("doc_id")
     spans = _listed(repeated_windows(docs.select(F.col("doc_id").cast("long"), "text"))).withColumnRenamed("spans", "_spans")
     joined = docs.join(spans, "doc_id", "left").withColumn("_kept", _without("text", "_spans"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.llm.samples import labelled_texts
-from gridpulse.llm.texts import RunHashes, cuts, find_words, hash_words, mix, text_bytes
+from gridpulse.llm.texts import RunHashes, cuts, find_words, hash_words, mix, small_batches, text_bytes
 from gridpulse.llm.trees import Trees, fit_trees
 
 #: Labelled rows that the trees are fitted on, at most.
@@ -112,6 +112,7 @@ def judge(docs: DataFrame, model: Trees | None, column: str = "rules") -> DataFr
     trees find it at least as likely good as bad, or if there is no model (score 0.5).
     ``column`` takes the place of a column of that name.
     """
+    small_batches(docs.sparkSession)
     result = T.StructType()
     for name in STATISTICS:
         result.add(name, "long")

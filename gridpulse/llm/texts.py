@@ -12,10 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Texts are handled in slices of about this many bytes; a longer text makes a slice of its own.
 SLICE_BYTES = 4 << 20
 
+#: Documents that a Python worker takes at once.
+BATCH_ROWS = 2_000
+
 #: Bytes between words: space and the control characters tab to carriage return.
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -51,6 +55,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python ``BATCH_ROWS`` at a time, unless the session has its own number.
+
+    Spark's default suits short rows. With whole documents it takes tens of megabytes a
+    batch, several times over, in each task's Python worker and beside the executor's heap.
+    """
+    key, default = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+    if spark.conf.get(key) == default:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def cuts(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Row ranges that hold about ``size`` bytes of ``texts`` each."""
     _, bounds = text_bytes(texts)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridpulse.llm.texts import small_batches
+
 #: Words whose counts a task remembers, at most, and characters in such a word.
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 40
@@ -103,6 +105,7 @@ def count_tokens(docs: DataFrame, pieces: frozenset[bytes], column: str = "token
     empty text has none. ``column`` takes the place of a column of that name.
     """
 
+    small_batches(docs.sparkSession)
     @F.arrow_udf(T.StructType().add("n_words", "long").add("n_tokens", "long"))
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = _built(pieces)
