@@ -171,7 +171,7 @@ def fit_language(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 def probabilities(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """Mean probability of each language over the bytes of each text's words; zeros for a text without words."""
     result = np.zeros((len(texts), len(model.languages)))
-    for part in cuts(texts, 2 * SLICE_BYTES):
+    for part in cuts(texts, 4 * SLICE_BYTES):
         own = texts[part.start : part.stop]
         data, text, starts, lengths = _parts(own)
         if not len(starts):

@@ -143,6 +143,10 @@ class Pieces:
             self._known[word] = ids
         return ids
 
+    def forget_old(self) -> None:
+        """Give up what only the older half of the memory knows."""
+        self._before = {}
+
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit numbers, one after the other."""
         if not text:
@@ -187,6 +191,7 @@ def encode_pieces(docs: DataFrame, model: bytes, column: str = "pieces") -> Data
                 exact[i] = pieces.decode(np.frombuffer(own, np.int32).tolist()) == text
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(ids, np.int32)))
             yield pa.StructArray.from_arrays([lists, pa.array(exact)], ["ids", "exact"])
+        pieces.forget_old()
 
     return docs.withColumn(column, encode("text"))
 

@@ -216,6 +216,10 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     )
 
 
+# Spark would otherwise run it a second time for a filter on its result.
+_without = _without.asNondeterministic()
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``: its words outside repeated windows, with one space between.
 

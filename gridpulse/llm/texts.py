@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 #: Texts are handled in slices of about this many bytes; a longer text makes a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Documents that a Python worker takes at once.
 BATCH_ROWS = 2_000
@@ -104,7 +104,7 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def _powers_to(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = -(-n // (1 << 18)) << 18
         for k, base in enumerate((_BASE, _INVERSE)):
             steps = np.full(size, base)
             steps[0] = 1
