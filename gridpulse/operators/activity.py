@@ -9,7 +9,6 @@ pane counts, whose number is bounded by cells x time, never to raw posts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -203,27 +202,25 @@ def trailing_activity(
     posts: DataFrame,
     cell_deg: int = CELL_DEG,
     window_seconds: int = WINDOW_SECONDS,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 300,
 ) -> DataFrame:
     """For each post, its cell's posts created in the closed range ``[ts - 60 s, ts]``.
 
     Posts are counted per (cell, exact time) first, so a busy cell costs one
-    row per distinct time. The range frame runs per (cell, hour); each hour's
-    partition also receives the previous hour's last minute as context rows,
-    so no partition holds more than one hour of one cell.
+    row per distinct time. The range frame runs per cell and ``bucket_seconds``;
+    each bucket also receives the last minute of the one before as context rows,
+    so no partition holds more than that stretch of one cell.
     """
     w_us = window_seconds * MICROS
     b_us = bucket_seconds * MICROS
     if w_us > b_us:
         raise ValueError("bucket_seconds must be at least the window")
-    # Both the per-time totals and the join back read the de-duplicated posts:
-    # keep the narrow projection so the feed is shuffled by post once.
     k_posts = posts.select(
         "post_id",
         cell_id(F.col("lat"), F.col("lon"), cell_deg).alias("cell_id"),
         F.col("created_at").alias("ts"),
         epoch_micros(F.col("created_at")).alias("us"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     per_time = k_posts.groupBy("cell_id", "us").agg(F.count(F.lit(1)).alias("n"))
     bucket = F.floor(F.col("us") / b_us)
     homes = F.array(
@@ -257,17 +254,19 @@ def activity_at_times(
     minus posts in ``[b - window, T - window)``, plus posts in ``[b, T)``. Each
     time is spread over the pane starts it needs and every part is an
     equi-join on a pane start against counts derived from one per-(cell, time)
-    aggregate: the work follows the requested times, the feed is read and
-    de-duplicated once, and there is no range join or pairing with posts.
+    aggregate of the panes that some time needs: the work follows the requested
+    times, and there is no range join or pairing with posts.
     """
     m = _panes_per_window(window_seconds, slide_seconds)
     step = slide_seconds * MICROS
     w_us = window_seconds * MICROS
     t_us = epoch_micros(F.col(time_col))
     q = times.select(F.col(key), t_us.alias("t_us")).withColumn("b_us", F.col("t_us") - F.pmod("t_us", F.lit(step)))
-    exact = keyed(posts, cell_deg).groupBy("cell_id", "us").agg(F.count(F.lit(1)).alias("n"))
-    # All parts read these counts; keep them so the feed is read once.
-    exact = exact.withColumn("pane_us", F.col("us") - F.pmod("us", F.lit(step))).persist(StorageLevel.MEMORY_AND_DISK)
+    pane = lambda us: us - F.pmod(us, F.lit(step))
+    asked = q.select(F.explode(F.sequence(F.col("b_us") - w_us, F.col("b_us"), F.lit(step))).alias("pane_us")).distinct()
+    near = posts.withColumn("pane_us", pane(epoch_micros(F.col("created_at")))).join(asked, "pane_us", "left_semi")
+    exact = keyed(near, cell_deg).groupBy("cell_id", "us").agg(F.count(F.lit(1)).alias("n"))
+    exact = exact.withColumn("pane_us", pane(F.col("us")))
     panes = exact.groupBy("cell_id", "pane_us").agg(F.sum("n").alias("n"))
     needed = q.select(key, "b_us", F.explode(F.sequence(F.lit(1), F.lit(m))).alias("k")).select(
         key, (F.col("b_us") - F.col("k") * step).alias("pane_us")

@@ -223,8 +223,12 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.delay_quantiles(accepted(spark, tables_dir, ["created_at", "received_at"]))
 
 
-def heavy_hitter_cells(spark: SparkSession, tables_dir: str, phi: float = 0.01) -> DataFrame:
-    """Cells holding at least ``phi`` of all accepted posts."""
+def heavy_hitter_cells(spark: SparkSession, tables_dir: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
+    """Cells holding at least ``phi`` of all accepted posts.
+
+    ``eps`` is the error allowed, as a share of all posts. The grid is small enough to count
+    exactly, so every value of it is kept.
+    """
     return sketches.heavy_hitter_cells(accepted(spark, tables_dir, POSITION), phi)
 
 

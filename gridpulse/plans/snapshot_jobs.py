@@ -125,6 +125,48 @@ SNAPSHOT_UPSERT_SQL = f"""WITH {LATEST_CTE}
 SELECT cell_id, center_lat, center_lon, activity, batch_id FROM latest"""
 
 
+def publish_snapshot_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a whole new version of the snapshot after every batch, and return what each version holds."""
+    versions = update_log.publish_versions(spark, out_dir or new_run_dir(spark, "snapshot_versions"), _log(spark, tables_dir))
+    return versions.groupBy("version").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(F.col("activity") > 0).alias("active_cells"),
+        F.sum("activity").alias("total_activity"),
+        F.max("activity").alias("peak"),
+    )
+
+
+# The snapshot after every batch of the log.
+_VERSIONS_CTE = """rows AS (SELECT DISTINCT batch_id, cell_id, center_lat, center_lon, activity FROM cell_writes),
+held AS (SELECT *, lead(batch_id) OVER (PARTITION BY cell_id ORDER BY batch_id) AS until FROM rows),
+versions AS (SELECT b.batch_id AS version, h.* FROM (SELECT DISTINCT batch_id FROM rows) b
+             JOIN held h ON b.batch_id >= h.batch_id AND (h.until IS NULL OR b.batch_id < h.until))"""
+
+PUBLISH_SNAPSHOT_VERSIONS_SQL = f"""WITH {_VERSIONS_CTE}
+SELECT version, count(*) AS cells, count(*) FILTER (activity > 0) AS active_cells,
+  CAST(sum(activity) AS BIGINT) AS total_activity, max(activity) AS peak FROM versions GROUP BY version"""
+
+
+def live_map_retention(spark: SparkSession, tables_dir: str, keep_batches: int = 20) -> DataFrame:
+    """The snapshots that the live map still holds when it keeps its last ``keep_batches`` batches.
+
+    A cell's row may have been written by an older batch (``written_in``): old batches go,
+    their effect on the map stays.
+    """
+    log = _log(spark, tables_dir)
+    newest = log.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(int(keep_batches)).collect()
+    kept = sorted(r.batch_id for r in newest) or [0]
+    return update_log.snapshots(log, kept).select(
+        F.col("version").alias("snapshot_batch"), "cell_id", "center_lat", "center_lon", "activity",
+        F.col("batch_id").alias("written_in"),
+    )
+
+
+LIVE_MAP_RETENTION_SQL = f"""WITH {_VERSIONS_CTE}
+SELECT version AS snapshot_batch, cell_id, center_lat, center_lon, activity, batch_id AS written_in
+FROM versions WHERE version IN (SELECT DISTINCT batch_id FROM rows ORDER BY batch_id DESC LIMIT 20)"""
+
+
 def _points(spark, tables_dir):
     return heat.heat_points(update_log.active_cells(_current(spark, tables_dir)))
 

@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridpulse.config import CELL_DEG, LATE_LIMIT_SECONDS, VIEWPORT_HEIGHT, VIEWPORT_WIDTH
+from gridpulse.config import CELL_DEG, LATE_LIMIT_SECONDS, SLIDE_SECONDS, VIEWPORT_HEIGHT, VIEWPORT_WIDTH
 from gridpulse.functions.grid import cell_id, is_valid_point
 from gridpulse.functions.projection import mercator_x, mercator_y
 from gridpulse.functions.text import is_no_location
+from gridpulse.operators.alerts import activity_alerts
 from gridpulse.operators.boxes import box_buckets, inside, point_bucket
 from gridpulse.operators.words import stop_word_set
 from gridpulse.sources.lines import parse_coordinates
@@ -237,6 +238,46 @@ def box_sliding_activity(
     return spark.read.parquet(f"{root}/out")
 
 
+def cell_activity_anomalies(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    late_limit_seconds: int = LATE_LIMIT_SECONDS,
+    factor: float = 2,
+    min_posts: int = 5,
+    close: bool = True,
+    wait_seconds: int = WAIT_SECONDS,
+) -> DataFrame:
+    """Alerts on cells busier in the trailing minute than ``factor`` times their average over the hour before.
+
+    The stream appends closed panes (``out``). Alerts for windows that are closed are then
+    appended to ``alerts``, each once.
+    """
+    root = _root(spark, out_dir, "cell_activity_anomalies")
+
+    def build(ticks):
+        counted = feeds.counted_posts(_posts(spark, tables_dir, source, max_files_per_trigger), CELL_DEG, late_limit_seconds)
+        dated = feeds.with_clock(counted.withColumn("created", F.col("et")), ticks)
+        events = feeds.distinct_per_pane(dated, ["cell_id"], wait_seconds, carry=("created",))
+        return _file_sink(stream_activity.dated_pane_counts(events), root)
+
+    feed = _counted_feed(spark, tables_dir, source, late_limit_seconds)
+    replay(spark, root, build, feed, wait_seconds, close, one_batch=max_files_per_trigger is None)
+    panes = spark.read.parquet(f"{root}/out")
+    alerts = activity_alerts(panes, factor, min_posts)
+    if not close:
+        # Panes are appended in the order in which they close.
+        closed = panes.select(F.timestamp_micros(F.max("pane_us") + SLIDE_SECONDS * 1_000_000)).scalar()
+        alerts = alerts.where(F.col("window_end") <= closed)
+    if table_exists(spark, f"{root}/alerts", alerts.schema):
+        known = spark.read.schema(alerts.schema).parquet(f"{root}/alerts").select("cell_id", "window_end")
+        alerts = alerts.join(known, ["cell_id", "window_end"], "left_anti")
+    alerts.write.mode("append").parquet(f"{root}/alerts")
+    return spark.read.schema(alerts.schema).parquet(f"{root}/alerts")
+
+
 def windowed_top_words(
     spark: SparkSession,
     tables_dir: str,
@@ -341,6 +382,47 @@ def stream_recent_points(
     return spark.read.parquet(f"{root}/out")
 
 
+def _map_reject_reason(late_limit_seconds):
+    """Why the live map does not count a row, apart from duplicates."""
+    return F.coalesce(reject_reason(), F.when(~within_late_limit(late_limit_seconds), F.lit("too_late")))
+
+
+def _rejects_writer(raw: DataFrame, root: str, late_limit_seconds: int) -> DataStreamWriter:
+    rows = raw.select("post_id", "created_at", "received_at", _map_reject_reason(late_limit_seconds).alias("reason"))
+    return rows.writeStream.foreachBatch(totals.RejectsSink(root)).option("checkpointLocation", f"{root}/checkpoint")
+
+
+def live_map_rejects(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    late_limit_seconds: int = LATE_LIMIT_SECONDS,
+) -> DataFrame:
+    """Every feed row that the live map does not count, with the reason; duplicates included."""
+    root = _root(spark, out_dir, "live_map_rejects")
+    run_available(_rejects_writer(_posts(spark, tables_dir, source, max_files_per_trigger), root, late_limit_seconds))
+    return spark.read.schema("post_id BIGINT, received_at TIMESTAMP, reason STRING").parquet(f"{root}/rejects").drop("batch")
+
+
+def start_live_map_rejects(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    trigger_seconds: int = 3,
+    late_limit_seconds: int = LATE_LIMIT_SECONDS,
+    max_files_per_trigger: int | None = None,
+):
+    """The part of the live map job that sets rows aside: start it beside ``start_live_map``, on the same feed.
+
+    It returns the running ``StreamingQuery`` and writes to ``out_dir/set_aside/rejects``.
+    """
+    raw = feeds.post_stream(spark, source, max_files_per_trigger)
+    writer = _rejects_writer(raw, f"{out_dir.rstrip('/')}/set_aside", late_limit_seconds)
+    return writer.trigger(processingTime=f"{int(trigger_seconds)} seconds").start()
+
+
 def _live_map(spark, root, events, rejects, cell_deg=CELL_DEG):
     query = (
         events.writeStream.foreachBatch(live_map.LiveMapSink(f"{root}/map", cell_deg))
@@ -369,9 +451,8 @@ def stream_activity_snapshot(
     raw = _posts(spark, tables_dir, source, max_files_per_trigger)
     counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds)
     events = feeds.first_seen_per_post(counted, late_limit_seconds)
-    reason = F.coalesce(reject_reason(), F.when(~within_late_limit(late_limit_seconds), F.lit("too_late")))
     rejects = _posts(spark, tables_dir, source, max_files_per_trigger).select(
-        "post_id", "received_at", reason.alias("reason")
+        "post_id", "received_at", _map_reject_reason(late_limit_seconds).alias("reason")
     ).where(F.col("reason").isNotNull())
     return _live_map(spark, root, events, rejects)
 
@@ -412,6 +493,7 @@ def start_live_map(
     late_limit_seconds: int = LATE_LIMIT_SECONDS,
     max_files_per_trigger: int | None = None,
     wall_clock: bool = True,
+    keep_batches: int = 20,
 ):
     """Start the live map job on a feed folder and return the running ``StreamingQuery``.
 
@@ -420,6 +502,7 @@ def start_live_map(
     With ``wall_clock`` a heartbeat from Spark's rate source joins the stream:
     the watermark and the map time follow the clock while the feed is idle, so
     silent cells fall to 0 on time (for live feeds, not for replays of history).
+    The folders of all but the last ``keep_batches`` batches of this run are removed.
     Stop it with ``query.stop()``; a restart resumes from ``out_dir/checkpoint``.
     """
     root = out_dir.rstrip("/")
@@ -427,7 +510,7 @@ def start_live_map(
     counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds)
     ticks = feeds.wall_clock_ticks(spark) if wall_clock else None
     events = feeds.first_seen_per_post(feeds.with_clock(counted, ticks), late_limit_seconds)
-    sink = live_map.LiveMapSink(f"{root}/map", CELL_DEG, clock_moves_map=wall_clock)
+    sink = live_map.LiveMapSink(f"{root}/map", CELL_DEG, clock_moves_map=wall_clock, keep_batches=keep_batches)
     return (
         events.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{root}/checkpoint")

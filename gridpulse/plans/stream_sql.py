@@ -116,3 +116,30 @@ FROM range(2592) g(i) LEFT JOIN n ON n.cell_id = g.i"""
 
 # Every delivery of the feed, unchanged.
 STREAM_POST_SOURCE_SQL = "SELECT post_id, created_at, received_at, user_id, geo, text, lang FROM geo_posts"
+
+# Every row that the live map does not count, with its first reason.
+STREAM_LIVE_MAP_REJECTS_SQL = """WITH tagged AS (
+  SELECT post_id, received_at,
+    CASE WHEN geo IS NULL OR geo.lat IS NULL OR geo.lon IS NULL THEN 'no_location'
+         WHEN isnan(geo.lat) OR isnan(geo.lon) THEN 'not_a_number'
+         WHEN NOT (geo.lat BETWEEN -90 AND 90) OR NOT (geo.lon BETWEEN -180 AND 180) THEN 'out_of_range'
+         WHEN created_at > received_at THEN 'clock_skew'
+         WHEN epoch_us(received_at) - epoch_us(created_at) > 600000000 THEN 'too_late' END AS reason
+  FROM geo_posts
+)
+SELECT post_id, received_at, reason FROM tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT post_id, received_at, 'duplicate' FROM (
+  SELECT post_id, received_at, row_number() OVER (PARTITION BY post_id) AS k FROM tagged WHERE reason IS NULL
+) WHERE k > 1"""
+
+# Cells with at least 5 posts in a window and more than twice their average over the hour before.
+STREAM_CELL_ACTIVITY_ANOMALIES_SQL = f"""WITH {COUNTED_CTE},
+began AS (SELECT min(us) AS b FROM counted),
+ends AS (SELECT cell_id, us - us % 3000000 + k * 3000000 AS e, count(*) AS a FROM counted, range(1, 21) r(k)
+         GROUP BY ALL HAVING count(*) >= 5),
+past AS (SELECT n.cell_id, n.e, n.a, count(c.us) AS h, n.e - 60000000 - greatest(n.e - 3660000000, (SELECT b FROM began)) AS len
+         FROM ends n LEFT JOIN counted c ON c.cell_id = n.cell_id AND c.us >= n.e - 3660000000 AND c.us < n.e - 60000000
+         GROUP BY n.cell_id, n.e, n.a)
+SELECT cell_id, to_timestamp(e // 1000000) AS window_end, a AS activity, h * 60000000.0 / len AS baseline
+FROM past WHERE len > 0 AND CAST(a AS HUGEINT) * len > 2 * CAST(h AS HUGEINT) * 60000000"""

@@ -103,6 +103,20 @@ def reject_reason() -> Column:
 DUPLICATE_CHUNK = 100_000
 
 
+def duplicate_rows(extra: DataFrame, chunk: int = DUPLICATE_CHUNK) -> DataFrame:
+    """``extra`` rows of ``post_id, received_at, reason`` for each post of ``post_id, received_at, extra``."""
+    n_chunks = F.ceil(F.col("extra") / F.lit(chunk)).cast("int")
+    pieces = extra.select(
+        "post_id", "received_at", "extra", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("piece")
+    ).select(
+        "post_id", "received_at", F.least(F.lit(chunk), F.col("extra") - F.col("piece") * chunk).cast("int").alias("size")
+    )
+    spread = pieces.repartition(extra.sparkSession.sparkContext.defaultParallelism)
+    return spread.select(
+        "post_id", "received_at", F.explode(F.array_repeat(F.lit("duplicate"), F.col("size"))).alias("reason")
+    )
+
+
 def quarantine(raw: DataFrame, chunk: int = DUPLICATE_CHUNK) -> tuple[DataFrame, DataFrame]:
     """Split the raw feed into (clean posts, rejected rows with one reason each).
 
@@ -121,15 +135,6 @@ def quarantine(raw: DataFrame, chunk: int = DUPLICATE_CHUNK) -> tuple[DataFrame,
         F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("received_at")
     )
     extra = copies.where(F.col("copies") > 1).select("post_id", "received_at", (F.col("copies") - 1).alias("extra"))
-    n_chunks = F.ceil(F.col("extra") / F.lit(chunk)).cast("int")
-    pieces = extra.select(
-        "post_id", "received_at", "extra", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("piece")
-    ).select(
-        "post_id", "received_at", F.least(F.lit(chunk), F.col("extra") - F.col("piece") * chunk).cast("int").alias("size")
-    )
-    spread = pieces.repartition(raw.sparkSession.sparkContext.defaultParallelism)
-    duplicates = spread.select(
-        "post_id", "received_at", F.explode(F.array_repeat(F.lit("duplicate"), F.col("size"))).alias("reason")
-    )
+    duplicates = duplicate_rows(extra, chunk)
     clean = valid.dropDuplicates(["post_id"])
     return clean, invalid.unionByName(duplicates)

@@ -73,6 +73,28 @@ WATCH_BOXES = T.StructType(
 # Words left out of word counts.
 STOP_WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructField("lang", T.StringType())])
 
+# Place tag and profile location that came with a post.
+POST_PLACES = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("place_id", T.LongType()),
+        T.StructField("profile_location", T.StringType()),
+    ]
+)
+
+# Named places and their bounding boxes; west > east crosses the antimeridian.
+PLACES = T.StructType(
+    [
+        T.StructField("place_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("west", T.DoubleType()),
+        T.StructField("south", T.DoubleType()),
+        T.StructField("east", T.DoubleType()),
+        T.StructField("north", T.DoubleType()),
+    ]
+)
+
 # Clean posts table written by the ingest jobs.
 POSTS = T.StructType(
     [
@@ -95,4 +117,6 @@ TABLE_SCHEMAS = {
     "map_polls": MAP_POLLS,
     "watch_boxes": WATCH_BOXES,
     "stop_words": STOP_WORDS,
+    "post_places": POST_PLACES,
+    "places": PLACES,
 }

@@ -9,7 +9,9 @@ rows and change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.workspace import table_exists
@@ -109,8 +111,54 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
 def newest_version(spark, path: str, schema: str) -> tuple[DataFrame, int]:
     """The newest version of a versioned table, and its number."""
     versions = spark.read.schema(f"{schema}, version BIGINT").parquet(path)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == F.lit(newest)).drop("version"), -1 if newest is None else newest
+    newest = max(version_numbers(versions), default=-1)
+    return versions.where(F.col("version") == newest).drop("version"), newest
+
+
+def version_numbers(versions: DataFrame) -> set[int]:
+    """Versions with a file, by the folders' names; older ones may go while this runs."""
+    return {int(n) for f in versions.inputFiles() for n in re.findall(r"/version=(\d+)/", f)}
+
+
+def snapshots(log: DataFrame, batches: list[int]) -> DataFrame:
+    """The snapshot after each of ``batches`` (ascending): ``version`` and the columns of the snapshot table.
+
+    Rows up to the first batch are reduced to one per cell before anything is ordered.
+    """
+    columns = ["cell_id", "center_lat", "center_lon", "activity", "batch_id"]
+    log = log.select(*columns)
+    base = latest_per_cell(log.where(F.col("batch_id") <= batches[0])).select(*columns)
+    later = log.where(F.col("batch_id").between(batches[0] + 1, batches[-1])).dropDuplicates(["batch_id", "cell_id"])
+    until = F.lead("batch_id").over(Window.partitionBy("cell_id").orderBy("batch_id"))
+    shown = F.filter(F.lit(batches).cast("array<bigint>"), lambda b: (b >= F.col("batch_id")) & (F.col("until").isNull() | (b < F.col("until"))))
+    return base.unionByName(later).withColumn("until", until).select(F.explode(shown).alias("version"), *columns)
+
+
+def publish_versions(spark, path: str, log: DataFrame, batches_per_job: int = 500) -> DataFrame:
+    """Add the snapshot after each batch of ``log`` to the versioned table at ``path``, and return all versions.
+
+    The batches are applied in order, ``batches_per_job`` of them at a time on top of the
+    last version before them. A version is one file, so it appears at once and whole.
+    Batches that have a version are passed over, so a run cut short is simply repeated.
+    """
+    schema = f"{SNAPSHOT_TABLE_SCHEMA}, version BIGINT"
+    done, last = set(), None
+    if table_exists(spark, path, schema):
+        done = version_numbers(spark.read.schema(schema).parquet(path))
+    while True:
+        rest = log if last is None else log.where(F.col("batch_id") > last)
+        found = [r.batch_id for r in rest.select("batch_id").distinct().orderBy("batch_id").limit(batches_per_job).collect()]
+        if not found:
+            return spark.read.schema(schema).parquet(path)
+        last, missing = found[-1], [b for b in found if b not in done]
+        if missing:
+            before = max((b for b in done if b < missing[0]), default=None)
+            changes = log.select(*[c.split()[0] for c in SNAPSHOT_TABLE_SCHEMA.split(", ")])
+            if before is not None:
+                published = spark.read.schema(schema).parquet(path).where(F.col("version") == before).drop("version")
+                changes = changes.where(F.col("batch_id") > before).unionByName(published)
+            snapshots(changes, missing).repartition("version").write.mode("append").partitionBy("version").parquet(path)
+            done |= set(missing)
 
 
 def create_snapshot_table(spark, path: str, reset: bool = False) -> DataFrame:

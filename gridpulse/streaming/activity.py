@@ -43,6 +43,16 @@ def pane_counts(events: DataFrame, key: str = "cell_id", slide_seconds: int = SL
     )
 
 
+def dated_pane_counts(events: DataFrame, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Closed panes with posts: ``cell_id, pane_us, first_us, n``, ``first_us`` being the first creation time."""
+    p = events.groupBy(F.window("et", _secs(slide_seconds)).alias("pane"), "cell_id").agg(
+        F.count("post_id").alias("n"), F.min("created").alias("first")
+    )
+    return p.where(F.col("n") > 0).select(
+        "cell_id", F.unix_micros("pane.start").alias("pane_us"), F.unix_micros("first").alias("first_us"), "n"
+    )
+
+
 def sliding_counts(
     events: DataFrame,
     key: str = "cell_id",

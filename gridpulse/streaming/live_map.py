@@ -28,6 +28,7 @@ from gridpulse.config import CELL_DEG, SLIDE_SECONDS, WINDOW_SECONDS
 from gridpulse.functions.grid import cell_spine
 from gridpulse.functions.time import MICROS
 from gridpulse.sources.update_log import newest_version, write_version
+from gridpulse.workspace import remove_own
 
 STATE_SCHEMA = "cell_id INT, pane_us BIGINT, n BIGINT, e_us BIGINT"
 SNAPSHOT_SCHEMA = "cell_id INT, center_lat DOUBLE, center_lon DOUBLE, activity BIGINT"
@@ -37,8 +38,11 @@ class LiveMapSink:
     """``foreachBatch`` function maintaining the pane state, update log and snapshot under ``root``."""
 
     def __init__(self, root: str, cell_deg: int = CELL_DEG, window_seconds: int = WINDOW_SECONDS,
-                 slide_seconds: int = SLIDE_SECONDS, clock_moves_map: bool = False):
+                 slide_seconds: int = SLIDE_SECONDS, clock_moves_map: bool = False, keep_batches: int | None = None):
         self.root = root.rstrip("/")
+        # Folders of older batches go, except those of runs before this one. A batch needs the state before it.
+        self.keep_batches = keep_batches and max(2, keep_batches)
+        self.written: list[int] = []
         # With a wall-clock heartbeat in the stream, its panes (no cell) also move
         # the map time forward, so an idle feed lets every cell fall to 0.
         self.clock_moves_map = clock_moves_map
@@ -67,6 +71,12 @@ class LiveMapSink:
             self._apply(changed, batch_id)
         finally:
             changed.unpersist()
+        if self.keep_batches:
+            self.written.append(batch_id)
+            while len(self.written) > self.keep_batches:
+                old = self.written.pop(0)
+                for folder in (self.path("updates", old), self.path("snapshot") + f"/version={old}", self.path("state", old)):
+                    remove_own(changed.sparkSession, folder)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.config import CELL_DEG
 from gridpulse.functions.grid import center_lat_of, center_lon_of
+from gridpulse.sources.posts import duplicate_rows
 
 TOTALS_SCHEMA = "cell_id INT, activity BIGINT"
 
@@ -68,3 +69,27 @@ class TotalsSink(CleanPostsSink):
             center_lon_of(cid, self.cell_deg).alias("center_lon"),
             "activity",
         ).write.mode("overwrite").parquet(self.path("updates", batch_id))
+
+
+class RejectsSink(CleanPostsSink):
+    """Writes the feed rows that a map does not count to ``root/rejects/batch=N``, each with its reason.
+
+    Rows carry ``post_id, created_at, received_at, reason``. Of the rows without a reason, the
+    first of each post counts; the others are duplicates, also of posts in earlier batches.
+    """
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        try:
+            valid = rows.where("reason is null")
+            super().__call__(valid.select("post_id", "created_at"), batch_id)
+            new = rows.sparkSession.read.schema("post_id BIGINT").parquet(self.path("out", batch_id))
+            copies = valid.groupBy("post_id").agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
+            counted = copies.join(new.withColumn("new", F.lit(1)), "post_id", "left")
+            extra = counted.select("post_id", "received_at", (F.col("copies") - F.coalesce("new", F.lit(0))).alias("extra"))
+            rejects = rows.where("reason is not null").select("post_id", "received_at", "reason")
+            rejects.unionByName(duplicate_rows(extra.where("extra > 0"))).write.mode("overwrite").parquet(
+                self.path("rejects", batch_id)
+            )
+        finally:
+            rows.unpersist()

@@ -46,6 +46,12 @@ def table_exists(spark: SparkSession, path: str, schema) -> bool:
         return False
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run, on whatever file system it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["geo_posts", "geo_lines", "cell_writes", "feed_messages", "map_polls", "watch_boxes", "stop_words"]
+TABLES = ["geo_posts", "geo_lines", "cell_writes", "feed_messages", "map_polls", "watch_boxes", "stop_words",
+          "post_places", "places", "post_deletes"]
 
 
 def duck(tables_dir: str):

@@ -5,6 +5,7 @@ import pytest
 from gridpulse.plans import activity_jobs as A
 from gridpulse.plans import grid_jobs as G
 from gridpulse.plans import ingest_jobs as I
+from gridpulse.plans import place_jobs as P
 from gridpulse.plans import snapshot_jobs as S
 from gridpulse.plans import stream_jobs as T
 from gridpulse.plans import stream_sql as Q
@@ -44,6 +45,10 @@ BATCH = [
     (A.snapshot_per_poll, A.SNAPSHOT_PER_POLL_SQL),
     (A.heat_points_per_poll, A.HEAT_POINTS_PER_POLL_SQL),
     (A.top_words, A.TOP_WORDS_SQL),
+    (P.cell_to_cell_moves, P.CELL_TO_CELL_MOVES_SQL),
+    (P.locate_posts_with_fallback, P.LOCATE_POSTS_WITH_FALLBACK_SQL),
+    (S.publish_snapshot_versions, S.PUBLISH_SNAPSHOT_VERSIONS_SQL),
+    (S.live_map_retention, S.LIVE_MAP_RETENTION_SQL),
     (S.latest_per_cell, S.LATEST_PER_CELL_SQL),
     (S.active_cells, S.ACTIVE_CELLS_SQL),
     (S.peak_activity, S.PEAK_ACTIVITY_SQL),
@@ -69,6 +74,8 @@ STREAMS = [
     (T.windowed_top_words, Q.STREAM_WINDOWED_TOP_WORDS_SQL),
     (T.deduplicate_posts, Q.STREAM_DEDUPLICATE_POSTS_SQL),
     (T.stream_cell_totals, Q.STREAM_CELL_TOTALS_SQL),
+    (T.live_map_rejects, Q.STREAM_LIVE_MAP_REJECTS_SQL),
+    (T.cell_activity_anomalies, Q.STREAM_CELL_ACTIVITY_ANOMALIES_SQL),
     (T.stream_recent_points, Q.STREAM_RECENT_POINTS_SQL),
     (T.stream_activity_snapshot, Q.STREAM_ACTIVITY_SNAPSHOT_SQL),
     (T.stream_text_activity_snapshot, Q.STREAM_TEXT_ACTIVITY_SNAPSHOT_SQL),
