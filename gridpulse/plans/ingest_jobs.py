@@ -20,8 +20,13 @@ from gridpulse.workspace import new_run_dir
 
 def clean_posts(raw: DataFrame) -> DataFrame:
     """Raw posts as the posts table: one row per post_id, position flattened and validated."""
+    return flat_posts(raw.dropDuplicates(["post_id"]))
+
+
+def flat_posts(raw: DataFrame) -> DataFrame:
+    """Each row of the raw feed with the columns of the posts table; an unusable position becomes null."""
     ok = has_position() & valid_position()
-    return raw.dropDuplicates(["post_id"]).select(
+    return raw.select(
         "post_id",
         F.col("created_at").alias("ts"),
         F.when(ok, F.col("geo.lat")).alias("lat"),
@@ -45,6 +50,9 @@ INGEST_POSTS_SQL = """SELECT post_id, any_value(created_at) AS ts,
   any_value(text) AS text
 FROM geo_posts GROUP BY post_id"""
 
+# The same without posts that a delete notice names.
+PURGE_DELETED_POSTS_SQL = f"SELECT * FROM ({INGEST_POSTS_SQL}) WHERE post_id NOT IN (SELECT post_id FROM post_deletes)"
+
 
 def parse_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text-feed line with its location parsed into ``lat, lon``."""

@@ -30,15 +30,16 @@ from gridpulse.functions.text import is_no_location
 from gridpulse.operators.alerts import activity_alerts
 from gridpulse.operators.boxes import box_buckets, inside, point_bucket
 from gridpulse.operators.words import stop_word_set
+from gridpulse.plans.ingest_jobs import flat_posts
 from gridpulse.sources.lines import parse_coordinates
 from gridpulse.sources.posts import reject_reason, within_late_limit
-from gridpulse.sources.tables import read_table, table_path
+from gridpulse.sources.tables import read_stream, read_table, table_path
 from gridpulse.sources.update_log import latest_per_cell
 from gridpulse.streaming import activity as stream_activity
-from gridpulse.streaming import feeds, live_map, totals
+from gridpulse.streaming import feeds, live_map, purge, totals
 from gridpulse.streaming.runner import run_available
 from gridpulse.streaming.words import RankingSink, window_word_counts
-from gridpulse.sources.schemas import GEO_POSTS, TICKS
+from gridpulse.sources.schemas import GEO_POSTS, POST_DELETES, TICKS
 from gridpulse.workspace import new_run_dir, table_exists
 
 
@@ -332,6 +333,29 @@ def deduplicate_posts(
     return spark.read.schema(GEO_POSTS).parquet(f"{root}/out")
 
 
+def purge_deleted_posts(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    notices: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep a clean posts table from which posts named by a delete notice are removed for good.
+
+    Posts and notices (``post_deletes``, or the folder ``notices``) are both read as streams. A
+    notice counts for copies of the post that come later too, also after a restart.
+    """
+    root = _root(spark, out_dir, "purge_deleted_posts")
+    posts = flat_posts(_posts(spark, tables_dir, source, max_files_per_trigger)).withColumn("deleted", F.lit(False))
+    deletes = read_stream(spark, notices or table_path(tables_dir, "post_deletes"), POST_DELETES, max_files_per_trigger)
+    rows = posts.unionByName(deletes.select("post_id", F.lit(True).alias("deleted")), allowMissingColumns=True)
+    sink = purge.PurgeSink(root)
+    run_available(rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint"))
+    sink.remove_replaced()
+    return purge.stored_posts(spark, root).drop("day")
+
+
 def stream_cell_totals(
     spark: SparkSession,
     tables_dir: str,

@@ -95,6 +95,9 @@ PLACES = T.StructType(
     ]
 )
 
+# Notices that a post was deleted; one may come before its post.
+POST_DELETES = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("deleted_at", T.TimestampType())])
+
 # Clean posts table written by the ingest jobs.
 POSTS = T.StructType(
     [
@@ -119,4 +122,5 @@ TABLE_SCHEMAS = {
     "stop_words": STOP_WORDS,
     "post_places": POST_PLACES,
     "places": PLACES,
+    "post_deletes": POST_DELETES,
 }

@@ -73,6 +73,7 @@ STREAMS = [
     (T.box_sliding_activity, Q.STREAM_BOX_SLIDING_ACTIVITY_SQL),
     (T.windowed_top_words, Q.STREAM_WINDOWED_TOP_WORDS_SQL),
     (T.deduplicate_posts, Q.STREAM_DEDUPLICATE_POSTS_SQL),
+    (T.purge_deleted_posts, I.PURGE_DELETED_POSTS_SQL),
     (T.stream_cell_totals, Q.STREAM_CELL_TOTALS_SQL),
     (T.live_map_rejects, Q.STREAM_LIVE_MAP_REJECTS_SQL),
     (T.cell_activity_anomalies, Q.STREAM_CELL_ACTIVITY_ANOMALIES_SQL),

@@ -9,8 +9,9 @@ from gridpulse.operators import activity
 from gridpulse.plans import stream_jobs
 from gridpulse.sources.posts import accepted_posts, within_late_limit
 from gridpulse.sources.update_log import latest_per_cell
-from gridpulse.sources.schemas import GEO_POSTS
+from gridpulse.sources.schemas import GEO_POSTS, POST_DELETES
 from gridpulse.streaming.live_map import LiveMapSink, read_snapshot, read_update_log
+from gridpulse.streaming.purge import superseded_days
 from tests.builders import CELL_POINTS, at, post, posts_df, utc, write_files
 from tests.test_windows import expected_sliding
 
@@ -135,6 +136,28 @@ def test_dedup_survives_restart(spark, scratch):
     assert sorted(r.post_id for r in clean.collect()) == [1, 2, 3]
 
 
+def test_deleted_posts_stay_away(spark, scratch):
+    posts, notices, out = f"{scratch}/feed", f"{scratch}/notices", f"{scratch}/job"
+    day = 86_400
+    run = lambda: sorted(
+        r.post_id
+        for r in stream_jobs.purge_deleted_posts(
+            spark, "unused", out, source=posts, notices=notices, max_files_per_trigger=1
+        ).collect()
+    )
+    notice = lambda post_id: [(post_id, at(9))]
+    write_files(spark, posts, [[post(1, 471, 0), post(2, 669, 1)], [post(3, 471, day), post(4, 471, 2 * day)], [post(1, 471, 0)]])
+    write_files(spark, notices, [notice(5), notice(1), notice(99), notice(4)], POST_DELETES)
+    assert run() == [2, 3]  # 1 was stored, then deleted, then delivered again; 4 was alone on its day
+    write_files(spark, posts, [[post(5, 471, 3), post(6, 471, day), post(4, 471, 2 * day)]])
+    write_files(spark, notices, [notice(3)], POST_DELETES)
+    assert run() == [2, 6]  # the notice for 5 came first
+    assert run() == [2, 6]
+    left = {(r.batch, r.day) for r in spark.read.parquet(f"{out}/posts").select("batch", F.col("day").cast("string")).distinct().collect()}
+    replaced = {(r.batch, r.day) for r in superseded_days(spark, out).collect()}
+    assert len(left - replaced) == 2 and all(batch < 4 for batch, _ in left & replaced)
+
+
 def test_live_map_snapshot_and_log(spark, scratch, feed_dir):
     folder, rows = feed_dir
     out = f"{scratch}/live"
