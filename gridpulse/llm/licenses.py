@@ -86,8 +86,8 @@ def find_notices(text: bytes, notices: dict[str, str] = NOTICES) -> list[dict]:
             at = text.find(seed)
             while at >= 0:
                 around = max(0, at - place - allowed)
-                if around // (allowed + 1) not in tried:
-                    tried.add(around // (allowed + 1))
+                if around not in tried:
+                    tried.add(around)
                     match = pattern.search(text, around, at - place + length + allowed)
                     if match:
                         errors = sum(match.fuzzy_counts)

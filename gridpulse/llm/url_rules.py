@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Parts that the hosts are dealt over. Every part gets all rules, so a domain with a third of all hosts is split too.
-PARTS = 32
-
 
 def host_of(url: Column) -> Column:
     """From the first ``://`` to ``/``, ``?``, ``#`` or the end, with A-Z in lower case; empty without ``://``."""
@@ -42,12 +39,16 @@ def _sorted_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, "\\.")), "."), F.lit("."))
 
 
-def fitting_rules(hosts: DataFrame, rules: DataFrame, parts: int = PARTS) -> DataFrame:
+def fitting_rules(hosts: DataFrame, rules: DataFrame, parts: int | None = None) -> DataFrame:
     """``host, head, rule, action``: the longest rule for each distinct ``host`` and path beginning ``head``.
 
     A rule ``host/path`` fits its host and all subdomains where the path starts with the
     rule's. Of rules that are equal, a block counts. Rows that no rule fits are left out.
+
+    The hosts are dealt over ``parts`` sweeps, by default as many as the session has shuffle
+    partitions. Every part gets all rules, so a domain with a third of all hosts is split too.
     """
+    parts = parts or int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rules = rules.where("rule is not null and action is not null").groupBy("rule").agg(F.max("action").alias("action"))
     rules = rules.select(
         "rule", "action", F.substring_index("rule", "/", 1).alias("host"), F.expr("substring(rule, greatest(instr(rule, '/'), 1))").alias("path")
@@ -76,7 +77,7 @@ def fitting_rules(hosts: DataFrame, rules: DataFrame, parts: int = PARTS) -> Dat
     return found.groupBy("host", "head").agg(longest).select("host", "head", "fit.rule", "fit.action")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", parts: int = PARTS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", parts: int | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, the ``rule`` that fits each ``url``, and its ``verdict``.
 
     Without a fitting rule ``rule`` is null and the verdict is ``default``; a null URL has
