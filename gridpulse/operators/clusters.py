@@ -42,10 +42,9 @@ def connected_cells(active: DataFrame, cell_deg: int = CELL_DEG) -> DataFrame:
     round's plan the same size.
     """
     cells = cut_lineage(active.select(F.col("cell_id").cast("int").alias("cell_id")).distinct())
-    edges = (
+    edges = cut_lineage(
         cells.select("cell_id", F.explode(neighbour_ids(cell_deg)).alias("nbr"))
         .join(cells.select(F.col("cell_id").alias("nbr")), "nbr")
-        .cache()
     )
     labels = cells.select("cell_id", F.col("cell_id").alias("label"))
     total = labels.agg(F.sum("label")).first()[0]

@@ -106,8 +106,11 @@ def ingest_post_messages(spark: SparkSession, tables_dir: str, out_dir: str | No
     parsed = msg_ops.parse_messages(read_table(spark, tables_dir, "feed_messages")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    msg_ops.message_posts(parsed).write.mode("errorifexists").parquet(f"{out}/posts")
-    msg_ops.message_rejects(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    try:
+        msg_ops.message_posts(parsed).write.mode("errorifexists").parquet(f"{out}/posts")
+        msg_ops.message_rejects(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/posts")
 
 

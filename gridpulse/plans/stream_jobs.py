@@ -29,6 +29,7 @@ from gridpulse.functions.projection import mercator_x, mercator_y
 from gridpulse.functions.text import is_no_location
 from gridpulse.operators.alerts import activity_alerts
 from gridpulse.operators.boxes import box_buckets, inside, point_bucket
+from gridpulse.operators.hotspot_tracks import track_hotspots
 from gridpulse.operators.words import stop_word_set
 from gridpulse.plans.ingest_jobs import flat_posts
 from gridpulse.sources.lines import parse_coordinates
@@ -46,6 +47,8 @@ from gridpulse.workspace import new_run_dir, table_exists
 # Event time that windowed jobs wait for posts that arrive out of order.
 WAIT_SECONDS = 86_400
 
+HOTSPOTS = "window_end TIMESTAMP, cell_id INT, activity BIGINT, born_at TIMESTAMP, born_cell INT"
+
 
 def _root(spark, out_dir, job):
     return (out_dir or new_run_dir(spark, job)).rstrip("/")
@@ -239,6 +242,41 @@ def box_sliding_activity(
     return spark.read.parquet(f"{root}/out")
 
 
+def stream_hotspot_clusters(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    late_limit_seconds: int = LATE_LIMIT_SECONDS,
+    min_posts: int = 1,
+    close: bool = True,
+    wait_seconds: int = WAIT_SECONDS,
+) -> DataFrame:
+    """Connected hot spots every 3 s, each with an id that it keeps while it grows, moves, merges or splits.
+
+    The stream appends closed windows (``out``). Their hot spots are then appended to
+    ``hotspots``, going on from the ids of the last window that an earlier run has written.
+    """
+    root = _root(spark, out_dir, "stream_hotspot_clusters")
+    windows = sliding_activity(
+        spark, tables_dir, root, source, max_files_per_trigger, late_limit_seconds, close, wait_seconds
+    )
+    active, known = windows.where(F.col("activity") >= min_posts), None
+    if table_exists(spark, f"{root}/hotspots", HOTSPOTS):
+        done = spark.read.schema(HOTSPOTS).parquet(f"{root}/hotspots")
+        at = F.unix_micros("window_end")
+        last = done.agg(F.max(at)).first()[0]
+        if last is not None:
+            known = done.where(at == last)
+            active = active.where(at >= last)
+    found = track_hotspots(active, known)
+    if known is not None:
+        found = found.where(at > last)
+    found.write.mode("append").parquet(f"{root}/hotspots")
+    return spark.read.schema(HOTSPOTS).parquet(f"{root}/hotspots")
+
+
 def cell_activity_anomalies(
     spark: SparkSession,
     tables_dir: str,
