@@ -61,6 +61,11 @@ def _windows(words: str, step: int) -> Column:
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, WINDOW)).alias("hash")))
 
 
+def _templates(docs: DataFrame) -> DataFrame:
+    words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
+    return words.select("doc_id", "words", template(F.col("words")).alias("template"))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``doc_id, item_id, first_word, share``: texts that hold a benchmark item, one row for each pair.
 
@@ -76,10 +81,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
         .where(F.size(literals) >= FEWEST_LITERALS)
         .select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"))
     )
-    texts = docs.where("doc_id is not null").select("doc_id", plain_words(F.col("text")).alias("words"))
-    texts = texts.select("doc_id", "words", template(F.col("words")).alias("template"))
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
     places = (
-        texts.select("doc_id", F.explode(_windows("template", STEP)).alias("w"))
+        _templates(docs).select("doc_id", F.explode(_windows("template", STEP)).alias("w"))
         .select("doc_id", "w.at", "w.hash")
         .join(wanted, "hash")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("before"))
@@ -90,6 +94,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     places = docs.sparkSession.read.parquet(path)
 
     # Lay the item over the text: pairs of (template word, value) on either side.
+    texts = _templates(docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi"))
     laid = texts.join(places, "doc_id").join(items, "item_id")
     pair = lambda t, i: F.when(
         F.get("template", F.col("before") + i) == t,
