@@ -2,8 +2,8 @@
 
 Every word is turned into a template word: a number, a unit and a name become placeholders
 of their type, anything else is taken in lower case. Windows of template words are joined by hash
-with those of the benchmark. Where one matches, the whole question is laid over the text: most
-template words must agree, and each name, number or unit of the question must stand for the
+with those of the benchmark. Where some match, the whole question is laid over the text, with room for
+added and dropped words: most template words must agree, and each name, number or unit of the question must stand for the
 same value wherever it comes up, as it does when someone has only changed the parameters.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.workspace import new_run_dir
+from gridpulse.workspace import broadcast_checked, new_run_dir
 
 #: Words in a window, and words from one window of a text to the next.
 WINDOW = 6
@@ -21,6 +21,10 @@ STEP = 3
 FEWEST_LITERALS = 3
 #: Share of a question's template words that a text must repeat in place.
 LEAST_SHARE = 0.5
+#: Words between where a matching window puts a word of the question and where it may stand.
+MOST_SHIFT = 4
+#: Windows of a benchmark that every executor may hold at once.
+MOST_BROADCAST = 1_000_000
 
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds "
@@ -54,18 +58,60 @@ def template(words: Column) -> Column:
     return F.transform(words, canonical)
 
 
-def _windows(words: str, step: int) -> Column:
-    """``at, hash`` of the windows of an array column; none if it is shorter than a window."""
-    last = F.size(words) - (WINDOW - 1)
-    starts = F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(step)))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, WINDOW)).alias("hash")))
-
-
 def _templates(docs: DataFrame) -> DataFrame:
     words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
     return words.select("doc_id", "words", template(F.col("words")).alias("template"))
 
 
+def _window_hash(hashes: str, start: Column) -> Column:
+    """Hash of the window that begins at ``start`` (from 0) of an array of word hashes."""
+    return F.xxhash64(*[F.get(hashes, start + i) for i in range(WINDOW)])
+
+
+def _starts(words: str, step: int = 1) -> Column:
+    """Where the windows of an array begin; null if it is shorter than a window."""
+    last = F.size(words) - WINDOW
+    return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
+
+
+def _is_slot(word: Column) -> Column:
+    return word.isin("#", "%", "@")
+
+
+def _lay(pairs: DataFrame) -> DataFrame:
+    """Adds ``agreed``, the words of the item that stand in the text: ``item, text, kind``.
+
+    Added and dropped words shift what follows them, so each word of the item is looked for where
+    the closest matching window puts it, and up to ``MOST_SHIFT`` words from there if its
+    neighbours stand there too. Only windows about as far into the text as ``before`` count, so
+    that two copies in one text are not mixed.
+    """
+    near = F.filter("hits", lambda h: F.abs(h["before"] - F.col("before")) < F.size("item_template"))
+
+    def closest(_: Column, i: Column) -> Column:
+        away = lambda h: F.greatest(h["item_at"] - i, i - h["item_at"] - (WINDOW - 1), F.lit(0))
+        order = lambda h: F.struct(away(h), F.abs(h["before"] - F.col("before")), h["before"].alias("before"))
+        return F.array_min(F.transform("near", order))["before"]
+
+    def same(shift: int, i: Column, step: int = 0) -> Column:
+        there = F.get("template", F.get("closest", i) + i + (shift + step))
+        return F.coalesce(there == F.get("item_template", i + step), F.lit(False))
+
+    def in_run(shift: int, i: Column) -> Column:
+        before, after = same(shift, i, -1), same(shift, i, 1)
+        return same(shift, i) & ((before & after) | (before & same(shift, i, -2)) | (after & same(shift, i, 2)))
+
+    shifts = sorted(range(-MOST_SHIFT, MOST_SHIFT + 1), key=abs)
+    place = lambda _, i: F.get("closest", i) + i + F.coalesce(*[F.when(in_run(s, i), s) for s in shifts], F.when(same(0, i), 0))
+    pair = lambda t, i: F.when(
+        F.get("places", i).isNotNull(),
+        F.struct(F.get("item_words", i).alias("item"), F.get("words", F.get("places", i)).alias("text"), t.alias("kind")),
+    )
+    laid = pairs.withColumn("near", near).withColumn("closest", F.transform("item_template", closest))
+    laid = laid.withColumn("places", F.transform("item_template", place))
+    return laid.withColumn("agreed", F.array_compact(F.transform("item_template", pair)))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``doc_id, item_id, first_word, share``: texts that hold a benchmark item, one row for each pair.
 
@@ -75,36 +121,33 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     """
     items = benchmark.where("item_id is not null").select("item_id", plain_words(F.col("text")).alias("item_words"))
     items = items.select("item_id", "item_words", template(F.col("item_words")).alias("item_template")).distinct()
-    literals = F.filter(F.slice("item_template", F.col("w.at"), WINDOW), lambda t: ~t.isin("#", "%", "@"))
+    literals = F.filter(F.slice("item_template", F.col("item_at") + 1, WINDOW), lambda t: ~_is_slot(t))
+    hashes = lambda words: F.transform(words, lambda t: F.xxhash64(t)).alias("hashes")
     wanted = (
-        items.select("item_id", "item_template", F.explode(_windows("item_template", 1)).alias("w"))
+        items.select("item_id", "item_template", hashes("item_template"), F.explode(_starts("item_template")).alias("item_at"))
         .where(F.size(literals) >= FEWEST_LITERALS)
-        .select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"))
+        .select("item_id", "item_at", _window_hash("hashes", F.col("item_at")).alias("hash"))
     )
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    places = (
-        _templates(docs).select("doc_id", F.explode(_windows("template", STEP)).alias("w"))
-        .select("doc_id", "w.at", "w.hash")
-        .join(wanted, "hash")
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("before"))
-        .distinct()
+    hits = (
+        _templates(docs).select("doc_id", hashes("template"))
+        .select("doc_id", "hashes", F.explode(_starts("hashes", STEP)).alias("at"))
+        .select("doc_id", "at", _window_hash("hashes", F.col("at")).alias("hash"))
+        .join(broadcast_checked(wanted, MOST_BROADCAST), "hash")
+        .groupBy("doc_id", "item_id")
+        .agg(F.collect_set(F.struct((F.col("at") - F.col("item_at")).alias("before"), "item_at")).alias("hits"))
     )
     path = new_run_dir(docs.sparkSession, "benchmark_leaks")
-    places.write.parquet(path)
-    places = docs.sparkSession.read.parquet(path)
+    hits.write.parquet(path)
+    hits = docs.sparkSession.read.parquet(path)
 
-    # Lay the item over the text: pairs of (template word, value) on either side.
-    texts = _templates(docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi"))
-    laid = texts.join(places, "doc_id").join(items, "item_id")
-    pair = lambda t, i: F.when(
-        F.get("template", F.col("before") + i) == t,
-        F.struct(F.get("item_words", i).alias("item"), F.get("words", F.col("before") + i).alias("text"), t.alias("kind")),
-    )
-    laid = laid.withColumn("agreed", F.array_compact(F.transform("item_template", pair)))
-    slots = F.array_distinct(F.filter("agreed", lambda p: p["kind"].isin("#", "%", "@")))
+    texts = _templates(docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi"))
+    pairs = texts.join(hits, "doc_id").join(items, "item_id")
+    laid = _lay(pairs.withColumn("before", F.explode(F.array_distinct("hits.before"))))
+    slots = F.array_distinct(F.filter("agreed", lambda p: _is_slot(p["kind"])))
     values = F.array_distinct(F.transform("slots", lambda p: F.struct(p["item"], p["kind"])))
     found = laid.withColumn("slots", slots).select(
-        "doc_id", "item_id", F.greatest("before", F.lit(0)).alias("first_word"),
+        "doc_id", "item_id", F.greatest(F.get("closest", F.lit(0)), F.lit(0)).alias("first_word"),
         (F.size("agreed") / F.size("item_template")).alias("share"), (F.size("slots") == F.size(values)).alias("consistent"),
     )
     best = F.max(F.struct("share", (-F.col("first_word")).alias("place"))).alias("best")

@@ -94,3 +94,19 @@ def test_leaks_with_changed_parameters(spark):
     assert found[1, 1].first_word == 31 and found[1, 1].share == 1
     assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {3, 6, 7, *(i for i, _ in ODD_ROWS)}
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0 == benchmark_leaks(docs, benchmark.limit(0)).count()
+
+
+def test_leaks_with_added_and_dropped_words(spark):
+    """Made-up questions with a few edits, which leave no half of them in one piece."""
+    item = prose(700, 28).split()
+    added = [*item[:7], "then", *item[7:14], "also", *item[14:21], "now", *item[21:]]
+    dropped = [*item[:7], *item[8:15], *item[16:23], *item[24:]]
+    short_parts = [*item[:6], "then", *item[6:10], "also", *item[10:14], "now", *item[14:18], "so", *item[18:22], "too", *item[22:]]
+    part = [*item[:9], *prose(701, 30).split()]
+    copies = [added, dropped, short_parts, part, [*added, *added]]
+    docs = documents(spark, [(i, f"{prose(710 + i, 30)} {' '.join(words)} {prose(720 + i, 30)}") for i, words in enumerate(copies)])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r for r in benchmark_leaks(docs, benchmark).collect()}
+    assert set(found) == {0, 1, 2, 4}
+    assert found[0].share == found[2].share == found[4].share == 1 and found[1].share == 25 / 28
+    assert {found[i].first_word for i in found} == {30}
