@@ -1,10 +1,11 @@
 """Benchmark questions in texts, also with other numbers, names or units.
 
 Every word is turned into a template word: a number, a unit and a name become placeholders
-of their type, anything else is taken in lower case. Windows of template words are joined by hash
-with those of the benchmark. Where some match, the whole question is laid over the text, with room for
-added and dropped words: most template words must agree, and each name, number or unit of the question must stand for the
-same value wherever it comes up, as it does when someone has only changed the parameters.
+of their type, anything else is taken in lower case. Every window of
+template words is looked up by hash among those of the benchmark. Where some match, the whole
+question is laid over the text, with room for added and dropped words: most template words must
+agree, and each name, number or unit of the question must stand for the same value wherever it
+comes up, as it does when someone has only changed the parameters.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 
 from gridpulse.workspace import broadcast_checked, new_run_dir
 
-#: Words in a window, and words from one window of a text to the next.
+#: Words in a window.
 WINDOW = 6
-STEP = 3
 #: A window of the benchmark is used if it has this many words that are no placeholders.
 FEWEST_LITERALS = 3
 #: Share of a question's template words that a text must repeat in place.
@@ -68,10 +68,10 @@ def _window_hash(hashes: str, start: Column) -> Column:
     return F.xxhash64(*[F.get(hashes, start + i) for i in range(WINDOW)])
 
 
-def _starts(words: str, step: int = 1) -> Column:
+def _starts(words: str) -> Column:
     """Where the windows of an array begin; null if it is shorter than a window."""
     last = F.size(words) - WINDOW
-    return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
+    return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
 
 
 def _is_slot(word: Column) -> Column:
@@ -83,31 +83,34 @@ def _lay(pairs: DataFrame) -> DataFrame:
 
     Added and dropped words shift what follows them, so each word of the item is looked for where
     the closest matching window puts it, and up to ``MOST_SHIFT`` words from there if its
-    neighbours stand there too. Only windows about as far into the text as ``before`` count, so
+    neighbours stand there too. Windows about as far into the text as ``before`` come first, so
     that two copies in one text are not mixed.
     """
-    near = F.filter("hits", lambda h: F.abs(h["before"] - F.col("before")) < F.size("item_template"))
 
     def closest(_: Column, i: Column) -> Column:
         away = lambda h: F.greatest(h["item_at"] - i, i - h["item_at"] - (WINDOW - 1), F.lit(0))
-        order = lambda h: F.struct(away(h), F.abs(h["before"] - F.col("before")), h["before"].alias("before"))
-        return F.array_min(F.transform("near", order))["before"]
+        off = lambda h: F.abs(h["before"] - F.col("before"))
+        order = lambda h: F.struct(off(h) >= F.size("item_template"), away(h), off(h), h["before"].alias("before"))
+        return F.array_min(F.transform("hits", order))["before"]
 
-    def same(shift: int, i: Column, step: int = 0) -> Column:
-        there = F.get("template", F.get("closest", i) + i + (shift + step))
+    def same(shift: Column, i: Column, step: int = 0) -> Column:
+        there = F.get("template", F.get("closest", i) + i + shift + step)
         return F.coalesce(there == F.get("item_template", i + step), F.lit(False))
 
-    def in_run(shift: int, i: Column) -> Column:
+    def in_run(shift: Column, i: Column) -> Column:
         before, after = same(shift, i, -1), same(shift, i, 1)
         return same(shift, i) & ((before & after) | (before & same(shift, i, -2)) | (after & same(shift, i, 2)))
 
-    shifts = sorted(range(-MOST_SHIFT, MOST_SHIFT + 1), key=abs)
-    place = lambda _, i: F.get("closest", i) + i + F.coalesce(*[F.when(in_run(s, i), s) for s in shifts], F.when(same(0, i), 0))
+    none, shifts = F.lit(0), F.array(*[F.lit(s) for s in sorted(range(-MOST_SHIFT, MOST_SHIFT + 1), key=abs)])
+    shift = lambda i: F.coalesce(
+        F.when(in_run(none, i), none), F.get(F.filter(shifts, lambda s: in_run(s, i)), none), F.when(same(none, i), none)
+    )
+    place = lambda _, i: F.get("closest", i) + i + shift(i)
     pair = lambda t, i: F.when(
         F.get("places", i).isNotNull(),
         F.struct(F.get("item_words", i).alias("item"), F.get("words", F.get("places", i)).alias("text"), t.alias("kind")),
     )
-    laid = pairs.withColumn("near", near).withColumn("closest", F.transform("item_template", closest))
+    laid = pairs.withColumn("closest", F.transform("item_template", closest))
     laid = laid.withColumn("places", F.transform("item_template", place))
     return laid.withColumn("agreed", F.array_compact(F.transform("item_template", pair)))
 
@@ -131,7 +134,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     hits = (
         _templates(docs).select("doc_id", hashes("template"))
-        .select("doc_id", "hashes", F.explode(_starts("hashes", STEP)).alias("at"))
+        .select("doc_id", "hashes", F.explode(_starts("hashes")).alias("at"))
         .select("doc_id", "at", _window_hash("hashes", F.col("at")).alias("hash"))
         .join(broadcast_checked(wanted, MOST_BROADCAST), "hash")
         .groupBy("doc_id", "item_id")
@@ -150,10 +153,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
         "doc_id", "item_id", F.greatest(F.get("closest", F.lit(0)), F.lit(0)).alias("first_word"),
         (F.size("agreed") / F.size("item_template")).alias("share"), (F.size("slots") == F.size(values)).alias("consistent"),
     )
-    best = F.max(F.struct("share", (-F.col("first_word")).alias("place"))).alias("best")
+    # A filter before the aggregation would be pushed down and lay every pair once more for each of its terms.
+    fits = F.col("consistent") & (F.col("share") >= least_share)
+    best = F.max(F.when(fits, F.struct("share", (-F.col("first_word")).alias("place")))).alias("best")
     return (
-        found.where(F.col("consistent") & (F.col("share") >= least_share))
-        .groupBy("doc_id", "item_id").agg(best)
+        found.groupBy("doc_id", "item_id").agg(best).where("best is not null")
         .select("doc_id", "item_id", (-F.col("best.place")).alias("first_word"), "best.share")
     )
 

@@ -110,3 +110,11 @@ def test_leaks_with_added_and_dropped_words(spark):
     assert set(found) == {0, 1, 2, 4}
     assert found[0].share == found[2].share == found[4].share == 1 and found[1].share == 25 / 28
     assert {found[i].first_word for i in found} == {30}
+
+
+def test_leaks_of_short_questions_wherever_they_begin(spark):
+    """A made-up question of one window, at each place of a text."""
+    question = "What is the capital of France?"
+    docs = documents(spark, [(i, f"{prose(730, i)} {question} {prose(731, 9)}") for i in range(7)])
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert {(r.doc_id, r.first_word, r.share) for r in benchmark_leaks(docs, benchmark).collect()} == {(i, i, 1.0) for i in range(7)}
