@@ -17,7 +17,7 @@ from gridpulse.workspace import broadcast_checked, new_run_dir
 
 #: Words in a window.
 WINDOW = 6
-#: A window of the benchmark is used if it has this many words that are no placeholders.
+#: A template window of the benchmark is used if it has this many words that are no placeholders.
 FEWEST_LITERALS = 3
 #: Share of a question's template words that a text must repeat in place.
 LEAST_SHARE = 0.5
@@ -63,14 +63,24 @@ def _templates(docs: DataFrame) -> DataFrame:
     return words.select("doc_id", "words", template(F.col("words")).alias("template"))
 
 
-def _window_hash(hashes: str, start: Column) -> Column:
-    """Hash of the window that begins at ``start`` (from 0) of an array of word hashes."""
-    return F.xxhash64(*[F.get(hashes, start + i) for i in range(WINDOW)])
+def _lower(words: Column) -> Column:
+    return F.transform(words, lambda w: F.lower(w))
 
 
-def _starts(words: str) -> Column:
-    """Where the windows of an array begin; null if it is shorter than a window."""
-    last = F.size(words) - WINDOW
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _window_hash(hashes: str, start: Column, plain: int) -> Column:
+    """Hash of the window that begins at ``start`` (from 0) of an array of word hashes.
+
+    It has ``plain`` plain words or, with 0, ``WINDOW`` template words.
+    """
+    return F.xxhash64(F.lit(plain), *[F.get(hashes, start + i) for i in range(plain or WINDOW)])
+
+
+def _starts(last: Column) -> Column:
+    """0 to ``last``; null if it is below 0."""
     return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
 
 
@@ -115,30 +125,52 @@ def _lay(pairs: DataFrame) -> DataFrame:
     return laid.withColumn("agreed", F.array_compact(F.transform("item_template", pair)))
 
 
+def _wanted(benchmark: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Items, the windows to look for (``item_id, item_at, hash``) and the lengths of those of plain words.
+
+    An item without a window of enough literals is looked for by its plain words: ``plain`` is the
+    length of their windows, 0 for other items, and ``item_template`` has the words themselves.
+    """
+    items = benchmark.where("item_id is not null").select("item_id", plain_words(F.col("text")).alias("item_words"))
+    items = items.where(F.size("item_words") > 0).distinct().withColumn("item_template", template(F.col("item_words")))
+    literals = lambda i: F.filter(F.slice("item_template", i + 1, WINDOW), lambda t: ~_is_slot(t))
+    starts = F.filter(_starts(F.size("item_template") - WINDOW), lambda i: F.size(literals(i)) >= FEWEST_LITERALS)
+    items = items.withColumn("starts", F.coalesce(starts, F.array().cast("array<int>")))
+    items = items.withColumn("plain", F.when(F.size("starts") > 0, 0).otherwise(F.least(F.size("item_words"), F.lit(WINDOW))))
+    is_plain = F.col("plain") > 0
+    items = items.select(
+        "item_id", "item_words", "plain",
+        F.when(is_plain, _lower(F.col("item_words"))).otherwise(F.col("item_template")).alias("item_template"),
+        F.when(is_plain, _starts(F.size("item_words") - F.col("plain"))).otherwise(F.col("starts")).alias("starts"),
+    )
+    lengths = sorted(r.plain for r in items.where("plain > 0").select("plain").distinct().collect())
+    at = F.col("item_at")
+    wanted = items.select("item_id", "plain", _hashes(F.col("item_template")).alias("hashes"), F.explode("starts").alias("item_at"))
+    key = F.coalesce(*[F.when(F.col("plain") == n, _window_hash("hashes", at, n)) for n in (0, *lengths)])
+    return items.drop("starts"), wanted.select("item_id", "item_at", key.alias("hash")), lengths
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``doc_id, item_id, first_word, share``: texts that hold a benchmark item, one row for each pair.
 
     ``first_word`` (from 0) is where the item begins in the text and ``share`` how much of
-    its template stands there. Rows without an id or a text, and items of fewer than
-    ``WINDOW`` words, have no match.
+    its template stands there. Items too short for a template, or with too few words besides
+    numbers, units and names, are looked for by their plain words. Rows without an id or a text
+    have no match.
     """
-    items = benchmark.where("item_id is not null").select("item_id", plain_words(F.col("text")).alias("item_words"))
-    items = items.select("item_id", "item_words", template(F.col("item_words")).alias("item_template")).distinct()
-    literals = F.filter(F.slice("item_template", F.col("item_at") + 1, WINDOW), lambda t: ~_is_slot(t))
-    hashes = lambda words: F.transform(words, lambda t: F.xxhash64(t)).alias("hashes")
-    wanted = (
-        items.select("item_id", "item_template", hashes("item_template"), F.explode(_starts("item_template")).alias("item_at"))
-        .where(F.size(literals) >= FEWEST_LITERALS)
-        .select("item_id", "item_at", _window_hash("hashes", F.col("item_at")).alias("hash"))
-    )
+    items, wanted, lengths = _wanted(benchmark)
     docs = docs.where("doc_id is not null").select("doc_id", "text")
+    words = _templates(docs).select(
+        "doc_id", _hashes(F.col("template")).alias("template"), *[_hashes(_lower(F.col("words"))).alias("words")] * bool(lengths)
+    )
+    at = F.col("at")
+    keys = [_window_hash("template", at, 0), *[_window_hash("words", at, n) for n in lengths]]
     hits = (
-        _templates(docs).select("doc_id", hashes("template"))
-        .select("doc_id", "hashes", F.explode(_starts("hashes")).alias("at"))
-        .select("doc_id", "at", _window_hash("hashes", F.col("at")).alias("hash"))
+        words.select("*", F.explode(_starts(F.size("template") - 1)).alias("at"))
+        .select("doc_id", "at", F.explode(F.array(*keys)).alias("hash"))
         .join(broadcast_checked(wanted, MOST_BROADCAST), "hash")
         .groupBy("doc_id", "item_id")
-        .agg(F.collect_set(F.struct((F.col("at") - F.col("item_at")).alias("before"), "item_at")).alias("hits"))
+        .agg(F.collect_set(F.struct((at - F.col("item_at")).alias("before"), "item_at")).alias("hits"))
     )
     path = new_run_dir(docs.sparkSession, "benchmark_leaks")
     hits.write.parquet(path)
@@ -146,6 +178,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
 
     texts = _templates(docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi"))
     pairs = texts.join(hits, "doc_id").join(items, "item_id")
+    is_plain = F.col("plain") > 0
+    pairs = pairs.withColumn("template", F.when(is_plain, _lower(F.col("words"))).otherwise(F.col("template")))
+    # Where one window of plain words is the whole item, all places are alike.
+    whole = is_plain & (F.col("plain") == F.size("item_words"))
+    pairs = pairs.withColumn("hits", F.when(whole, F.array(F.array_min("hits"))).otherwise(F.col("hits")))
     laid = _lay(pairs.withColumn("before", F.explode(F.array_distinct("hits.before"))))
     slots = F.array_distinct(F.filter("agreed", lambda p: _is_slot(p["kind"])))
     values = F.array_distinct(F.transform("slots", lambda p: F.struct(p["item"], p["kind"])))

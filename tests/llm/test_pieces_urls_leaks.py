@@ -90,9 +90,9 @@ def test_leaks_with_changed_parameters(spark):
     ]
     docs = documents(spark, rows)
     found = {(r.doc_id, r.item_id): r for r in benchmark_leaks(docs, benchmark).collect()}
-    assert set(found) == {(1, 1), (2, 1), (4, 2), (5, 2)}
+    assert set(found) == {(1, 1), (2, 1), (4, 2), (5, 2), (7, 3)}
     assert found[1, 1].first_word == 31 and found[1, 1].share == 1
-    assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {3, 6, 7, *(i for i, _ in ODD_ROWS)}
+    assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {3, 6, *(i for i, _ in ODD_ROWS)}
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0 == benchmark_leaks(docs, benchmark.limit(0)).count()
 
 
@@ -118,3 +118,14 @@ def test_leaks_of_short_questions_wherever_they_begin(spark):
     docs = documents(spark, [(i, f"{prose(730, i)} {question} {prose(731, 9)}") for i in range(7)])
     benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
     assert {(r.doc_id, r.first_word, r.share) for r in benchmark_leaks(docs, benchmark).collect()} == {(i, i, 1.0) for i in range(7)}
+
+
+def test_leaks_of_questions_without_a_template(spark):
+    """Made-up questions of few words, or of hardly any but numbers and names."""
+    items = ["Calculate 12 + 7 - 5 * 3", "Compute 15 * 4 + 20 * 3 = ?", "What is 345 + 678?", "Who wrote Hamlet?"]
+    other = ["Calculate 13 + 8 - 6 * 4", "What is 346 + 678?", "Who wrote Faust?"]
+    docs = documents(spark, [(i, f"{prose(740 + i, 7 + i)} {text} {text if i % 2 else ''} {prose(750, 9)}") for i, text in enumerate(items + other)])
+    docs = docs.union(documents(spark, [(99, items[3])], odd=False))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.share) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert found == {*((i, i, 7 + i, 1.0) for i in range(4)), (99, 3, 0, 1.0)}
