@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+#: How many of its last progress reports a query keeps.
+PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
+
 
 def run_available(writer: DataStreamWriter, may_drop: bool = True) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait until it has
@@ -12,8 +15,14 @@ def run_available(writer: DataStreamWriter, may_drop: bool = True) -> StreamingQ
     With ``may_drop=False`` it fails if rows came later than the stream waits, which
     would be missing from its output.
     """
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    conf = writer._spark.conf
+    kept = conf.get(PROGRESS_KEPT)
+    conf.set(PROGRESS_KEPT, 2**31 - 1)  # late rows are reported batch by batch, and a long feed has many
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        conf.set(PROGRESS_KEPT, kept)
     err = query.exception()
     if err is not None:
         raise err

@@ -297,6 +297,21 @@ def test_posts_too_late_to_count_stop_the_run(spark, scratch):
         stream_jobs.sliding_activity(spark, "unused", out, source=src)
 
 
+def test_posts_too_late_in_an_early_batch_stop_the_run(spark, scratch):
+    days = 86_400
+    times = [9 * days, 9 * days + 1, 9 * days + 2, 0, *range(9 * days + 3, 9 * days + 7)]
+    write_files(spark, f"{scratch}/feed", [[post(i, 471, s)] for i, s in enumerate(times)])
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, 3)  # so that a few files are a long feed
+    try:
+        with pytest.raises(RuntimeError, match="came after their windows had closed"):
+            stream_jobs.sliding_activity(spark, "unused", f"{scratch}/job", source=f"{scratch}/feed", max_files_per_trigger=1)
+        assert spark.conf.get(kept) == "3"
+    finally:
+        spark.conf.set(kept, before)
+
+
 def test_a_clock_set_back_loses_no_post(spark, scratch):
     """Batches are told apart by whether a post was seen before, not by the order of their times."""
     sink = LiveMapSink(f"{scratch}/map")
