@@ -368,7 +368,7 @@ def deduplicate_posts(
     run_available(
         raw.writeStream.foreachBatch(totals.CleanPostsSink(root)).option("checkpointLocation", f"{root}/checkpoint")
     )
-    return spark.read.schema(GEO_POSTS).parquet(f"{root}/out")
+    return spark.read.schema(GEO_POSTS).parquet(f"{root}/out").select(*GEO_POSTS.fieldNames())
 
 
 def purge_deleted_posts(
