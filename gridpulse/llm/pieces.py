@@ -10,7 +10,8 @@ bounded by the longest piece and not by the text. This gives the ids that mergin
 gives, without holding the text as one list of symbols.
 
 No piece reaches from a letter into the blank before the next word, so boundaries before
-blanks are always final, and the ids of a frequent word are kept for the next time.
+blanks are always final, and the ids of a word are kept for the next time. New words are taken in
+sorted order, so that a beginning they share is searched once.
 """
 
 from __future__ import annotations
@@ -26,12 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridpulse.llm.texts import small_batches
+from gridpulse.llm.texts import cuts, small_batches
 
 BLANK = "▁"
-#: Words whose ids a worker remembers (twice as many at most), and characters in such a word.
+#: Words whose ids a worker remembers from slice to slice (twice as many and a slice's own at most), characters in such
+#: a word, and pairs of pieces.
 REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 40
+REMEMBERED_PAIRS = 500_000
+#: Bytes of text encoded at once.
+SLICE_BYTES = 4 << 20
 #: Stands for a character that is no piece, and for the start of a text.
 _NO_PIECE = 0xFFFFFFFF
 #: Positions between two looks for a final boundary.
@@ -56,8 +61,10 @@ class Pieces:
         self.id_of = {t: i for i, t in enumerate(self.text_of) if t is not None}
         self.score = {t: model.get_score(i) for t, i in self.id_of.items()}
         self.longest = max(map(len, self.id_of))
-        self._inside = {t[i : i + 2] for t in self.id_of for i in range(len(t) - 1)}
-        self.splits_at_blanks = not any(pair[0] != BLANK == pair[1] for pair in self._inside)
+        self.splits_at_blanks = not any(a != BLANK == b for t in self.id_of for a, b in zip(t, t[1:]))
+        # Every end of a piece, with its id if it is a piece itself; a longer end is only looked up if the shorter one is here.
+        self._ends = {t[i:]: -1 for t in self.id_of for i in range(len(t))} | self.id_of
+        self._packed = [np.int32(i).tobytes() for i in range(size)]
         self._apart: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}  # what was known when that last got full
@@ -79,9 +86,23 @@ class Pieces:
         found = self._apart[pair] = self._merged("".join(wanted)) == wanted
         return found
 
+    def _last_piece(self, text: str, end: int, pieces: list[int]) -> tuple[int, int]:
+        """The piece that ends at ``end`` and its length; ``pieces`` are those that end at each position before."""
+        ends, apart = self._ends, self._apart
+        for size in range(1, len(pieces) + 1):
+            piece = ends.get(text[end - size : end])
+            if piece is None:
+                break
+            if piece >= 0:
+                pair = pieces[-size] << 32 | piece
+                fits = apart.get(pair)
+                if fits or fits is None and self._leaves_apart(pair):
+                    return piece, size
+        return _NO_PIECE, 1
+
     def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of ``text``, whose blanks are ``BLANK``, in parts that are final."""
-        apart, id_of, longest = self._apart, self.id_of, self.longest
+        longest = self.longest
         begin = 0
         pieces, sizes = [_NO_PIECE], [0]  # the piece that ends at begin, begin + 1, ..., and its length
 
@@ -97,15 +118,7 @@ class Pieces:
 
         for end in range(1, len(text) + 1):
             at = end - begin
-            for size in range(1, min(longest, at) + 1):
-                piece = id_of.get(text[end - size : end])
-                if piece is not None:
-                    pair = pieces[at - size] << 32 | piece
-                    fits = apart.get(pair)
-                    if fits or fits is None and self._leaves_apart(pair):
-                        break
-            else:
-                piece, size = _NO_PIECE, 1
+            piece, size = self._last_piece(text, end, pieces)
             pieces.append(piece)
             sizes.append(size)
             if end % COMMIT_EVERY == 0:
@@ -121,39 +134,44 @@ class Pieces:
                     begin += final
         yield path(len(text) - begin)
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word. It is first cut where no piece could reach across, as often before punctuation."""
-        if word in self._before:
-            return self._remember(word, self._before[word])
-        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self._inside]
-        if cuts:
-            parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
-            ids = b"".join([self._known.get(p) or self._remember(p, self._part(p)) for p in parts])
-        else:
-            ids = self._part(word)
-        return self._remember(word, ids)
-
-    def _part(self, part: str) -> bytes:
-        return b"".join([np.array(ids, np.int32).tobytes() for ids in self.stream(part)])
-
-    def _remember(self, word: str, ids: bytes) -> bytes:
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self._known) >= REMEMBERED_WORDS:
-                self._before, self._known = self._known, {}
-            self._known[word] = ids
-        return ids
+    def _learn(self, words: list[str]) -> None:
+        """Find the ids of sorted short words; each starts from the back pointers of the beginning it shares with the last."""
+        last, pieces, ids = "", [_NO_PIECE], [b""]
+        for word in words:
+            shared = 0
+            for a, b in zip(word, last):
+                if a != b:
+                    break
+                shared += 1
+            del pieces[shared + 1 :], ids[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                piece, size = self._last_piece(word, end, pieces)
+                own = b"".join([self._packed[self.byte_ids[b]] for b in word[end - 1].encode()]) if piece == _NO_PIECE else self._packed[piece]
+                ids.append(ids[-size] + own)
+                pieces.append(piece)
+            self._known[word], last = ids[-1], word
 
     def forget_old(self) -> None:
         """Give up what only the older half of the memory knows."""
         self._before = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids as 32-bit numbers, one after the other."""
-        if not text:
-            return b""
-        text = BLANK + text.replace(" ", BLANK)
-        words = re.findall(f"{BLANK}+[^{BLANK}]*", text) if self.splits_at_blanks else [text]
-        return b"".join([self._known.get(w) or self._word(w) for w in words])
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit numbers, one after the other."""
+        if len(self._known) >= REMEMBERED_WORDS:
+            self._before, self._known = self._known, {}
+        if len(self._apart) >= REMEMBERED_PAIRS:
+            self._apart.clear()
+        marked = [BLANK + t.replace(" ", BLANK) if t else "" for t in texts]
+        split = re.compile(f"{BLANK}+[^{BLANK}]*").findall if self.splits_at_blanks else lambda t: [t]
+        words = [split(t) if t else [] for t in marked]
+        new = {w for own in words for w in own if w not in self._known and len(w) <= REMEMBERED_LENGTH}
+        seen = new & self._before.keys()
+        self._known |= {w: self._before[w] for w in seen}
+        self._learn(sorted(new - seen))
+        return [b"".join([self._known[w] if w in self._known else self._long(w) for w in own]) for own in words]
+
+    def _long(self, word: str) -> bytes:
+        return b"".join([np.array(ids, np.int32).tobytes() for ids in self.stream(word)])
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -183,12 +201,12 @@ def encode_pieces(docs: DataFrame, model: bytes, column: str = "pieces") -> Data
         pieces = _loaded(model)
         for texts in batches:
             ends, exact, ids = np.zeros(len(texts) + 1, np.int32), np.zeros(len(texts), bool), bytearray()
-            for i, text in enumerate(texts):
-                text = text.as_py() or ""
-                own = pieces.encode(text)
-                ids += own
-                ends[i + 1] = len(ids) // 4
-                exact[i] = pieces.decode(np.frombuffer(own, np.int32).tolist()) == text
+            for part in cuts(texts, SLICE_BYTES):
+                whole = [text or "" for text in texts[part].to_pylist()]
+                for i, (text, own) in enumerate(zip(whole, pieces.encode(whole)), part.start):
+                    ids += own
+                    ends[i + 1] = len(ids) // 4
+                    exact[i] = pieces.decode(np.frombuffer(own, np.int32).tolist()) == text
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(ids, np.int32)))
             yield pa.StructArray.from_arrays([lists, pa.array(exact)], ["ids", "exact"])
         pieces.forget_old()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -11,20 +11,17 @@ def remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int, longest: int = 20_000) -> list[Row]:
-    """At most ``rows`` rows ``(doc_id, label, text)`` of ``docs``, chosen by a hash of their ids.
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int, each: int = 50) -> list[Row]:
+    """About ``rows`` rows ``(doc_id, label, text)`` of ``docs``, chosen by a hash of their ids.
 
-    ``labels`` has ``doc_id`` and ``label``; rows without either are left out, and so are
-    texts of over ``longest`` characters, so that at most ``rows * longest`` characters
-    reach the caller. The same tables always give the same sample.
+    ``labels`` has ``doc_id`` and ``label``; rows without either are left out. So that rare labels
+    are learned too, the first ``each`` rows of every label come on top, ``rows`` more at most. Texts are
+    whole. The same tables always give the same sample.
     """
-    chosen = (
-        labels.select("doc_id", "label")
-        .dropna()
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(rows)
-        .dropDuplicates(["doc_id"])
-    )
-    texts = docs.select("doc_id", "text").where(F.length("text") <= longest)
-    found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
-    return sorted(found.limit(rows).collect(), key=lambda r: (r.doc_id, r.label, r.text))
+    labels = labels.select("doc_id", "label").dropna()
+    order = [F.xxhash64("doc_id"), "doc_id", "label"]
+    place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+    first = labels.withColumn("place", place).where(F.col("place") <= each).orderBy("place", *order).limit(rows)
+    chosen = first.drop("place").union(labels.orderBy(*order).limit(rows)).groupBy("doc_id").agg(F.min("label").alias("label"))
+    found = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+    return sorted(found.limit(2 * rows).collect(), key=lambda r: (r.doc_id, r.label, r.text))

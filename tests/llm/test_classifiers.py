@@ -4,11 +4,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridpulse.llm import language
 from gridpulse.llm.licenses import find_notices, scan_licenses
 from gridpulse.llm.quality import fit_quality, score_quality
+from gridpulse.llm.language import fit_language, label_language
 from gridpulse.llm.rules import MONOTONE, STATISTICS, fit_rules, judge, statistics
+from gridpulse.llm.samples import labelled_texts
 from gridpulse.llm.trees import fit_trees
 from tests.llm.builders import ODD_ROWS, documents, prose
 
@@ -124,3 +127,20 @@ def test_phrases_are_found_word_by_word(spark):
     assert [(p.label, p.word) for p in found[1].phrases] == [("mit", 1), ("mit", 3)] and found[1].n_words == 7
     assert [(p.label, p.word) for p in found[2].phrases] == [("gpl", 2)]
     assert found[9001].n_words == 0 and found[9001].phrases == [] == found[9001].notices
+
+
+def test_models_learn_from_long_texts_only(spark):
+    rows = [(i, ("the river runs past the old town " if i % 2 else "der Fluss fließt an der Stadt vorbei ") * 700) for i in range(40)]
+    docs = documents(spark, rows, odd=False)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label"))
+    found = label_language(docs, fit_language(docs, labels.withColumn("label", F.when(F.col("label") == 1, "en").otherwise("de"))))
+    assert all(r.language.lang == ("en" if r.doc_id % 2 else "de") for r in found.collect())
+    assert all((r.found >= 0.5) == (r.doc_id % 2 == 1) for r in score_quality(docs, fit_quality(docs, labels), "found").collect())
+    assert fit_rules(docs, labels) is not None
+
+
+def test_rare_labels_are_in_the_sample(spark):
+    docs = documents(spark, [(i, f"text {i}") for i in range(2000)], odd=False)
+    labels = docs.select("doc_id", F.when(F.col("doc_id") == 77, "rare").otherwise("common").alias("label"))
+    found = labelled_texts(docs, labels, 20)
+    assert "rare" in {r.label for r in found} and len(found) <= 40

@@ -23,7 +23,7 @@ def test_pieces_are_those_of_the_model(spark):
     texts = ["".join(choose.choice("the ing  and \n\tàé漢🙂#1 international e aa") for _ in range(n)) for n in range(300)]
     texts += ["a" * 3000, " " * 100, " x ", "".join(choose.choice("aeinorst") for _ in range(3000))]
     for text in texts:
-        ids = np.frombuffer(pieces.encode(text), np.int32).tolist()
+        ids = np.frombuffer(pieces.encode([text])[0], np.int32).tolist()
         assert ids == model.encode(text) and pieces.decode(ids) == text
     longest = max(map(len, pieces.stream("the" * 3000)))
     assert longest < 200  # ids leave in small parts, long before the end of the text
