@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.operators import heat
+from gridpulse.operators.snapshot_age import snapshot_age
 from gridpulse.plans.common import as_time
 from gridpulse.plans.sql import LATEST_CTE, sql_mercator_x, sql_mercator_y
 from gridpulse.sources import update_log
@@ -243,3 +244,13 @@ def render_heat_map(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 RENDER_HEAT_MAP_SQL = _color_sql("WHERE level > 0")
+
+
+def poll_snapshot_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last update batch before every client's poll, and how old it was by then."""
+    return snapshot_age(read_table(spark, tables_dir, "map_polls"), _log(spark, tables_dir))
+
+
+POLL_SNAPSHOT_AGE_SQL = """WITH batches AS (SELECT batch_time, max(batch_id) AS batch_id FROM cell_writes GROUP BY batch_time)
+SELECT poll_id, batch_id, batch_time, (epoch_us(polled_at) - epoch_us(batch_time)) / 1e6 AS age_s
+FROM map_polls ASOF LEFT JOIN batches ON polled_at >= batch_time"""

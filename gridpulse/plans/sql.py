@@ -52,6 +52,15 @@ def sql_mercator_y(lat: str, height: str = "500") -> str:
     return f"CASE WHEN abs({lat}) <> 90 THEN ({height}) / 2.0 - (961 / (2 * pi())) * ln(tan(pi() / 4 + radians({lat}) / 2)) END"
 
 
+def sql_distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    cos = lambda lat: f"CASE WHEN abs({lat}) = 90 THEN 0 ELSE cos(radians({lat})) END"
+    apart = f"least(abs({lon1} - {lon2}), 360 - abs({lon1} - {lon2}))"
+    return (
+        f"(2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(abs({lat1} - {lat2})) / 2), 2) "
+        f"+ ({cos(lat1)}) * ({cos(lat2)}) * pow(sin(radians({apart}) / 2), 2)))))"
+    )
+
+
 # Accepted posts: valid position, one row per post_id (copies are identical).
 ACCEPTED_CTE = f"""accepted AS (
   SELECT post_id, any_value(created_at) AS created_at, any_value(received_at) AS received_at,

@@ -30,6 +30,7 @@ from gridpulse.functions.text import is_no_location
 from gridpulse.operators.alerts import activity_alerts
 from gridpulse.operators.boxes import box_buckets, inside, point_bucket
 from gridpulse.operators.hotspot_tracks import track_hotspots
+from gridpulse.operators.travel import MAX_KMH, MIN_KM
 from gridpulse.operators.words import stop_word_set
 from gridpulse.plans.ingest_jobs import flat_posts
 from gridpulse.sources.lines import parse_coordinates
@@ -39,6 +40,7 @@ from gridpulse.sources.update_log import latest_per_cell
 from gridpulse.streaming import activity as stream_activity
 from gridpulse.streaming import feeds, live_map, purge, totals
 from gridpulse.streaming.runner import run_available
+from gridpulse.streaming.travel import TravelSink
 from gridpulse.streaming.words import RankingSink, window_word_counts
 from gridpulse.sources.schemas import GEO_POSTS, POST_DELETES, TICKS
 from gridpulse.workspace import new_run_dir, table_exists
@@ -371,6 +373,37 @@ def deduplicate_posts(
     return spark.read.schema(GEO_POSTS).parquet(f"{root}/out").select(*GEO_POSTS.fieldNames())
 
 
+def impossible_travel_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    late_limit_seconds: int = LATE_LIMIT_SECONDS,
+    close: bool = True,
+    wait_seconds: int = WAIT_SECONDS,
+    max_kmh: float = MAX_KMH,
+    min_km: float = MIN_KM,
+) -> DataFrame:
+    """Alert once on each jump between an author's consecutive posts that is too fast for anyone to have travelled."""
+    root = _root(spark, out_dir, "impossible_travel_alerts")
+    columns = ("created_at", "lat", "lon")
+
+    def build(ticks):
+        raw = _posts(spark, tables_dir, source, max_files_per_trigger)
+        counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds, ("user_id", *columns)).drop("cell_id")
+        posts = feeds.distinct_per_pane(feeds.with_clock(counted, ticks), ["user_id"], wait_seconds, carry=columns)
+        return (
+            posts.writeStream.foreachBatch(TravelSink(root, max_kmh, min_km))
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .outputMode("append")
+        )
+
+    feed = _counted_feed(spark, tables_dir, source, late_limit_seconds)
+    replay(spark, root, build, feed, wait_seconds, close, one_batch=max_files_per_trigger is None)
+    return spark.read.parquet(f"{root}/out").drop("batch")
+
+
 def purge_deleted_posts(
     spark: SparkSession,
     tables_dir: str,

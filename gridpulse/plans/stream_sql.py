@@ -11,6 +11,7 @@ from gridpulse.plans.sql import (
     sql_cell_id,
     sql_center_lat,
     sql_center_lon,
+    sql_distance_km,
     sql_mercator_x,
     sql_mercator_y,
     sql_valid,
@@ -143,3 +144,10 @@ past AS (SELECT n.cell_id, n.e, n.a, count(c.us) AS h, n.e - 60000000 - greatest
          GROUP BY n.cell_id, n.e, n.a)
 SELECT cell_id, to_timestamp(e // 1000000) AS window_end, a AS activity, h * 60000000.0 / len AS baseline
 FROM past WHERE len > 0 AND CAST(a AS HUGEINT) * len > 2 * CAST(h AS HUGEINT) * 60000000"""
+
+STREAM_IMPOSSIBLE_TRAVEL_ALERTS_SQL = f"""WITH {COUNTED_CTE},
+steps AS (SELECT user_id, post_id AS to_post, lat, lon, us, lag(post_id) OVER o AS from_post, lag(lat) OVER o AS lat0,
+          lag(lon) OVER o AS lon0, lag(us) OVER o AS us0 FROM counted WINDOW o AS (PARTITION BY user_id ORDER BY us, post_id)),
+jumps AS (SELECT user_id, from_post, to_post, {sql_distance_km('lat0', 'lon0', 'lat', 'lon')} AS distance_km,
+          (us - us0) / 1e6 AS seconds FROM steps WHERE from_post IS NOT NULL)
+SELECT * FROM jumps WHERE distance_km > 50 AND distance_km * 3600 > 1000 * seconds"""

@@ -47,6 +47,10 @@ BATCH = [
     (A.top_words, A.TOP_WORDS_SQL),
     (P.cell_to_cell_moves, P.CELL_TO_CELL_MOVES_SQL),
     (P.locate_posts_with_fallback, P.LOCATE_POSTS_WITH_FALLBACK_SQL),
+    (P.nearest_places, P.NEAREST_PLACES_SQL),
+    (P.adaptive_cells, P.ADAPTIVE_CELLS_SQL),
+    (P.significant_hotspots, P.SIGNIFICANT_HOTSPOTS_SQL),
+    (S.poll_snapshot_age, S.POLL_SNAPSHOT_AGE_SQL),
     (S.publish_snapshot_versions, S.PUBLISH_SNAPSHOT_VERSIONS_SQL),
     (S.live_map_retention, S.LIVE_MAP_RETENTION_SQL),
     (S.latest_per_cell, S.LATEST_PER_CELL_SQL),
@@ -73,6 +77,7 @@ STREAMS = [
     (T.box_sliding_activity, Q.STREAM_BOX_SLIDING_ACTIVITY_SQL),
     (T.windowed_top_words, Q.STREAM_WINDOWED_TOP_WORDS_SQL),
     (T.deduplicate_posts, Q.STREAM_DEDUPLICATE_POSTS_SQL),
+    (T.impossible_travel_alerts, Q.STREAM_IMPOSSIBLE_TRAVEL_ALERTS_SQL),
     (T.purge_deleted_posts, I.PURGE_DELETED_POSTS_SQL),
     (T.stream_cell_totals, Q.STREAM_CELL_TOTALS_SQL),
     (T.live_map_rejects, Q.STREAM_LIVE_MAP_REJECTS_SQL),
