@@ -125,8 +125,31 @@ def _lay(pairs: DataFrame) -> DataFrame:
     return laid.withColumn("agreed", F.array_compact(F.transform("item_template", pair)))
 
 
+def _near_hits(pairs: DataFrame) -> DataFrame:
+    """One row for each part of a text that a matching window puts an item in, with the words around it.
+
+    A part is as long as the item, and a window says nothing about places farther away than that. So the
+    work grows with the number of places and not with its square, however often a text repeats an item.
+    ``hits`` and ``before`` count from ``first``, the place in the text of the first word that is kept.
+    """
+    length, reach = F.size("item_template"), MOST_SHIFT + 2  # a word is compared with up to two neighbours
+
+    def cut(part: Column) -> Column:
+        first = F.greatest((part["part"] - 1) * length - reach, F.lit(0)).cast("int")
+        around = lambda words: F.slice(words, first + 1, 4 * length + 2 * reach)
+        own = F.filter(part["hits"], lambda h: F.floor(h["before"] / length) == part["part"])
+        return F.struct(
+            first.alias("first"), around("words").alias("words"), around("template").alias("template"),
+            F.transform(part["hits"], lambda h: F.struct((h["before"] - first).alias("before"), h["item_at"].alias("item_at"))).alias("hits"),
+            F.array_distinct(F.transform(own, lambda h: h["before"] - first)).alias("own"),
+        )
+
+    parts = pairs.select("doc_id", "item_id", "item_words", "item_template", "plain", F.explode(F.transform("parts", cut)).alias("near"))
+    return parts.select("*", "near.*").drop("near").withColumn("before", F.explode("own")).drop("own")
+
+
 def _wanted(benchmark: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
-    """Items, the windows to look for (``item_id, item_at, hash``) and the lengths of those of plain words.
+    """Items, the windows to look for (``item_id, length, item_at, hash``) and the lengths of those of plain words.
 
     An item without a window of enough literals is looked for by its plain words: ``plain`` is the
     length of their windows, 0 for other items, and ``item_template`` has the words themselves.
@@ -145,9 +168,12 @@ def _wanted(benchmark: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
     )
     lengths = sorted(r.plain for r in items.where("plain > 0").select("plain").distinct().collect())
     at = F.col("item_at")
-    wanted = items.select("item_id", "plain", _hashes(F.col("item_template")).alias("hashes"), F.explode("starts").alias("item_at"))
+    wanted = items.select(
+        "item_id", "plain", F.size("item_template").alias("length"), _hashes(F.col("item_template")).alias("hashes"),
+        F.explode("starts").alias("item_at"),
+    )
     key = F.coalesce(*[F.when(F.col("plain") == n, _window_hash("hashes", at, n)) for n in (0, *lengths)])
-    return items.drop("starts"), wanted.select("item_id", "item_at", key.alias("hash")), lengths
+    return items.drop("starts"), wanted.select("item_id", "length", "item_at", key.alias("hash")), lengths
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -169,8 +195,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
         words.select("*", F.explode(_starts(F.size("template") - 1)).alias("at"))
         .select("doc_id", "at", F.explode(F.array(*keys)).alias("hash"))
         .join(broadcast_checked(wanted, MOST_BROADCAST), "hash")
+        .select("doc_id", "item_id", "length", (at - F.col("item_at")).alias("before"), "item_at")
+    )
+    part = F.floor(F.col("before") / F.col("length"))
+    hits = (
+        hits.select("*", part.alias("own"), F.explode(F.array(part - 1, part, part + 1)).alias("part"))
+        .groupBy("doc_id", "item_id", "part")
+        .agg(F.collect_set(F.struct("before", "item_at")).alias("hits"), F.max(F.col("own") == F.col("part")).alias("has_own"))
+        .where("has_own")
         .groupBy("doc_id", "item_id")
-        .agg(F.collect_set(F.struct((at - F.col("item_at")).alias("before"), "item_at")).alias("hits"))
+        .agg(F.collect_list(F.struct("part", "hits")).alias("parts"))
     )
     path = new_run_dir(docs.sparkSession, "benchmark_leaks")
     hits.write.parquet(path)
@@ -178,16 +212,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
 
     texts = _templates(docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi"))
     pairs = texts.join(hits, "doc_id").join(items, "item_id")
-    is_plain = F.col("plain") > 0
-    pairs = pairs.withColumn("template", F.when(is_plain, _lower(F.col("words"))).otherwise(F.col("template")))
-    # Where one window of plain words is the whole item, all places are alike.
-    whole = is_plain & (F.col("plain") == F.size("item_words"))
-    pairs = pairs.withColumn("hits", F.when(whole, F.array(F.array_min("hits"))).otherwise(F.col("hits")))
-    laid = _lay(pairs.withColumn("before", F.explode(F.array_distinct("hits.before"))))
+    # Where one window of plain words is the whole item, all places are alike, and the first part has the first.
+    whole = F.col("plain") == F.size("item_words")
+    pairs = pairs.withColumn("parts", F.when(whole, F.array(F.array_min("parts"))).otherwise(F.col("parts")))
+    template_words = F.when(F.col("plain") > 0, _lower(F.col("words"))).otherwise(F.col("template"))
+    laid = _lay(_near_hits(pairs).withColumn("template", template_words))
     slots = F.array_distinct(F.filter("agreed", lambda p: _is_slot(p["kind"])))
     values = F.array_distinct(F.transform("slots", lambda p: F.struct(p["item"], p["kind"])))
     found = laid.withColumn("slots", slots).select(
-        "doc_id", "item_id", F.greatest(F.get("closest", F.lit(0)), F.lit(0)).alias("first_word"),
+        "doc_id", "item_id", F.greatest(F.get("closest", F.lit(0)) + F.col("first"), F.lit(0)).alias("first_word"),
         (F.size("agreed") / F.size("item_template")).alias("share"), (F.size("slots") == F.size(values)).alias("consistent"),
     )
     # A filter before the aggregation would be pushed down and lay every pair once more for each of its terms.

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 from urllib.parse import quote
 
 import numpy as np
@@ -129,3 +130,13 @@ def test_leaks_of_questions_without_a_template(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.first_word, r.share) for r in benchmark_leaks(docs, benchmark).collect()}
     assert found == {*((i, i, 7 + i, 1.0) for i in range(4)), (99, 3, 0, 1.0)}
+
+
+def test_leaks_in_a_text_that_repeats_a_question_thousands_of_times(spark):
+    """A made-up question, over and over in one text of about a megabyte."""
+    question = prose(760, 20)
+    docs = documents(spark, [(1, f"{prose(761, 5)} " + f"{question} " * 8000), (2, f"{question} {prose(762, 50)} {question}")])
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    began = time.monotonic()
+    found = {(r.doc_id, r.item_id, r.first_word, r.share) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1, 5, 1.0), (2, 1, 0, 1.0)} and time.monotonic() - began < 60
