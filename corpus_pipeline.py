@@ -30,14 +30,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that stand in an earlier one; those that have none stay as they are.
+    """Documents without passages that stand in an earlier one; line breaks and indentation of the rest stay.
 
     A document of which nothing is left goes.
     """
-    found = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    found = found.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
-    found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others")
+    found = remove_repeats(docs.select("doc_id", "text", others), keep_layout=True).where("n_removed = 0 or n_removed < n_words")
+    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    as_before = {c: F.col(c) if c in ("doc_id", "text") else F.col("others")[c] for c in docs.columns}
+    return found.select(
+        *(F.when(F.col("n_removed") > 0, changed[c]).otherwise(old).alias(c) if c in changed else old.alias(c) for c, old in as_before.items())
+    )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

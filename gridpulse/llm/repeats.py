@@ -25,6 +25,7 @@ sends a few rows from each task into its group.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -194,42 +195,49 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     )
 
 
-@F.arrow_udf(T.StructType().add("n_words", "long").add("n_removed", "long").add("kept_text", "string"))
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Drop the words that windows cover; the spans of a text are (first window, number of windows)."""
-    totals, removed, kept = [], [], []
-    for text, own in zip(texts, spans):
-        words = text.as_buffer().to_pybytes().split() if text.is_valid else []
-        total = len(words)
-        if own.is_valid:
-            edge = np.zeros(total + 1, np.int64)
-            at, count = (own.values.field(k).to_numpy(False) for k in (0, 1))
-            np.add.at(edge, at, 1)
-            np.add.at(edge, at + count + WINDOW - 1, -1)
-            words = list(compress(words, (np.cumsum(edge[:-1]) == 0).tolist()))
-        totals.append(total)
-        removed.append(total - len(words))
-        kept.append(b" ".join(words))
-    return pa.StructArray.from_arrays(
-        [pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-        ["n_words", "n_removed", "kept_text"],
-    )
-
+#: A word with the blanks after it.
+_SPACED_WORD = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
+
+
+def _without(keep_layout: bool):
+    """Function of a text and its spans (first window, number of windows) that drops the words these windows cover."""
+
+    def drop(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        totals, removed, kept = [], [], []
+        for text, own in zip(texts, spans):
+            content = text.as_buffer().to_pybytes() if text.is_valid else b""
+            words = _SPACED_WORD.findall(content) if keep_layout else content.split()
+            total, indent = len(words), content[: len(content) - len(content.lstrip())] if keep_layout else b""
+            if own.is_valid:
+                edge = np.zeros(total + 1, np.int64)
+                at, count = (own.values.field(k).to_numpy(False) for k in (0, 1))
+                np.add.at(edge, at, 1)
+                np.add.at(edge, at + count + WINDOW - 1, -1)
+                words = list(compress(words, (np.cumsum(edge[:-1]) == 0).tolist()))
+            totals.append(total)
+            removed.append(total - len(words))
+            kept.append(indent + b"".join(words) if keep_layout else b" ".join(words))
+        return pa.StructArray.from_arrays(
+            [pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+            ["n_words", "n_removed", "kept_text"],
+        )
 
-# Spark would otherwise run it a second time for a filter on its result.
-_without = _without.asNondeterministic()
+    result = T.StructType().add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    # Spark would otherwise run it a second time for a filter on its result.
+    return F.arrow_udf(drop, result).asNondeterministic()
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep_layout: bool = False) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``: its words outside repeated windows, with one space between.
 
-    Words stand between ASCII blanks and are compared as they are. Windows are judged on
+    With ``keep_layout`` the blanks and line breaks after each of these words, and those that the text
+    begins with, stay as they are. Words stand between ASCII blanks and are compared as they are. Windows are judged on
     the whole input, so a passage stays where it comes first. A row without an id keeps
     all its words; a null text has none. The new columns take the place of any of those names.
     """
     small_batches(docs.sparkSession)
     docs = docs.repartition("doc_id")
     spans = _listed(repeated_windows(docs.select(F.col("doc_id").cast("long"), "text"))).withColumnRenamed("spans", "_spans")
-    joined = docs.join(spans, "doc_id", "left").withColumn("_kept", _without("text", "_spans"))
+    joined = docs.join(spans, "doc_id", "left").withColumn("_kept", _without(keep_layout)("text", "_spans"))
     names = ["n_words", "n_removed", "kept_text"]
     return joined.select(*(c for c in docs.columns if c not in names), *(F.col("_kept")[n].alias(n) for n in names))
