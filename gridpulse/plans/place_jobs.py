@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridpulse.config import CELL_DEG
 from gridpulse.operators import cells, moves, nearest, places, quadtree
 from gridpulse.operators.hotspot_scores import hotspot_scores
+from gridpulse.operators.routes import frequent_routes as routes_of
 from gridpulse.plans.common import POSITION, accepted, raw_posts
 from gridpulse.plans.sql import ACCEPTED_CTE, CELLED_CTE, sql_cell_id, sql_distance_km, sql_valid
 from gridpulse.sources.tables import read_table
@@ -24,6 +25,11 @@ SELECT from_cell, to_cell, count(*) AS moves, count(DISTINCT user_id) AS users
 FROM steps WHERE from_cell <> to_cell GROUP BY ALL"""
 
 
+def frequent_routes(spark: SparkSession, tables_dir: str, min_authors: int = 3, cell_deg: int = CELL_DEG) -> DataFrame:
+    """Routes over the map, cell after cell, that at least ``min_authors`` authors have taken."""
+    return routes_of(accepted(spark, tables_dir, ["user_id", "created_at", "lat", "lon"]), min_authors, cell_deg)
+
+
 def locate_posts_with_fallback(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """Position of each post: its own, else its place tag's, else its author's profile location's."""
     tags, known = read_table(spark, tables_dir, "post_places"), read_table(spark, tables_dir, "places")

@@ -12,7 +12,7 @@ final answer for the feed as it stands, and later posts count in the next run.
 With ``close=False`` the job stops with windows still open and resumes on the next run.
 
 Windowed jobs wait ``wait_seconds`` of event time for posts that arrive out of order. A
-post that comes later still makes the run fail; none is dropped without a word.
+post that comes later still makes the run and all later ones on its folder fail; none is dropped without a word.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from gridpulse.sources.posts import reject_reason, within_late_limit
 from gridpulse.sources.tables import read_stream, read_table, table_path
 from gridpulse.sources.update_log import latest_per_cell
 from gridpulse.streaming import activity as stream_activity
-from gridpulse.streaming import feeds, live_map, purge, totals
+from gridpulse.streaming import feeds, live_map, notices, purge, sessions, totals
 from gridpulse.streaming.runner import run_available
 from gridpulse.streaming.travel import TravelSink
 from gridpulse.streaming.words import RankingSink, window_word_counts
@@ -84,14 +84,14 @@ def replay(
     whole in the first micro-batch) the tick is added up front: the watermark only moves
     after a batch, so the tick cannot overtake any post, and one run both counts and closes.
     """
-    clock = f"{root}/clock"
+    clock, late_log = f"{root}/clock", f"{root}/late"
     if not table_exists(spark, clock, TICKS):
         feeds.create_clock(spark, clock)
     if not (close and one_batch):
-        run_available(build(feeds.tick_stream(spark, clock)), may_drop=False)
+        run_available(build(feeds.tick_stream(spark, clock)), late_log)
     if close:
         feeds.add_closing_tick(spark, clock, feed, wait_seconds)
-        run_available(build(feeds.tick_stream(spark, clock)), may_drop=False)
+        run_available(build(feeds.tick_stream(spark, clock)), late_log)
 
 
 def _counted_feed(spark, tables_dir, source, late_limit_seconds):
@@ -404,6 +404,68 @@ def impossible_travel_alerts(
     return spark.read.parquet(f"{root}/out").drop("batch")
 
 
+def delete_latency(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    notice_source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    max_wait_seconds: int = 86_400,
+    close: bool = True,
+    wait_seconds: int = WAIT_SECONDS,
+) -> DataFrame:
+    """How long each post stood before its delete notice came, if one did; each post is appended once.
+
+    Posts and notices (``post_deletes``, or the folder ``notice_source``) are both read as streams. ``close`` ends the
+    wait for notices still to come, so leave it off for all but the last run over a feed that goes on.
+    """
+    root = _root(spark, out_dir, "delete_latency")
+    notice_path = notice_source or table_path(tables_dir, "post_deletes")
+
+    def build(ticks):
+        posts = _posts(spark, tables_dir, source, max_files_per_trigger).select("post_id", "received_at")
+        deletes = read_stream(spark, notice_path, POST_DELETES, max_files_per_trigger)
+        return _file_sink(notices.delete_latency(posts, deletes, ticks, max_wait_seconds, wait_seconds), root)
+
+    received = spark.read.schema(GEO_POSTS).parquet(source or table_path(tables_dir, "geo_posts")).select(F.col("received_at").alias("et"))
+    deleted = spark.read.schema(POST_DELETES).parquet(notice_path).select(F.col("deleted_at").alias("et"))
+    one_batch = max_files_per_trigger is None
+    replay(spark, root, build, received.unionAll(deleted), wait_seconds + max_wait_seconds, close, one_batch)
+    return spark.read.parquet(f"{root}/out")
+
+
+def author_sessions(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    late_limit_seconds: int = LATE_LIMIT_SECONDS,
+    gap_seconds: int = 300,
+    close: bool = True,
+    wait_seconds: int = WAIT_SECONDS,
+) -> DataFrame:
+    """Each author's posts grouped into sessions with more than ``gap_seconds`` of silence between them.
+
+    Posts without a position count too, but add no cell.
+    """
+    root = _root(spark, out_dir, "author_sessions")
+    lat, lon = F.col("geo.lat"), F.col("geo.lon")
+
+    def counted(raw):
+        cell = F.when(is_valid_point(lat, lon), cell_id(lat, lon))
+        return raw.where(within_late_limit(late_limit_seconds)).select("post_id", F.col("created_at").alias("et"), "user_id", cell.alias("cell_id"))
+
+    def build(ticks):
+        events = feeds.with_clock(counted(_posts(spark, tables_dir, source, max_files_per_trigger)), ticks)
+        return _file_sink(sessions.author_sessions(events, gap_seconds, wait_seconds), root)
+
+    feed = counted(spark.read.schema(GEO_POSTS).parquet(source or table_path(tables_dir, "geo_posts")))
+    replay(spark, root, build, feed, wait_seconds + gap_seconds, close, one_batch=max_files_per_trigger is None)
+    return spark.read.parquet(f"{root}/out")
+
+
 def purge_deleted_posts(
     spark: SparkSession,
     tables_dir: str,

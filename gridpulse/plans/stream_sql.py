@@ -151,3 +151,20 @@ steps AS (SELECT user_id, post_id AS to_post, lat, lon, us, lag(post_id) OVER o
 jumps AS (SELECT user_id, from_post, to_post, {sql_distance_km('lat0', 'lon0', 'lat', 'lon')} AS distance_km,
           (us - us0) / 1e6 AS seconds FROM steps WHERE from_post IS NOT NULL)
 SELECT * FROM jumps WHERE distance_km > 50 AND distance_km * 3600 > 1000 * seconds"""
+
+# Each post with the time of its delete notice, if one came within a day.
+STREAM_DELETE_LATENCY_SQL = """WITH posts AS (SELECT post_id, any_value(received_at) AS received_at FROM geo_posts GROUP BY post_id),
+notices AS (SELECT post_id, any_value(deleted_at) AS deleted_at FROM post_deletes GROUP BY post_id)
+SELECT p.post_id, p.received_at, d.deleted_at, (epoch_us(d.deleted_at) - epoch_us(p.received_at)) / 1e6 AS stood_s
+FROM posts p LEFT JOIN notices d ON d.post_id = p.post_id AND abs(epoch_us(d.deleted_at) - epoch_us(p.received_at)) <= 86400000000"""
+
+# Each author's posts, received within ten minutes, in sessions with over five minutes between them.
+STREAM_AUTHOR_SESSIONS_SQL = f"""WITH posts AS (
+  SELECT post_id, any_value(user_id) AS user_id, any_value(created_at) AS created_at, any_value(geo.lat) AS lat, any_value(geo.lon) AS lon
+  FROM geo_posts WHERE epoch_us(received_at) - epoch_us(created_at) BETWEEN 0 AND 600000000 GROUP BY post_id),
+celled AS (SELECT *, CASE WHEN {sql_valid('lat', 'lon')} THEN {sql_cell_id('lat', 'lon')} END AS cell_id FROM posts),
+marked AS (SELECT *, coalesce(epoch_us(created_at) - lag(epoch_us(created_at)) OVER o > 300000000, true) AS starts
+           FROM celled WINDOW o AS (PARTITION BY user_id ORDER BY created_at, post_id)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY created_at, post_id) AS session FROM marked)
+SELECT user_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS posts, count(DISTINCT cell_id) AS cells
+FROM numbered GROUP BY user_id, session"""

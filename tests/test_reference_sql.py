@@ -78,6 +78,8 @@ STREAMS = [
     (T.windowed_top_words, Q.STREAM_WINDOWED_TOP_WORDS_SQL),
     (T.deduplicate_posts, Q.STREAM_DEDUPLICATE_POSTS_SQL),
     (T.impossible_travel_alerts, Q.STREAM_IMPOSSIBLE_TRAVEL_ALERTS_SQL),
+    (T.delete_latency, Q.STREAM_DELETE_LATENCY_SQL),
+    (T.author_sessions, Q.STREAM_AUTHOR_SESSIONS_SQL),
     (T.purge_deleted_posts, I.PURGE_DELETED_POSTS_SQL),
     (T.stream_cell_totals, Q.STREAM_CELL_TOTALS_SQL),
     (T.live_map_rejects, Q.STREAM_LIVE_MAP_REJECTS_SQL),

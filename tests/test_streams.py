@@ -293,8 +293,10 @@ def test_posts_too_late_to_count_stop_the_run(spark, scratch):
     write_files(spark, src, [[post(1, 471, 7200)]])
     stream_jobs.sliding_activity(spark, "unused", out, source=src)
     write_files(spark, src, [[post(2, 471, 0)]])
-    with pytest.raises(RuntimeError, match="came after their windows had closed"):
-        stream_jobs.sliding_activity(spark, "unused", out, source=src)
+    for _ in range(2):  # a repeated run has not got the post back
+        with pytest.raises(RuntimeError, match="came after their windows had closed"):
+            stream_jobs.sliding_activity(spark, "unused", out, source=src)
+    assert stream_jobs.sliding_activity(spark, "unused", f"{scratch}/rebuilt", source=src).count() == 40
 
 
 def test_posts_too_late_in_an_early_batch_stop_the_run(spark, scratch):
