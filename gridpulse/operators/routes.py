@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from gridpulse.config import CELL_DEG
 from gridpulse.functions.grid import cell_id
 from gridpulse.functions.time import MICROS
 from gridpulse.operators.travel import consecutive_posts
-from gridpulse.workspace import broadcast_checked, cut_lineage
+from gridpulse.workspace import new_run_dir
 
 #: Routes of one length that every executor may hold at once.
 MOST_BROADCAST = 1_000_000
@@ -44,15 +42,25 @@ def frequent_routes(posts: DataFrame, min_authors: int = 3, cell_deg: int = CELL
     each round joins those places where one frequent route follows on another, and all others are left behind.
     There are as many rounds as the longest route has cells.
     """
-    places, found = cut_lineage(_moves(posts, cell_deg, bucket_seconds)), []
+    spark, folder = posts.sparkSession, new_run_dir(posts.sparkSession, "frequent_routes")
+
+    def stored(rows, name):
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    places, found = stored(_moves(posts, cell_deg, bucket_seconds), "places/2"), []
     while True:
+        length = len(found) + 2
         authors = places.select("route", "user_id").distinct().groupBy("route").agg(F.count(F.lit(1)).alias("authors"))
-        frequent = cut_lineage(authors.where(F.col("authors") >= min_authors))
-        found.append(frequent)
-        if frequent.isEmpty():
-            return reduce(DataFrame.unionAll, found)
-        kept = places.join(broadcast_checked(frequent.select("route"), MOST_BROADCAST), "route", "left_semi")
-        after = kept.select("user_id", F.col("at").alias("next"), F.col("next").alias("then"), F.element_at("route", -1).alias("cell"))
-        places = cut_lineage(
-            kept.join(after, ["user_id", "next"]).select("user_id", "at", "next", F.array_append("route", F.col("cell")).alias("route"))
+        frequent = stored(authors.where(F.col("authors") >= min_authors), f"routes/{length}")
+        found.append(f"{folder}/routes/{length}")
+        known = frequent.count()
+        if not known:
+            return spark.read.schema(frequent.schema).parquet(*found)
+        routes = frequent.select("route")
+        kept = places.join(F.broadcast(routes) if known <= MOST_BROADCAST else routes, "route", "left_semi")
+        after = kept.select("user_id", F.col("at").alias("next"), F.element_at("route", -1).alias("cell"))
+        longer = kept.join(after, ["user_id", "next"]).select(
+            "user_id", "at", "next", F.array_append("route", F.col("cell")).alias("route")
         )
+        places = stored(longer, f"places/{length + 1}")
