@@ -238,6 +238,10 @@ def trailing_activity(
     )
 
 
+#: Times that one task answers, each with up to a row per grid cell.
+TIMES_PER_TASK = 2_000
+
+
 def activity_at_times(
     posts: DataFrame,
     times: DataFrame,
@@ -246,43 +250,44 @@ def activity_at_times(
     cell_deg: int = CELL_DEG,
     window_seconds: int = WINDOW_SECONDS,
     slide_seconds: int = SLIDE_SECONDS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``key, cell_id, activity``: posts per cell in ``[T - window, T)`` for many times ``T``.
-
-    Times need not be aligned. With ``b`` the last pane boundary at or before
-    ``T``, the count is the sum of the 20 whole panes in ``[b - window, b)``,
-    minus posts in ``[b - window, T - window)``, plus posts in ``[b, T)``. Each
-    time is spread over the pane starts it needs and every part is an
-    equi-join on a pane start against counts derived from one per-(cell, time)
-    aggregate of the panes that some time needs: the work follows the requested
-    times, and there is no range join or pairing with posts.
+    """``key, carry, cell_id, activity, peak``: posts per cell in ``[T - window, T)`` for many times ``T``.
+
+    ``key`` is unique and ``T`` need not be aligned; ``peak`` is the busiest cell's activity at ``T``. Within
+    the slide that begins at ``b``, a cell starts with its posts in ``[b - window, b)``, gains those created
+    since and loses those that turn older than the window. These changes are summed once per cell and slide, in
+    the order of time, and each sum holds for all times up to the next change. So the work follows the posts
+    near the times and the rows of the answer, and no time is paired with posts.
     """
-    m = _panes_per_window(window_seconds, slide_seconds)
+    _panes_per_window(window_seconds, slide_seconds)  # the window is a whole number of slides
     step = slide_seconds * MICROS
     w_us = window_seconds * MICROS
-    t_us = epoch_micros(F.col(time_col))
-    q = times.select(F.col(key), t_us.alias("t_us")).withColumn("b_us", F.col("t_us") - F.pmod("t_us", F.lit(step)))
     pane = lambda us: us - F.pmod(us, F.lit(step))
-    asked = q.select(F.explode(F.sequence(F.col("b_us") - w_us, F.col("b_us"), F.lit(step))).alias("pane_us")).distinct()
-    near = posts.withColumn("pane_us", pane(epoch_micros(F.col("created_at")))).join(asked, "pane_us", "left_semi")
-    exact = keyed(near, cell_deg).groupBy("cell_id", "us").agg(F.count(F.lit(1)).alias("n"))
-    exact = exact.withColumn("pane_us", pane(F.col("us")))
+    asks = times.select(key, *carry, epoch_micros(F.col(time_col)).alias("at_us")).withColumn("b_us", pane(F.col("at_us")))
+    asked = asks.select("b_us").distinct()
+    reach = asked.select(F.explode(F.sequence(F.col("b_us") - w_us, F.col("b_us"), F.lit(step))).alias("pane_us")).distinct()
+    near = posts.withColumn("pane_us", pane(epoch_micros(F.col("created_at")))).join(reach, "pane_us", "left_semi")
+    exact = keyed(near, cell_deg).groupBy("cell_id", "us").agg(F.count(F.lit(1)).alias("n")).withColumn("pane_us", pane(F.col("us")))
     panes = exact.groupBy("cell_id", "pane_us").agg(F.sum("n").alias("n"))
-    needed = q.select(key, "b_us", F.explode(F.sequence(F.lit(1), F.lit(m))).alias("k")).select(
-        key, (F.col("b_us") - F.col("k") * step).alias("pane_us")
-    )
-    whole = needed.join(panes, "pane_us").select(key, "cell_id", F.col("n").alias("d"))
-    head = (
-        q.join(exact, exact.pane_us == q.b_us - w_us)
-        .where(F.col("us") < F.col("t_us") - w_us)
-        .select(key, "cell_id", (-F.col("n")).alias("d"))
-    )
-    tail = (
-        q.join(exact, exact.pane_us == q.b_us)
-        .where(F.col("us") < F.col("t_us"))
-        .select(key, "cell_id", F.col("n").alias("d"))
-    )
-    total = whole.unionByName(head).unionByName(tail).groupBy(key, "cell_id").agg(
-        F.sum("d").cast("long").alias("activity")
-    )
-    return total.where(F.col("activity") > 0)
+    spread = panes.select("cell_id", "n", F.explode(F.sequence(F.col("pane_us") + step, F.col("pane_us") + w_us, F.lit(step))).alias("b_us"))
+    held = spread.join(asked, "b_us", "left_semi").groupBy("b_us", "cell_id").agg(F.sum("n").alias("d"))
+    gained = exact.select(F.col("pane_us").alias("b_us"), "cell_id", F.col("n").alias("d"), F.col("us").alias("at_us"))
+    lost = exact.select((F.col("pane_us") + w_us).alias("b_us"), "cell_id", (-F.col("n")).alias("d"), (F.col("us") + w_us).alias("at_us"))
+    changes = held.withColumn("at_us", F.col("b_us") - 1).unionByName(gained.unionByName(lost).join(asked, "b_us", "left_semi"))
+    marks = asks.select("b_us", F.lit(None).cast("int").alias("cell_id"), F.lit(None).cast("long").alias("d"), "at_us").distinct()
+    # Few bytes of changes grow into many rows, so the number of tasks follows the times and not the bytes.
+    tasks = max(posts.sparkSession.sparkContext.defaultParallelism, times.count() // TIMES_PER_TASK)
+    rows = changes.withColumn("ask", F.lit(0)).unionByName(marks.withColumn("ask", F.lit(1))).repartition(tasks, "b_us")
+    # A post created at T itself is not seen at T, nor has one created at T - window left: times come first.
+    in_order = Window.partitionBy("b_us").orderBy("at_us", F.desc("ask")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.withColumns({"passed": F.sum("ask").over(in_order), "last": F.sum("ask").over(Window.partitionBy("b_us"))})
+    sums = placed.where("ask = 0").groupBy("b_us", "cell_id", "passed", "last").agg(F.sum("d").alias("d"))
+    by_cell = Window.partitionBy("b_us", "cell_id").orderBy("passed")
+    held_until = sums.select(
+        "b_us", "cell_id", "passed", F.sum("d").over(by_cell).alias("activity"), F.coalesce(F.lead("passed").over(by_cell), "last").alias("until")
+    ).where((F.col("activity") > 0) & (F.col("until") > F.col("passed")))
+    seen = held_until.select("b_us", "cell_id", "activity", F.explode(F.sequence(F.col("passed") + 1, F.col("until"))).alias("nth"))
+    seen = seen.withColumn("peak", F.max("activity").over(Window.partitionBy("b_us", "nth")))
+    nth = F.dense_rank().over(Window.partitionBy("b_us").orderBy("at_us")).cast("long")
+    return seen.join(asks.withColumn("nth", nth), ["b_us", "nth"]).select(key, *carry, "cell_id", "activity", "peak")

@@ -211,7 +211,8 @@ FROM range(2592) g(i) CROSS JOIN ticks t LEFT JOIN win w ON w.cell_id = g.i AND
 def snapshot_per_poll(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """The active cells each map poll saw: posts per cell in the minute before the poll."""
     polls = read_table(spark, tables_dir, "map_polls")
-    return activity.activity_at_times(accepted(spark, tables_dir, TIMED), polls, "poll_id", "polled_at", cell_deg)
+    seen = activity.activity_at_times(accepted(spark, tables_dir, TIMED), polls, "poll_id", "polled_at", cell_deg)
+    return seen.select("poll_id", "cell_id", "activity")
 
 
 SNAPSHOT_PER_POLL_SQL = f"""WITH {CELLED_CTE}

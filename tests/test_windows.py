@@ -1,5 +1,7 @@
 """Batch window operators on small hand-built feeds."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from gridpulse.operators import activity, words
@@ -92,6 +94,22 @@ def test_activity_at_unaligned_times(spark):
     assert got == {q: brute(t) for q, t in [(1, 61.7), (2, 62.5), (4, 3.0)] if brute(t) > 0}
 
 
+def test_activity_at_many_times(spark, monkeypatch):
+    monkeypatch.setattr(activity, "TIMES_PER_TASK", 20)
+    made = [(cell, (i * 37 % 400) / 2) for i in range(300) for cell in (471, 669)[: 1 + i % 2]]
+    p = accepted_posts(posts_df(spark, [post(i, cell, s) for i, (cell, s) in enumerate(made)]))
+    asked = {q: q * 0.75 for q in range(400)}  # some at the very time of a post, or a minute later
+    times = spark.createDataFrame([(q, at(t), f"c{q}") for q, t in asked.items()], "q long, t timestamp, client string")
+    got = activity.activity_at_times(p, times, "q", "t", carry=("client",))
+    want = {}
+    for q, t in asked.items():
+        seen = Counter(cell for cell, s in made if t - 60 <= s < t)
+        want |= {(q, f"c{q}", cell): (n, max(seen.values())) for cell, n in seen.items()}
+    rows = got.collect()
+    assert {(r.q, r.client, r.cell_id): (r.activity, r.peak) for r in rows} == want and len(rows) == len(want)
+    assert got.rdd.getNumPartitions() >= len(asked) // 20
+
+
 def test_top_words_ties_and_case(spark):
     feed = [post(1, 471, 0, text="Rain, rain!"), post(2, 471, 1, text="sun café"), post(3, 471, 2, text=None)]
     p = accepted_posts(posts_df(spark, feed)).select(F.lit(471).alias("cell_id"), "text")
