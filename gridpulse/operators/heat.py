@@ -6,7 +6,7 @@ bounded by the grid and the viewport, not by the post volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.config import HEAT_BLUR, HEAT_RADIUS, VIEWPORT_HEIGHT, VIEWPORT_WIDTH
@@ -48,12 +48,10 @@ def viewport_of(width_col: str = "width", height_col: str = "height"):
 
 
 def heat_points_per_request(cells: DataFrame, key: str) -> DataFrame:
-    """Heat points of many requests at once; ``cells`` has ``key, cell_id, activity, width, height``.
+    """Heat points of many requests at once.
 
-    Each request's peak is a window maximum partitioned by the request key, so
-    one partition holds one request's active cells (at most the grid).
+    ``cells`` has ``key, cell_id, center_lat, center_lon, activity, width, height`` and ``peak``, the request's largest activity.
     """
-    peak = F.max("activity").over(Window.partitionBy(key))
     w, h = viewport_of()
     lat = F.col("center_lat")
     return cells.select(
@@ -62,7 +60,7 @@ def heat_points_per_request(cells: DataFrame, key: str) -> DataFrame:
         "activity",
         mercator_x(F.col("center_lon"), w).alias("x"),
         mercator_y(lat, h).alias("y"),
-        intensity(F.col("activity"), peak).alias("intensity"),
+        intensity(F.col("activity"), F.col("peak")).alias("intensity"),
     )
 
 

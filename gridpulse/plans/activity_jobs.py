@@ -224,9 +224,8 @@ GROUP BY ALL"""
 def heat_points_per_poll(spark: SparkSession, tables_dir: str, cell_deg: int = CELL_DEG) -> DataFrame:
     """For every map poll, the heat points its client would draw in its viewport."""
     polls = read_table(spark, tables_dir, "map_polls")
-    per_poll = activity.activity_at_times(accepted(spark, tables_dir, TIMED), polls, "poll_id", "polled_at", cell_deg)
-    cid = F.col("cell_id")
-    cells = per_poll.join(polls.select("poll_id", "width", "height"), "poll_id").withColumns(
+    posts, cid = accepted(spark, tables_dir, TIMED), F.col("cell_id")
+    cells = activity.activity_at_times(posts, polls, "poll_id", "polled_at", cell_deg, carry=("width", "height")).withColumns(
         {"center_lat": center_lat_of(cid, cell_deg), "center_lon": center_lon_of(cid, cell_deg)}
     )
     return heat.heat_points_per_request(cells, "poll_id")

@@ -62,3 +62,9 @@ def test_counts_read_only_needed_columns(spark, small_dir):
     plan = formatted(G.cell_counts(spark, small_dir))
     schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert "text" not in schema and "lang" not in schema and "geo" in schema
+
+
+@pytest.mark.parametrize("job", [A.snapshot_per_poll, A.heat_points_per_poll], ids=["snapshot", "heat"])
+def test_what_polls_saw_is_not_shuffled(spark, small_dir, job):
+    # Every poll has up to a row per grid cell: far more than the posts and polls they come from.
+    assert "hashpartitioning(poll_id" not in formatted(job(spark, small_dir))
