@@ -141,24 +141,22 @@ def publish_versions(spark, path: str, log: DataFrame, batches_per_job: int = 50
     last version before them. A version is one file, so it appears at once and whole.
     Batches that have a version are passed over, so a run cut short is simply repeated.
     """
-    schema = f"{SNAPSHOT_TABLE_SCHEMA}, version BIGINT"
-    done, last = set(), None
-    if table_exists(spark, path, schema):
-        done = version_numbers(spark.read.schema(schema).parquet(path))
-    while True:
-        rest = log if last is None else log.where(F.col("batch_id") > last)
-        found = [r.batch_id for r in rest.select("batch_id").distinct().orderBy("batch_id").limit(batches_per_job).collect()]
-        if not found:
-            return spark.read.schema(schema).parquet(path)
-        last, missing = found[-1], [b for b in found if b not in done]
+    schema, path = f"{SNAPSHOT_TABLE_SCHEMA}, version BIGINT", path.rstrip("/")
+    columns = [c.split()[0] for c in SNAPSHOT_TABLE_SCHEMA.split(", ")]
+    done = version_numbers(spark.read.schema(schema).parquet(path)) if table_exists(spark, path, schema) else set()
+    batches = sorted(r.batch_id for r in log.select("batch_id").distinct().collect())
+    for i in range(0, len(batches), batches_per_job):
+        missing = [b for b in batches[i : i + batches_per_job] if b not in done]
         if missing:
             before = max((b for b in done if b < missing[0]), default=None)
-            changes = log.select(*[c.split()[0] for c in SNAPSHOT_TABLE_SCHEMA.split(", ")])
+            changes = log.select(*columns)
             if before is not None:
-                published = spark.read.schema(schema).parquet(path).where(F.col("version") == before).drop("version")
+                # Only this version's folder is listed: a listing of all versions in every round would grow with their square.
+                published = spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(f"{path}/version={before}")
                 changes = changes.where(F.col("batch_id") > before).unionByName(published)
             snapshots(changes, missing).repartition("version").write.mode("append").partitionBy("version").parquet(path)
             done |= set(missing)
+    return spark.read.schema(schema).parquet(path)
 
 
 def create_snapshot_table(spark, path: str, reset: bool = False) -> DataFrame:

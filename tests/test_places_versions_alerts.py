@@ -52,6 +52,19 @@ def test_versions_go_on_after_a_cut(spark, scratch):
     assert publish_versions(spark, path, log).count() == before
 
 
+def test_all_versions_are_listed_once(spark, scratch):
+    log = spark.range(120).selectExpr("id AS batch_id", "1 AS cell_id", "0D AS center_lat", "0D AS center_lon", "id AS activity")
+    context = spark.sparkContext
+    context.setJobGroup("versions", "")
+    versions = publish_versions(spark, f"{scratch}/versions", log, batches_per_job=40)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("versions") for s in tracker.getJobInfo(j).stageIds]
+    # Spark lists many folders with a task each.
+    assert [s.numTasks for s in stages if s and s.numTasks >= 40] == [120]
+    assert {r.version: r.activity for r in versions.collect()} == {i: i for i in range(120)}
+
+
 def test_rejects_do_not_depend_on_batches(spark, scratch):
     # Post 2 is delivered three times in two files, post 3 comes 20 minutes late, twice.
     late = post(3, 471, 0)
