@@ -88,10 +88,10 @@ def replay(
     if not table_exists(spark, clock, TICKS):
         feeds.create_clock(spark, clock)
     if not (close and one_batch):
-        run_available(build(feeds.tick_stream(spark, clock)), late_log)
+        run_available(build(feeds.tick_stream(spark, clock)), late_log, many_batches=not one_batch)
     if close:
         feeds.add_closing_tick(spark, clock, feed, wait_seconds)
-        run_available(build(feeds.tick_stream(spark, clock)), late_log)
+        run_available(build(feeds.tick_stream(spark, clock)), late_log, many_batches=not one_batch)
 
 
 def _counted_feed(spark, tables_dir, source, late_limit_seconds):
@@ -125,8 +125,7 @@ def _windowed_job(spark, tables_dir, out_dir, job, shape, source, max_files, lat
 
     def build(ticks):
         counted = feeds.counted_posts(_posts(spark, tables_dir, source, max_files), cell_deg, late_limit_seconds)
-        events = feeds.distinct_per_pane(feeds.with_clock(counted, ticks), ["cell_id"], wait_seconds)
-        return _file_sink(shape(events), root)
+        return _file_sink(shape(feeds.on_time(feeds.with_clock(counted, ticks), wait_seconds)), root)
 
     feed = _counted_feed(spark, tables_dir, source, late_limit_seconds)
     replay(spark, root, build, feed, wait_seconds, close, one_batch=max_files is None)
@@ -225,9 +224,7 @@ def box_sliding_activity(
     def build(ticks):
         raw = _posts(spark, tables_dir, source, max_files_per_trigger)
         counted = feeds.counted_posts(raw, CELL_DEG, late_limit_seconds, keep=("lat", "lon"))
-        events = feeds.distinct_per_pane(
-            feeds.with_clock(counted, ticks), [], wait_seconds, carry=("lat", "lon")
-        )
+        events = feeds.on_time(feeds.with_clock(counted, ticks), wait_seconds)
         at = point_bucket(F.col("lat"), F.col("lon"))
         near = (at[0] == F.col("bc")) & (at[1] == F.col("br"))
         cond = near & inside(F.col("lat"), F.col("lon"), F.col("west"), F.col("south"), F.col("east"), F.col("north"))
@@ -301,8 +298,7 @@ def cell_activity_anomalies(
     def build(ticks):
         counted = feeds.counted_posts(_posts(spark, tables_dir, source, max_files_per_trigger), CELL_DEG, late_limit_seconds)
         dated = feeds.with_clock(counted.withColumn("created", F.col("et")), ticks)
-        events = feeds.distinct_per_pane(dated, ["cell_id"], wait_seconds, carry=("created",))
-        return _file_sink(stream_activity.dated_pane_counts(events), root)
+        return _file_sink(stream_activity.dated_pane_counts(feeds.on_time(dated, wait_seconds)), root)
 
     feed = _counted_feed(spark, tables_dir, source, late_limit_seconds)
     replay(spark, root, build, feed, wait_seconds, close, one_batch=max_files_per_trigger is None)

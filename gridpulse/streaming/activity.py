@@ -3,9 +3,12 @@
 Posts are counted into 3 s panes per key first; sliding windows are a second
 windowed aggregation over the panes (``window_time`` of a pane is its last
 instant), so the 20-fold fan-out of sliding windows applies to pane counts,
-not to posts, and state holds one counter per key and pane or window inside
-the watermark horizon. Windows are appended once, when the watermark passes
-their end.
+not to posts. Windows are appended once, when the watermark passes their end.
+
+State holds one row per key and pane inside the watermark horizon, with the ids
+of its posts, so that redelivered copies count once. Every micro-batch goes
+through all rows of the state; a row per post would make each batch of a long
+feed slower than the one before.
 
 Clock ticks travel through the aggregations as rows with a NULL key and no
 post, so they count 0. Results are filtered on counts only, never on the key:
@@ -25,11 +28,14 @@ def _secs(n: int) -> str:
     return f"{int(n)} seconds"
 
 
+def _distinct_posts() -> Column:
+    """Number of different posts in a group; copies combine inside each task before the shuffle."""
+    return F.size(F.collect_set("post_id")).cast("long")
+
+
 def panes(events: DataFrame, key: str, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """``pane`` (window struct), ``key``, ``n``: posts per key and pane (ticks count 0)."""
-    return events.groupBy(F.window("et", _secs(slide_seconds)).alias("pane"), key).agg(
-        F.count("post_id").alias("n")
-    )
+    """``pane`` (window struct), ``key``, ``n``: posts per key and pane, each once (ticks count 0)."""
+    return events.groupBy(F.window("et", _secs(slide_seconds)).alias("pane"), key).agg(_distinct_posts().alias("n"))
 
 
 def pane_counts(events: DataFrame, key: str = "cell_id", slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
@@ -46,7 +52,7 @@ def pane_counts(events: DataFrame, key: str = "cell_id", slide_seconds: int = SL
 def dated_pane_counts(events: DataFrame, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Closed panes with posts: ``cell_id, pane_us, first_us, n``, ``first_us`` being the first creation time."""
     p = events.groupBy(F.window("et", _secs(slide_seconds)).alias("pane"), "cell_id").agg(
-        F.count("post_id").alias("n"), F.min("created").alias("first")
+        _distinct_posts().alias("n"), F.min("created").alias("first")
     )
     return p.where(F.col("n") > 0).select(
         "cell_id", F.unix_micros("pane.start").alias("pane_us"), F.unix_micros("first").alias("first_us"), "n"

@@ -94,6 +94,11 @@ def with_clock(events: DataFrame, ticks: DataFrame | None) -> DataFrame:
     return events.unionByName(ticks.select(*fill))
 
 
+def on_time(events: DataFrame, delay_seconds: int) -> DataFrame:
+    """The events under a watermark on ``et`` that waits ``delay_seconds`` for those out of order."""
+    return events.withWatermark("et", f"{int(delay_seconds)} seconds")
+
+
 def distinct_per_pane(
     events: DataFrame,
     keys: list[str],
@@ -110,8 +115,7 @@ def distinct_per_pane(
     Output rows carry ``et`` = the pane's last instant (an event-time column
     later windows can use), ``keys``, ``post_id`` and the ``carry`` columns.
     """
-    wm = events.withWatermark("et", f"{int(delay_seconds)} seconds")
-    grouped = wm.groupBy(F.window("et", f"{int(pane_seconds)} seconds").alias("_pane"), *keys, "post_id")
+    grouped = on_time(events, delay_seconds).groupBy(F.window("et", f"{int(pane_seconds)} seconds").alias("_pane"), *keys, "post_id")
     aggs = [F.first(c).alias(c) for c in carry] or [F.count(F.lit(1)).alias("_copies")]
     return grouped.agg(*aggs).select(F.window_time("_pane").alias("et"), *keys, "post_id", *carry)
 
@@ -126,7 +130,7 @@ def first_seen_per_post(events: DataFrame, delay_seconds: int, pane_seconds: int
     redelivered many times never loads one task. Clock ticks appear with a NULL
     cell and post.
     """
-    wm = events.withWatermark("et", f"{int(delay_seconds)} seconds").withColumn("_seen", F.current_timestamp())
+    wm = on_time(events, delay_seconds).withColumn("_seen", F.current_timestamp())
     return wm.groupBy(F.window("et", f"{int(pane_seconds)} seconds").alias("pane"), "cell_id", "post_id").agg(
         (F.min("_seen") == F.max("_seen")).alias("is_new")
     )

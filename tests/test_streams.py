@@ -45,6 +45,27 @@ def test_sliding_resumes_after_stop(spark, scratch):
     assert again.count() == len(got)
 
 
+def test_every_batch_of_a_long_feed_stays_small(spark, scratch):
+    """State has a row per cell and pane, not per post, in no more partitions than there are cores."""
+    src, out = f"{scratch}/feed", f"{scratch}/job"
+    # Each file brings 30 new posts of one cell and pane, and 10 of the file before once more.
+    write_files(spark, src, [[post(i, 471, i % 3) for i in range(30 * k - 10 * (k > 0), 30 * k + 30)] for k in range(3)])
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, 16)
+    try:
+        stream_jobs.sliding_activity(spark, "unused", out, source=src, max_files_per_trigger=1, close=False)
+        assert spark.conf.get(partitions) == "16"
+        kept = spark.read.format("state-metadata").load(f"{out}/checkpoint").collect()
+        assert {r.numPartitions for r in kept} == {spark.sparkContext.defaultParallelism}
+        state = spark.read.format("statestore")
+        assert sum(state.option("operatorId", r.operatorId).load(f"{out}/checkpoint").count() for r in kept) == 1
+        got = keyed(stream_jobs.sliding_activity(spark, "unused", out, source=src, max_files_per_trigger=1))
+    finally:
+        spark.conf.set(partitions, before)
+    assert got == {(471, e): 90 for e in range(3, 63, 3)}
+
+
 def test_decay_closes_with_end_tick(spark, scratch):
     src = f"{scratch}/feed"
     write_files(spark, src, FILES)
